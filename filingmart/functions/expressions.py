@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingmart import schemas
 
+# normalize_label runs in executors' Python workers; ship it by value so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Field formats of the tab-separated members.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -26,7 +33,7 @@ def parse_int(text: Column, long: bool = False) -> Column:
 
 
 def parse_yyyymmdd(text: Column) -> Column:
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyyMMdd"))
 
 
 def parse_utc_timestamp(text: Column) -> Column:
