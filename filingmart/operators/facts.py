@@ -27,8 +27,8 @@ from filingmart.sources.tables import read_table
 
 STATEMENTS = {"BS": "fact_balance_sheet", "IS": "fact_income_statement", "CF": "fact_cashflow"}
 
-# Output rows that one slice of the cross-statement mart should produce.
-MART_ROWS_PER_SLICE = 2_000_000
+# Output rows that one task of the cross-statement mart should produce.
+MART_ROWS_PER_SLICE = 1_000_000
 
 
 def statement_facts(num: DataFrame, pre: DataFrame, codes=("BS", "IS", "CF")) -> DataFrame:
@@ -114,17 +114,25 @@ def cross_statement_metrics(facts: DataFrame, rows_per_slice: int = MART_ROWS_PE
     ``ceil(rows / rows_per_slice)`` slices by a hash of their content and the
     income and cash-flow rows are copied to every slice, so the joins run on
     ``(adsh, slice)`` and a huge filing is produced by many tasks.
+
+    The output is far larger than the input, so the number of join tasks is
+    set from the output size (one small aggregate over per-filing counts)
+    instead of being left to input-size based coalescing.
     """
+    facts = session.checkpoint(facts)
     counts = facts.groupBy("adsh").agg(
         F.count_if(F.col("stmt") == "BS").alias("b"),
         F.count_if(F.col("stmt") == "IS").alias("i"),
         F.count_if(F.col("stmt") == "CF").alias("c"))
     rows = _mart_rows(F.col("b"), F.col("i"), F.col("c"))
-    slices = counts.where(F.col("b") > 0).select(
-        "adsh",
+    slices = session.checkpoint(counts.where(F.col("b") > 0).select(
+        "adsh", rows.alias("rows"),
         F.least(F.col("b"), F.greatest(F.lit(1), F.ceil(rows / F.lit(rows_per_slice)))
-                ).cast("int").alias("n_slices"))
-    tagged = facts.join(slices, "adsh", "inner")
+                ).cast("int").alias("n_slices")))
+    total = slices.agg(F.sum("rows")).first()[0] or 0
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism,
+                int(-(-int(total) // rows_per_slice)))
+    tagged = session.checkpoint(facts.join(slices.drop("rows"), "adsh", "inner"))
     content_hash = F.xxhash64("tag", "value", "plabel")
     bs = tagged.where(F.col("stmt") == "BS").select(
         "adsh",
@@ -138,7 +146,9 @@ def cross_statement_metrics(facts: DataFrame, rows_per_slice: int = MART_ROWS_PE
     cf = tagged.where(F.col("stmt") == "CF").select(
         "adsh", every_slice,
         F.col("tag").alias("cashflow_tag"), F.col("value").alias("cashflow_value"))
-    joined = bs.join(inc, ["adsh", "slice"], "left").join(cf, ["adsh", "slice"], "left")
+    by_slice = lambda df: df.repartition(tasks, "adsh", "slice")
+    joined = by_slice(bs).join(by_slice(inc), ["adsh", "slice"], "left") \
+        .join(by_slice(cf), ["adsh", "slice"], "left")
     return joined.select("adsh", "balance_sheet_tag", "balance_sheet_value",
                          "income_stmt_tag", "income_stmt_value", "cashflow_tag", "cashflow_value")
 
