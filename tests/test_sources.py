@@ -236,7 +236,7 @@ def test_links_match_brute_force(spark, name):
     pages = duckdb.sql(f"SELECT page_id, html FROM read_parquet('{root}/index_pages.parquet') "
                        f"WHERE html IS NOT NULL").fetchall()
     for pid, html in pages:
-        for m in re.finditer(r"""(?is)\bhref\s*=\s*(["'])(.*?)\1""", html):
+        for m in re.finditer(r"""(?is)(?<![\w:.-])href\s*=\s*(["'])(.*?)\1""", html):
             value = m.group(2)
             seg = re.split(r"[?#]", value, maxsplit=1)[0].rsplit("/", 1)[-1]
             mm = re.fullmatch(r"([0-9]{4})[qQ]([1-4])\.[zZ][iI][pP]", seg)
@@ -249,7 +249,8 @@ def test_link_forms(spark):
     # Made-up page for the test.
     html = ("<a HREF = '/x/2023Q1.ZIP'>a</a><a href=\"2023q2.zip?dl=1#top\">b</a>"
             "<a href='/x/2023q5.zip'>c</a><a href='/x/2023q1.zip.sha256'>d</a><!-- /x/2022q1.zip -->"
-            "<a href='/x/fsds_2023q3.zip'>e</a><a href='/x/2023q4.zip'>f</a><a href='/x/2023q4.zip'>g</a>")
+            "<a href='/x/fsds_2023q3.zip'>e</a><a href='/x/2023q4.zip'>f</a><a href='/x/2023q4.zip'>g</a>"
+            "<a data-href='/x/2024q1.zip'>h</a>")
     pages = spark.createDataFrame([(1, html), (2, None)], "page_id bigint, html string")
     got = sorted(tuple(r) for r in links.extract_dataset_links(pages).collect())
     assert got == [(1, "/x/2023Q1.ZIP", 2023, 1), (1, "/x/2023q4.zip", 2023, 4), (1, "/x/2023q4.zip", 2023, 4),
