@@ -1,15 +1,14 @@
-"""Summary statistics of every numeric column of a result.
+"""Summary statistics of every numeric column of a result, and exact quantiles.
 
-All columns are summarised by one aggregation (one pass over the data) and
-the wide result is turned into one row per column.  The exact variant uses
-Spark's ``percentile`` (linear interpolation at (n-1)q, like pandas); the
-approximate one uses ``percentile_approx``, whose state is a bounded sketch
-and suits very large inputs.
+The exact quartiles (linear interpolation at (n-1)q, as pandas does) are
+found by a distributed selection that never holds a whole column or group
+in one task; the approximate variant uses ``percentile_approx``, a bounded
+sketch merged across tasks, in the same single aggregation as the moments.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,19 +34,41 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def describe_numeric(df: DataFrame, approx: bool = False) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max of each numeric column."""
+    """count, mean, sample std, min, quartiles and max of each numeric column.
+
+    Counts, moments and extremes come from one aggregation.  Exact quartiles
+    use :func:`exact_percentiles` over the columns stacked into one
+    (column, value) table, which is checkpointed once because the selection
+    reads it in several passes; approximate quartiles use one sketch per
+    column in the same aggregation.
+    """
     columns = numeric_columns(df)
     if not columns:
         return df.sparkSession.createDataFrame([], DESCRIBE_SCHEMA)
+    if approx:
+        return _describe_approx(df, columns)
+    from filingmart import session
+
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(f"`{name}`").cast("double").alias("x"))
+        for name in columns])).alias("s")).select("s.*")
+    stacked = session.checkpoint(stacked)
+    moments = stacked.groupBy("column_name").agg(
+        F.count("x").cast("bigint").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
+        F.min("x").alias("min"), F.max("x").alias("max"))
+    quartiles = exact_percentiles(stacked, ["column_name"], "x", QUARTILES).drop("n")
+    out = moments.join(quartiles, "column_name", "left")
+    return out.select("column_name", "count", "mean", "std", "min", F.col("q0").alias("p25"),
+                      F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max")
+
+
+def _describe_approx(df: DataFrame, columns: list[str]) -> DataFrame:
     aggs = []
     for i, name in enumerate(columns):
         x = F.col(f"`{name}`").cast("double")
-        if approx:
-            q = F.percentile_approx(x, QUARTILES, APPROX_ACCURACY)
-        else:
-            q = F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES]))
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), q.alias(f"q{i}"), F.max(x).alias(f"hi{i}")]
+                 F.min(x).alias(f"lo{i}"), F.percentile_approx(x, QUARTILES, APPROX_ACCURACY).alias(f"q{i}"),
+                 F.max(x).alias(f"hi{i}")]
     wide = df.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(name).alias("column_name"),
@@ -65,3 +86,94 @@ def describe_numeric(df: DataFrame, approx: bool = False) -> DataFrame:
 
 def describe_numeric_approx(df: DataFrame) -> DataFrame:
     return describe_numeric(df, approx=True)
+
+
+# Distributed exact quantiles -------------------------------------------------
+
+# Histogram buckets per narrowing pass, and the bracket size small enough to
+# be gathered and sorted in one task.
+SELECT_BUCKETS = 1024
+SELECT_GATHER = 1_000_000
+SELECT_MAX_PASSES = 12
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: list[float]) -> DataFrame:
+    """Exact linear-interpolation quantiles of ``value`` per group, at any scale.
+
+    For each group of ``n`` non-NULL values and each q the result is the
+    value at position (n-1)q of the sorted values, interpolated between its
+    two neighbours (as pandas and numpy do).  Nothing holds a whole group:
+    each target rank keeps a value bracket [lo, hi] and the number of values
+    below it; one pass counts the bracket's values in equal-width buckets
+    (a partial aggregation, per target and bucket) and the bracket shrinks
+    to the buckets holding the target ranks.  When a bracket holds few
+    values (or one distinct value) those values are gathered and sorted.
+
+    Returns ``keys``, ``n`` and one DOUBLE column ``q<i>`` per quantile.
+    """
+    from filingmart import session
+
+    spark = df.sparkSession
+    data = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    stats = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("_mn"),
+                                    F.max("_x").alias("_mx"))
+    targets = stats.select(
+        *keys, "n", F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q"))
+                                         for i, q in enumerate(quantiles)])).alias("_t"),
+        "_mn", "_mx")
+    pos = (F.col("n") - 1).cast("double") * F.col("_t.q")
+    targets = targets.select(
+        *keys, "n", F.col("_t.qi").alias("qi"),
+        F.floor(pos).cast("long").alias("k"),
+        (pos - F.floor(pos)).alias("frac"),
+        F.col("_mn").alias("lo"), F.col("_mx").alias("hi"),
+        F.lit(0).cast("long").alias("below"), F.col("n").alias("inside"))
+    # k2: the upper neighbour's rank (same as k when there is no fraction)
+    targets = session.checkpoint(targets.withColumn(
+        "k2", F.least(F.col("k") + F.when(F.col("frac") > 0, 1).otherwise(0), F.col("n") - 1)))
+    done_cols = [*keys, "n", "qi", "k", "k2", "frac", "lo", "hi", "below", "inside"]
+    passes = 0
+    while passes < SELECT_MAX_PASSES:
+        active = targets.where((F.col("inside") > SELECT_GATHER) & (F.col("lo") < F.col("hi")))
+        if active.isEmpty():
+            break
+        passes += 1
+        width = (F.col("hi") - F.col("lo")) / F.lit(float(SELECT_BUCKETS))
+        bucket = F.least(F.floor((F.col("_x") - F.col("lo")) / width).cast("int"), F.lit(SELECT_BUCKETS - 1))
+        joined = data.join(active.select(*keys, "qi", "lo", "hi"), keys, "inner") \
+            .where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
+        hist = joined.groupBy(*keys, "qi", bucket.alias("b")).agg(
+            F.count(F.lit(1)).alias("c"), F.min("_x").alias("bmin"), F.max("_x").alias("bmax"))
+        w = Window.partitionBy(*keys, "qi").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+        hist = hist.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
+        located = session.checkpoint(
+            hist.join(active.select(*keys, "qi", "k", "k2", "below"), [*keys, "qi"], "inner"))
+        start = F.col("below") + F.col("before")
+        first = (start <= F.col("k")) & (start + F.col("c") > F.col("k"))
+        last = (start <= F.col("k2")) & (start + F.col("c") > F.col("k2"))
+        ends = located.groupBy(*keys, "qi").agg(F.min(F.when(first, F.col("b"))).alias("fb"),
+                                                F.max(F.when(last, F.col("b"))).alias("lb"))
+        narrowed = located.join(ends, [*keys, "qi"], "inner").groupBy(*keys, "qi").agg(
+            F.min(F.when(F.col("b") == F.col("fb"), F.col("bmin"))).alias("nlo"),
+            F.max(F.when(F.col("b") == F.col("lb"), F.col("bmax"))).alias("nhi"),
+            F.min(F.when(F.col("b") == F.col("fb"), start)).alias("nbelow"),
+            F.sum(F.when((F.col("b") >= F.col("fb")) & (F.col("b") <= F.col("lb")), F.col("c"))).alias("ninside"))
+        updated = targets.join(narrowed, [*keys, "qi"], "left").select(
+            *keys, "n", "qi", "k", "k2", "frac",
+            F.coalesce("nlo", "lo").alias("lo"), F.coalesce("nhi", "hi").alias("hi"),
+            F.coalesce("nbelow", "below").alias("below"), F.coalesce("ninside", "inside").alias("inside"))
+        targets = session.checkpoint(updated.select(*done_cols))
+    # Gather each bracket's values (few by now) and pick the two ranks.
+    gathered = data.join(targets.select(*keys, "qi", "lo", "hi"), keys, "inner") \
+        .where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi"))) \
+        .groupBy(*keys, "qi").agg(F.array_sort(F.collect_list("_x")).alias("_v"))
+    picked = targets.join(gathered, [*keys, "qi"], "inner").select(
+        *keys, "n", "qi",
+        F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(
+            F.element_at("_v", (F.col("k") - F.col("below") + 1).cast("int"))).alias("a"),
+        F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(
+            F.element_at("_v", (F.col("k2") - F.col("below") + 1).cast("int"))).alias("b"),
+        "frac")
+    result = picked.select(*keys, "n", "qi", (F.col("a") + (F.col("b") - F.col("a")) * F.col("frac")).alias("v"))
+    return result.groupBy(*keys, "n").pivot("qi", list(range(len(quantiles)))).agg(F.first("v")) \
+        .select(*keys, "n", *[F.col(str(i)).alias(f"q{i}") for i in range(len(quantiles))])

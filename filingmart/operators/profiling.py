@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from filingmart import schemas
 from filingmart.functions.expressions import normalize_label
+from filingmart.functions.stats import exact_percentiles
 from filingmart.sources.tables import read_table
 
 PRIMARY_STATEMENTS = ["BS", "IS", "CF"]
@@ -112,13 +113,14 @@ def top_values_per_tag(num: DataFrame, k: int = 10) -> DataFrame:
 
 
 def value_outliers_iqr(num: DataFrame, min_rows: int = 20) -> DataFrame:
-    """Whole-entity values outside [q1 - 1.5 IQR, q3 + 1.5 IQR] of their tag and unit."""
+    """Whole-entity values outside [q1 - 1.5 IQR, q3 + 1.5 IQR] of their tag and unit.
+
+    Quartiles are exact and found by distributed selection, so a (tag, unit)
+    holding a large share of all numbers is never gathered in one task.
+    """
     base = _whole_entity_values(num)
-    bounds = base.groupBy("tag", "uom").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile(F.col("value").cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q")) \
-        .where(F.col("_n") >= min_rows) \
-        .select("tag", "uom", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    bounds = exact_percentiles(base, ["tag", "uom"], "value", [0.25, 0.75]) \
+        .where(F.col("n") >= min_rows).select("tag", "uom", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     x = F.col("value").cast("double")
     joined = base.join(bounds, ["tag", "uom"], "inner")

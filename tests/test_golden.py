@@ -163,3 +163,24 @@ def test_upsert_order_does_not_matter(spark):
         step = submissions.merge_submissions(step, spark.createDataFrame([r], cols))
     assert sorted(whole.collect()) == sorted(step.collect())
     assert {r.adsh: r.name for r in whole.collect()} == {"a": "Alpha", "b": "B"}
+
+
+def test_exact_percentiles_many_passes(spark, monkeypatch):
+    """Forced narrowing passes give numpy's interpolated quantiles."""
+    import random
+
+    import numpy as np
+
+    from filingmart.functions import stats
+
+    monkeypatch.setattr(stats, "SELECT_GATHER", 40)
+    rng = random.Random(7)
+    rows = [("a", rng.choice([rng.gauss(0, 1e6), float(rng.randint(0, 3)), 2.0 ** rng.randint(-20, 40)]))
+            for _ in range(3000)] + [("b", 5.0)] * 500 + [("c", 1.0), ("c", None), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: (r.n, r.q0, r.q1, r.q2) for r in stats.exact_percentiles(df, ["g"], "x", [0.25, 0.5, 0.9]).collect()}
+    assert set(got) == {"a", "b", "c"}
+    for g, (n, *qs) in got.items():
+        xs = np.array([x for k, x in rows if k == g and x is not None])
+        assert n == len(xs)
+        assert qs == pytest.approx(list(np.quantile(xs, [0.25, 0.5, 0.9])), rel=1e-12)
