@@ -42,19 +42,7 @@ LINES_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
     T.StructField("header", T.StringType()),
-])
-
-AUDIT_SCHEMA = T.StructType([
-    T.StructField("archive_path", T.StringType()),
-    T.StructField("src_year", T.IntegerType()),
-    T.StructField("src_quarter", T.IntegerType()),
-    T.StructField("present", T.ArrayType(T.StringType())),
-    T.StructField("missing", T.ArrayType(T.StringType())),
-    T.StructField("extra", T.ArrayType(T.StringType())),
-    T.StructField("num_layout", T.StringType()),
-    T.StructField("num_lines", T.LongType()),
-    T.StructField("pre_lines", T.LongType()),
-    T.StructField("sub_lines", T.LongType()),
+    T.StructField("complete", T.BooleanType()),
 ])
 
 # Rows per Arrow batch handed back by the unpack task.
@@ -62,19 +50,27 @@ BATCH_ROWS = 8192
 
 
 def _unpack(batches):
-    """Executor side: archive rows -> one row per line of the four data members."""
+    """Executor side: archive rows -> member directory rows and member lines.
+
+    For every stored member one directory row (``line_no`` 0, ``line`` the
+    name as stored); for each of the four data members every line, with
+    ``complete`` telling whether the archive holds all four.  Lines are
+    split at LF, a trailing CR is dropped and bytes decode as UTF-8 with
+    invalid sequences replaced.  Members are streamed, never read whole.
+    """
     import io
     import zipfile
 
     import pyarrow as pa
 
     wanted = ("sub.txt", "num.txt", "pre.txt", "tag.txt")
-    names = ["archive_path", "src_year", "src_quarter", "member", "line_no", "line", "header"]
-    types = [pa.string(), pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.string(), pa.string()]
+    names = ["archive_path", "src_year", "src_quarter", "member", "line_no", "line", "header", "complete"]
+    types = [pa.string(), pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.bool_()]
     out_schema = pa.schema(list(zip(names, types)))
+    width = len(names)
 
     def flush(buf):
-        return pa.RecordBatch.from_arrays([pa.array(buf[i], type=types[i]) for i in range(7)],
+        return pa.RecordBatch.from_arrays([pa.array(buf[i], type=types[i]) for i in range(width)],
                                           schema=out_schema)
 
     for batch in batches:
@@ -88,13 +84,18 @@ def _unpack(batches):
                 continue
             archive = zipfile.ZipFile(io.BytesIO(blob))
             members = {}
+            buf = [[] for _ in range(width)]
             for info in archive.infolist():
-                if not info.is_dir():
-                    members.setdefault(info.filename.lower(), info)
-            if any(m not in members for m in wanted):
-                continue
-            buf = [[] for _ in range(7)]
+                if info.is_dir():
+                    continue
+                key = info.filename.lower()
+                members.setdefault(key, info)
+                for col, value in zip(buf, (path, years[i], quarters[i], key, 0, info.filename, None, None)):
+                    col.append(value)
+            complete = all(m in members for m in wanted)
             for member in wanted:
+                if member not in members:
+                    continue
                 header = None
                 with archive.open(members[member]) as fh:
                     for line_no, raw in enumerate(fh, start=1):
@@ -105,104 +106,78 @@ def _unpack(batches):
                         text = raw.decode("utf-8", errors="replace")
                         if header is None:
                             header = text
-                        for col, value in zip(buf, (path, years[i], quarters[i], member, line_no, text, header)):
+                        row = (path, years[i], quarters[i], member, line_no, text, header, complete)
+                        for col, value in zip(buf, row):
                             col.append(value)
                         if len(buf[0]) >= BATCH_ROWS:
                             yield flush(buf)
-                            buf = [[] for _ in range(7)]
+                            buf = [[] for _ in range(width)]
             if buf[0]:
                 yield flush(buf)
 
 
-def _audit(batches):
-    """Executor side: archive rows -> member inventory and line counts."""
-    import io
-    import zipfile
-
-    import pyarrow as pa
-
-    wanted = ["sub.txt", "num.txt", "pre.txt", "tag.txt"]
-    rows = {k: [] for k in ("archive_path", "src_year", "src_quarter", "present", "missing", "extra",
-                            "num_layout", "num_lines", "pre_lines", "sub_lines")}
-
-    def count_lines(archive, info):
-        n, first, header = 0, True, None
-        with archive.open(info) as fh:
-            for raw in fh:
-                raw = raw.rstrip(b"\n")
-                if raw.endswith(b"\r"):
-                    raw = raw[:-1]
-                if first:
-                    header, first = raw.decode("utf-8", errors="replace"), False
-                elif raw:
-                    n += 1
-        return n, header
-
-    for batch in batches:
-        paths = batch.column("archive_path").to_pylist()
-        years = batch.column("src_year").to_pylist()
-        quarters = batch.column("src_quarter").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            archive = zipfile.ZipFile(io.BytesIO(contents[i].as_py()))
-            stored = [info for info in archive.infolist() if not info.is_dir()]
-            by_name = {}
-            for info in stored:
-                by_name.setdefault(info.filename.lower(), info)
-            present = sorted(m for m in wanted if m in by_name)
-            missing = sorted(m for m in wanted if m not in by_name)
-            extra = sorted({info.filename for info in stored if info.filename.lower() not in wanted})
-            counts, layout = {}, None
-            for member in ("num.txt", "pre.txt", "sub.txt"):
-                if member in by_name:
-                    n, header = count_lines(archive, by_name[member])
-                    counts[member] = n
-                    if member == "num.txt":
-                        fields = (header or "").split("\t")
-                        if len(fields) == 9 and "segments" not in fields:
-                            layout = "nine"
-                        elif len(fields) == 10 and "segments" in fields:
-                            layout = "ten"
-                        else:
-                            layout = "other"
-            for key, value in (("archive_path", path), ("src_year", years[i]), ("src_quarter", quarters[i]),
-                               ("present", present), ("missing", missing), ("extra", extra),
-                               ("num_layout", layout), ("num_lines", counts.get("num.txt")),
-                               ("pre_lines", counts.get("pre.txt")), ("sub_lines", counts.get("sub.txt"))):
-                rows[key].append(value)
-        if rows["archive_path"]:
-            yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([
-                ("archive_path", pa.string()), ("src_year", pa.int32()), ("src_quarter", pa.int32()),
-                ("present", pa.list_(pa.string())), ("missing", pa.list_(pa.string())),
-                ("extra", pa.list_(pa.string())), ("num_layout", pa.string()), ("num_lines", pa.int64()),
-                ("pre_lines", pa.int64()), ("sub_lines", pa.int64())]))
-            rows = {k: [] for k in rows}
-
-
 def _spread(archives: DataFrame) -> DataFrame:
     """One archive per task where possible: archives are large and unsplittable."""
     spark = archives.sparkSession
     return archives.repartition(spark.sparkContext.defaultParallelism, "archive_path")
 
 
+def unpacked(archives: DataFrame) -> DataFrame:
+    """Directory rows and member lines of every archive (one Python pass)."""
+    return _spread(archives.select("archive_path", "src_year", "src_quarter", "content")) \
+        .mapInArrow(_unpack, LINES_SCHEMA)
+
+
+def complete_lines(unpacked_rows: DataFrame) -> DataFrame:
+    """The member lines of archives holding all four data members."""
+    return unpacked_rows.where(F.col("complete") & (F.col("line_no") >= 1))
+
+
 def archive_lines(archives: DataFrame) -> DataFrame:
     """Every line of the four data members, with the member's header line.
 
     Archives lacking one of the four members contribute nothing (see
     :func:`archive_member_audit` for the report naming them).
     """
-    return _spread(archives.select("archive_path", "src_year", "src_quarter", "content")) \
-        .mapInArrow(_unpack, LINES_SCHEMA)
+    return complete_lines(unpacked(archives))
 
 
 def unpack_archive_members(archives: DataFrame) -> DataFrame:
-    return archive_lines(archives).drop("header")
+    return archive_lines(archives).select("archive_path", "src_year", "src_quarter", "member", "line_no", "line")
+
+
+def member_audit(unpacked_rows: DataFrame) -> DataFrame:
+    """Per archive: members present, missing and extra, layout, line counts.
+
+    A JVM aggregation over the unpacked rows: directory rows name the
+    members, header lines give the layout, data lines are counted.
+    """
+    wanted = F.array(*[F.lit(m) for m in sorted(schemas.DATA_MEMBERS)])
+    listed = F.col("line_no") == 0
+    is_data = F.col("member").isin(schemas.DATA_MEMBERS)
+    data_line = (F.col("line_no") > 1) & (F.col("line") != "")
+    per = unpacked_rows.groupBy("archive_path", "src_year", "src_quarter").agg(
+        F.array_sort(F.collect_set(F.when(listed & is_data, F.col("member")))).alias("present"),
+        F.array_sort(F.collect_set(F.when(listed & ~is_data, F.col("line")))).alias("extra"),
+        F.max(F.when((F.col("member") == "num.txt") & (F.col("line_no") == 1), F.col("line"))).alias("_h"),
+        *[F.count_if((F.col("member") == m) & data_line).alias(f"_{m[:3]}") for m in ("num.txt", "pre.txt", "sub.txt")])
+    fields = F.split(F.coalesce(F.col("_h"), F.lit("")), "\t", -1)
+    has = lambda m: F.array_contains(F.col("present"), F.lit(m))
+    layout = (F.when(~has("num.txt"), F.lit(None).cast("string"))
+              .when((F.size(fields) == 9) & ~F.array_contains(fields, "segments"), F.lit("nine"))
+              .when((F.size(fields) == 10) & F.array_contains(fields, "segments"), F.lit("ten"))
+              .otherwise(F.lit("other")))
+    return per.select(
+        "archive_path", "src_year", "src_quarter", "present",
+        F.array_sort(F.array_except(wanted, F.col("present"))).alias("missing"), "extra",
+        layout.alias("num_layout"),
+        *[F.when(has(m), F.col(f"_{m[:3]}")).cast("bigint").alias(f"{m[:3]}_lines")
+          for m in ("num.txt", "pre.txt", "sub.txt")])
 
 
 def archive_member_audit(archives: DataFrame) -> DataFrame:
     """Per archive: members present, missing and extra, number layout, line counts."""
-    return _spread(archives.select("archive_path", "src_year", "src_quarter", "content")) \
-        .mapInArrow(_audit, AUDIT_SCHEMA)
+    return member_audit(unpacked(archives))
 
 
 def report_missing_members(audit: DataFrame) -> list[tuple[str, str]]:
@@ -309,21 +284,23 @@ def load_archives(spark: SparkSession, archives: DataFrame, out_root: str,
                   quarter: tuple[int, int] | None = None) -> dict[str, str]:
     """Load archives into raw, typed and reject tables under ``out_root``.
 
-    The unpacked lines are written once (partitioned by member and quarter),
-    which cuts the Python step out of the lineage; raw text tables, typed
-    tables and rejects are then derived JVM-side from that landing table.
+    The archives are unpacked once and the lines written (partitioned by
+    member and quarter), which cuts the Python step out of the lineage; the
+    member audit, raw text tables, typed tables and rejects are then derived
+    JVM-side from that landing table.
     All tables are partitioned by ``src_year``/``src_quarter``.  With
     ``quarter`` only that quarter's partitions are replaced, even when it
     has no archives, and other quarters are untouched.
     """
     if quarter is not None:
         archives = archives.where((F.col("src_year") == quarter[0]) & (F.col("src_quarter") == quarter[1]))
-    audit = archive_member_audit(archives)
-    report_missing_members(audit)
     landing = f"{out_root}/landing_lines" if quarter is None else \
         f"{out_root}/landing_lines_{quarter[0]}q{quarter[1]}"
-    write_table(archive_lines(archives), landing, ["member", "src_year", "src_quarter"])
-    lines = spark.read.schema(LINES_SCHEMA).parquet(landing)
+    write_table(unpacked(archives), landing, ["member", "src_year", "src_quarter"])
+    landed = spark.read.schema(_stored_lines_schema()).parquet(landing)
+    audit = write_table(member_audit(landed), landing + "_audit")
+    report_missing_members(audit)
+    lines = complete_lines(landed)
     paths = {}
     for member in schemas.DATA_MEMBERS:
         table = schemas.MEMBER_TABLES[member]
@@ -355,6 +332,12 @@ def load_archives(spark: SparkSession, archives: DataFrame, out_root: str,
     return paths
 
 
+def _stored_lines_schema() -> T.StructType:
+    moved = ("member", "src_year", "src_quarter")
+    return T.StructType([f for f in LINES_SCHEMA.fields if f.name not in moved]
+                        + [LINES_SCHEMA[n] for n in moved])
+
+
 def conform_rejects_with_quarter(lines: DataFrame) -> DataFrame:
     """Rejected lines of all four members with their quarter."""
     parts = [conform(lines, m).where(F.col("_reason").isNotNull())
