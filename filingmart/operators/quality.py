@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingmart import schemas
-from filingmart.operators.facts import STATEMENTS, statement_facts
+from filingmart.operators.facts import statement_facts
 from filingmart.operators.staging import stg_num, stg_pre, stg_sub
 from filingmart.sources.tables import read_table
 
@@ -96,63 +96,69 @@ def check_column_exists(spark: SparkSession, df: DataFrame, table_name: str, col
 
 
 def quality_report(num_staged: DataFrame, pre_staged: DataFrame, sub_staged: DataFrame,
-                   facts: dict[str, DataFrame]) -> DataFrame:
+                   facts: DataFrame) -> DataFrame:
     """The 21 declared checks over staged and fact tables, one row per check.
 
-    ``facts`` maps ``fact_balance_sheet``, ``fact_income_statement`` and
-    ``fact_cashflow`` to their tables.  ``failures`` counts the rows a check
-    returns (keys for uniqueness, distinct values for accepted values, 1 for a
-    missing column) and ``passed`` is ``failures = 0``.
+    ``facts`` holds the three fact tables together, told apart by ``stmt``
+    (BS, IS, CF).  ``failures`` counts the rows a check returns (keys for
+    uniqueness, distinct values for accepted values, 1 for a missing column)
+    and ``passed`` is ``failures = 0``.
+
+    Each table is aggregated once: the not-null counts and the accepted
+    values of the numbers in one pass, the numbers' per-filing counts once
+    for both the uniqueness and the relationship check, and the three fact
+    tables' not-null counts in one pass over the facts.
     """
     spark = num_staged.sparkSession
-    parts: list[DataFrame] = []
-
-    def counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-        aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in columns]
-        wide = df.agg(*aggs)
-        return wide.select(F.explode(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.lit("not_null").alias("check_name"), F.col(c).cast("bigint").alias("failures"))
-            for c in columns])).alias("r")).select("r.*")
-
-    def one(table: str, column: str, check: str, failures_df: DataFrame) -> DataFrame:
-        return failures_df.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                                  F.lit(check).alias("check_name"),
-                                  F.col("failures").cast("bigint").alias("failures"))
-
-    parts.append(counts(num_staged, "stg_num", ["adsh", "tag", "value"]))
-    parts.append(counts(pre_staged, "stg_pre", ["adsh", "tag"]))
-    parts.append(counts(facts["fact_balance_sheet"], "fact_balance_sheet", ["adsh", "value", "tag"]))
-    parts.append(counts(facts["fact_income_statement"], "fact_income_statement", ["adsh", "value"]))
-    parts.append(counts(facts["fact_cashflow"], "fact_cashflow", ["adsh", "value"]))
-    parts.append(counts(sub_staged, "stg_sub", ["adsh", "cik", "sic"]))
-
-    def unique_failures(df: DataFrame) -> DataFrame:
-        return check_unique(df, "adsh").agg(F.count(F.lit(1)).alias("failures"))
-
-    parts.append(one("stg_num", "adsh", "unique", unique_failures(num_staged)))
-    parts.append(one("stg_sub", "adsh", "unique", unique_failures(sub_staged)))
-    parts.append(one("fact_balance_sheet", "adsh", "unique", unique_failures(facts["fact_balance_sheet"])))
-    parts.append(one("stg_num", "qtrs", "accepted_values",
-                     check_accepted_values(num_staged, "qtrs", ACCEPTED_QTRS)
-                     .agg(F.count(F.lit(1)).alias("failures"))))
-    has_sic = any(f.name.lower() == "sic" for f in sub_staged.schema.fields)
-    parts.append(spark.createDataFrame([("stg_sub", "sic", "column_exists", 0 if has_sic else 1)],
-                                       "table_name string, column_name string, check_name string, failures bigint"))
-    per_key = num_staged.groupBy("adsh").agg(F.count(F.lit(1)).alias("_n"))
+    nulls = lambda c, cond=None: F.count_if(F.col(c).isNull() & (cond if cond is not None else F.lit(True)))
+    bad_qtrs = F.when(~F.col("qtrs").isin(ACCEPTED_QTRS), F.col("qtrs"))
+    num_pass = num_staged.agg(nulls("adsh").alias("a"), nulls("tag").alias("t"), nulls("value").alias("v"),
+                              F.count_distinct(bad_qtrs).alias("q"))
+    pre_pass = pre_staged.agg(nulls("adsh").alias("a"), nulls("tag").alias("t"))
+    sub_pass = sub_staged.agg(nulls("adsh").alias("a"), nulls("cik").alias("c"), nulls("sic").alias("s"))
+    is_ = lambda code: F.col("stmt") == code
+    fact_pass = facts.agg(*[nulls(c, is_(code)).alias(f"{code}_{c}")
+                            for code, cols in (("BS", ("adsh", "value", "tag")), ("IS", ("adsh", "value")),
+                                               ("CF", ("adsh", "value")))
+                            for c in cols])
+    per_filing = num_staged.groupBy("adsh").agg(F.count(F.lit(1)).alias("_n"))
+    num_unique = per_filing.where(F.col("adsh").isNotNull() & (F.col("_n") > 1)).agg(F.count(F.lit(1)).alias("x"))
     parents = sub_staged.select("adsh").where(F.col("adsh").isNotNull()).distinct()
-    orphans = per_key.join(parents, "adsh", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failures"))
-    parts.append(one("stg_num", "adsh", "relationship", orphans))
+    orphans = per_filing.join(parents, "adsh", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("x"))
+    sub_unique = check_unique(sub_staged, "adsh").agg(F.count(F.lit(1)).alias("x"))
+    bs_unique = check_unique(facts.where(is_("BS")), "adsh").agg(F.count(F.lit(1)).alias("x"))
+    has_sic = any(f.name.lower() == "sic" for f in sub_staged.schema.fields)
 
+    def rows(df: DataFrame, spec: list[tuple[str, str, str, str]]) -> DataFrame:
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(k).alias("check_name"),
+                     F.col(src).cast("bigint").alias("failures")) for t, c, k, src in spec])).alias("r")).select("r.*")
+
+    parts = [
+        rows(num_pass, [("stg_num", "adsh", "not_null", "a"), ("stg_num", "tag", "not_null", "t"),
+                        ("stg_num", "value", "not_null", "v"), ("stg_num", "qtrs", "accepted_values", "q")]),
+        rows(pre_pass, [("stg_pre", "adsh", "not_null", "a"), ("stg_pre", "tag", "not_null", "t")]),
+        rows(sub_pass, [("stg_sub", "adsh", "not_null", "a"), ("stg_sub", "cik", "not_null", "c"),
+                        ("stg_sub", "sic", "not_null", "s")]),
+        rows(fact_pass, [(name, c, "not_null", f"{code}_{c}")
+                         for code, name, cols in (("BS", "fact_balance_sheet", ("adsh", "value", "tag")),
+                                                  ("IS", "fact_income_statement", ("adsh", "value")),
+                                                  ("CF", "fact_cashflow", ("adsh", "value")))
+                         for c in cols]),
+        rows(num_unique, [("stg_num", "adsh", "unique", "x")]),
+        rows(sub_unique, [("stg_sub", "adsh", "unique", "x")]),
+        rows(bs_unique, [("fact_balance_sheet", "adsh", "unique", "x")]),
+        rows(orphans, [("stg_num", "adsh", "relationship", "x")]),
+        spark.createDataFrame([("stg_sub", "sic", "column_exists", 0 if has_sic else 1)],
+                              "table_name string, column_name string, check_name string, failures bigint"),
+    ]
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", F.col("failures") == 0)
 
 
 def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     num, pre, sub = (read_table(spark, root, n) for n in ("fs_num", "fs_pre", "fs_sub"))
-    facts = statement_facts(num, pre)
-    fact_tables = {name: facts.where(F.col("stmt") == code) for code, name in STATEMENTS.items()}
-    return quality_report(stg_num(num), stg_pre(pre), stg_sub(sub), fact_tables)
+    return quality_report(stg_num(num), stg_pre(pre), stg_sub(sub), statement_facts(num, pre))
 
 
 def verify_load(source: DataFrame, target: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ def refresh_warehouse(spark: SparkSession, num: DataFrame, pre: DataFrame, sub:
     write_table(share_of_total(fact_tables["fact_balance_sheet"]), f"{run}/share_of_total")
     if with_cross_statement:
         write_table(cross_statement_metrics(facts), f"{run}/cross_statement_metrics")
-    report = write_table(quality_report(stg_num(num), stg_pre(pre), stg_sub(sub), fact_tables),
+    all_facts = reduce(DataFrame.unionByName, fact_tables.values())
+    report = write_table(quality_report(stg_num(num), stg_pre(pre), stg_sub(sub), all_facts),
                          f"{run}/quality_report")
     failed = report.where(~F.col("passed")).collect()
     for row in failed:
