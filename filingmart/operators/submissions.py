@@ -10,8 +10,6 @@ order, one batch at a time, gives the same table.
 
 from __future__ import annotations
 
-import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +18,6 @@ from filingmart import session
 from filingmart.sources.sinks import write_table
 from filingmart.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 SUB_TABLE_COLUMNS = ["adsh", "cik", "name", "sic", "form", "period", "fy", "fp", "filed",
                      "accepted", "amends_adsh", "src_year", "src_quarter"]
@@ -80,26 +77,47 @@ def company_name_history(current: DataFrame) -> DataFrame:
     """Periods during which each company filed under each (trimmed) name.
 
     Filings are ordered per company by filed, accepted, adsh; a period is a
-    maximal run of consecutive filings with the same name.  The runs are found
-    with one window per company (lag and a running sum) and then reduced to
-    one row per run.
+    maximal run of consecutive filings with the same name.  The runs are
+    found without putting a company in one task: the filings are
+    range-partitioned on the global order, each range partition computes
+    its previous-row names and running run counts with windows, and the
+    partition boundaries are stitched with two tables of one row per range
+    partition (small by construction, so they are broadcast).  A period's
+    end is the start of the company's next run, found by an equi-join on
+    the global run number.
     """
-    order = ["filed", "accepted", "adsh"]
-    w = Window.partitionBy("cik").orderBy(*order)
+    spark = current.sparkSession
+    order = ["cik", "filed", "accepted", "adsh"]
     trimmed = F.regexp_replace(F.col("name"), r"^\s+|\s+$", "")
-    runs = (current.where(F.col("cik").isNotNull())
-            .select("cik", "filed", "accepted", "adsh", trimmed.alias("name"))
-            .withColumn("_new", F.coalesce(F.lag("name").over(w) != F.col("name"), F.lit(True)))
-            .withColumn("_run", F.sum(F.col("_new").cast("int")).over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    periods = runs.groupBy("cik", "_run").agg(
-        F.min_by("name", F.struct(*order)).alias("name"),
-        F.min_by("filed", F.struct(*order)).alias("valid_from"),
+    rows = current.where(F.col("cik").isNotNull()).select("cik", "filed", "accepted", "adsh", trimmed.alias("name"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = session.checkpoint(rows.repartitionByRange(parts, *order).withColumn("_p", F.spark_partition_id()))
+    w = Window.partitionBy("_p").orderBy(*order)
+    local = ranged.select("*", F.lag("cik").over(w).alias("_pc"), F.lag("name").over(w).alias("_pn"),
+                          F.row_number().over(w).alias("_i"))
+    # The last filing of the nearest earlier non-empty range partition.
+    lasts = ranged.groupBy("_p").agg(F.max_by(F.struct("cik", "name"), F.struct(*order)).alias("_l"))
+    edges = lasts.select("_p", F.lag("_l").over(Window.orderBy("_p")).alias("_e"))
+    stitched = local.join(F.broadcast(edges), "_p", "left")
+    prev_cik = F.when(F.col("_i") == 1, F.col("_e.cik")).otherwise(F.col("_pc"))
+    prev_name = F.when(F.col("_i") == 1, F.col("_e.name")).otherwise(F.col("_pn"))
+    starts = F.coalesce((prev_cik != F.col("cik")) | (prev_name != F.col("name")), F.lit(True))
+    flagged = session.checkpoint(stitched.select("_p", *order, "name", starts.cast("long").alias("_s")))
+    # Global run number: running count inside the range partition plus the
+    # run starts of all earlier range partitions.
+    offsets = flagged.groupBy("_p").agg(F.sum("_s").alias("_t")).select(
+        "_p", F.coalesce(F.sum("_t").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)),
+                         F.lit(0)).alias("_o"))
+    run = F.col("_o") + F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = flagged.join(F.broadcast(offsets), "_p", "inner").select("cik", "filed", "accepted", "adsh", "name",
+                                                                       run.alias("_run"))
+    periods = numbered.groupBy("cik", "_run").agg(
+        F.min_by("name", F.struct("filed", "accepted", "adsh")).alias("name"),
+        F.min("filed").alias("valid_from"),
         F.count(F.lit(1)).alias("n_filings"))
-    nxt = Window.partitionBy("cik").orderBy("_run")
-    return periods.select("cik", "valid_from", "name",
-                          F.lead("valid_from").over(nxt).alias("valid_to"),
-                          F.col("n_filings").cast("bigint").alias("n_filings"))
+    following = periods.select("cik", (F.col("_run") - 1).alias("_run"), F.col("valid_from").alias("valid_to"))
+    return periods.join(following, ["cik", "_run"], "left").select(
+        "cik", "valid_from", "name", "valid_to", F.col("n_filings").cast("bigint").alias("n_filings"))
 
 
 def company_name_history_job(spark: SparkSession, root: str) -> DataFrame:

@@ -184,3 +184,40 @@ def test_exact_percentiles_many_passes(spark, monkeypatch):
         xs = np.array([x for k, x in rows if k == g and x is not None])
         assert n == len(xs)
         assert qs == pytest.approx(list(np.quantile(xs, [0.25, 0.5, 0.9])), rel=1e-12)
+
+
+def test_name_history_across_range_partitions(spark):
+    """One busy company spread over many range partitions keeps its runs whole."""
+    import random
+
+    rng = random.Random(3)
+    d0 = dt.date(2020, 1, 1)
+    rows = []
+    for i in range(400):
+        cik = 1 if i % 4 else rng.randint(2, 6)
+        name = rng.choice(["Acme", " Acme ", "ACME", "Beta"]) if cik == 1 else f"Co{cik}"
+        rows.append((f"{i:05d}", cik, name, d0 + dt.timedelta(days=i // 3),
+                     dt.datetime(2020, 1, 1, i % 24)))
+    current = spark.createDataFrame(rows, "adsh string, cik bigint, name string, filed date, accepted timestamp")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = sorted(tuple(r) for r in submissions.company_name_history(current).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    want = []
+    by_cik = {}
+    for adsh, cik, name, filed, accepted in rows:
+        by_cik.setdefault(cik, []).append((filed, accepted, adsh, name.strip()))
+    for cik, filings in by_cik.items():
+        filings.sort()
+        periods = []
+        for filed, _, _, name in filings:
+            if periods and periods[-1][1] == name:
+                periods[-1][2] += 1
+            else:
+                periods.append([filed, name, 1])
+        for i, (start, name, n) in enumerate(periods):
+            end = periods[i + 1][0] if i + 1 < len(periods) else None
+            want.append((cik, start, name, end, n))
+    assert got == sorted(want)

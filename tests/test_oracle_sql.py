@@ -2,7 +2,7 @@
 
 import pytest
 
-from filingmart.operators import explore, facts, profiling, quality, staging, submissions, timeseries
+from filingmart.operators import explore, profiling, quality, submissions, timeseries
 from filingmart.plans import refresh
 from filingmart.streaming import jobs as streams
 from tests.conftest import data_root
