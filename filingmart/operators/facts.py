@@ -156,11 +156,17 @@ def cross_statement_metrics(facts: DataFrame, rows_per_slice: int = MART_ROWS_PE
 def build_statement_facts(num: DataFrame, pre: DataFrame, out_root: str) -> DataFrame:
     """Build the three fact tables with one join and write each in full.
 
-    The join runs once and is checkpointed; the three tables are then
-    written from the checkpoint.  Returns the union of the written tables.
+    The join runs once and its rows are written partitioned by ``stmt``;
+    each fact table is then written from its own partition, which the
+    reader prunes, so every fact row is joined once and read once.
+    Returns the union of the written tables.
     """
-    facts = session.checkpoint(statement_facts(num, pre))
-    written = [write_table(facts.where(F.col("stmt") == code), f"{out_root}/{name}")
+    spark = num.sparkSession
+    staged = f"{out_root}/_statement_facts"
+    statement_facts(num, pre).write.mode("overwrite").partitionBy("stmt").parquet(staged)
+    joined = spark.read.schema(_fact_schema_stmt_last()).parquet(staged)
+    written = [write_table(joined.where(F.col("stmt") == code).select(*schemas.FACT_COLUMNS),
+                           f"{out_root}/{name}")
                for code, name in STATEMENTS.items()]
     result = written[0]
     for other in written[1:]:
@@ -168,6 +174,11 @@ def build_statement_facts(num: DataFrame, pre: DataFrame, out_root: str) -> Data
     return result
 
 
+def _fact_schema_stmt_last() -> T.StructType:
+    fields = [f for f in schemas.FACT.fields if f.name != "stmt"]
+    return T.StructType(fields + [T.StructField("stmt", T.StringType())])
+
+
 def _base(spark: SparkSession, root: str):
     return read_table(spark, root, "fs_num"), read_table(spark, root, "fs_pre")
 

@@ -41,41 +41,63 @@ def incremental_archive_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 
 # -- current submissions ------------------------------------------------------
 
-_VERSION = re.compile(r"version=(\d+)$")
+_NUMBERED = re.compile(r"=(\d+)$")
+# Deltas kept before they are folded into a new base snapshot.
+COMPACT_EVERY = 8
 
 
-def latest_snapshot(spark: SparkSession, table: str) -> str | None:
-    """Folder of the newest complete snapshot of a versioned table, if any."""
-    if not session.path_exists(spark, table):
-        return None
-    done = []
-    for folder in session.list_files(spark, table, prefix="version="):
-        match = _VERSION.search(folder.rstrip("/"))
-        if match and session.path_exists(spark, folder + "/_SUCCESS"):
-            done.append((int(match.group(1)), folder))
-    return max(done)[1] if done else None
+def _complete_folders(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, path) of the sub-folders ``<prefix><number>`` that finished writing."""
+    if not session.path_exists(spark, folder):
+        return []
+    found = []
+    for path in session.list_files(spark, folder, prefix=prefix):
+        match = _NUMBERED.search(path.rstrip("/"))
+        if match and session.path_exists(spark, path + "/_SUCCESS"):
+            found.append((int(match.group(1)), path))
+    return sorted(found)
+
+
+def read_current_table(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The current submission table: latest base snapshot folded with newer deltas.
+
+    The fold is the same latest-delivery-wins pick used everywhere, an
+    aggregation that combines partially on the map side.
+    """
+    bases = _complete_folders(spark, f"{table}/base", "version=")
+    base_id, base_path = bases[-1] if bases else (-1, None)
+    deltas = [p for n, p in _complete_folders(spark, f"{table}/delta", "batch=") if n > base_id]
+    paths = ([base_path] if base_path else []) + deltas
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return current_submissions(spark.read.schema(schema).parquet(*paths))
 
 
 def stream_current_submissions(spark: SparkSession, deliveries: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Merge each micro-batch of deliveries into the current submission table.
 
-    Every batch writes a complete new snapshot ``version=<batch id>``; a
-    snapshot is visible once its ``_SUCCESS`` marker exists, so a failed
-    write never exposes a half table, and a replayed batch rewrites the same
-    snapshot.  The merge keeps the latest delivery per filing, so replays
-    and any arrival order give the same table.
+    Merge-on-read: a micro-batch writes only its own winners per filing as a
+    delta ``delta/batch=<id>`` (a replay rewrites the same folder), so a
+    batch costs in proportion to its size, not to the table.  Every
+    ``COMPACT_EVERY`` batches the base snapshot and newer deltas are folded
+    into a new base ``base/version=<id>``; readers take the newest complete
+    base and the deltas after it.  The pick keeps the latest delivery per
+    filing, so replays, compaction and any arrival order give the same table.
     """
+    schema = deliveries.schema
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_snapshot(spark, table)
-        rows = batch.select(*deliveries.columns)
-        merged = merge_submissions(spark.read.parquet(previous), rows) if previous else current_submissions(rows)
-        merged.write.mode("overwrite").parquet(f"{table}/version={batch_id:012d}")
+        current_submissions(batch.select(*schema.fieldNames())) \
+            .write.mode("overwrite").parquet(f"{table}/delta/batch={batch_id:012d}")
+        bases = _complete_folders(spark, f"{table}/base", "version=")
+        base_id = bases[-1][0] if bases else -1
+        pending = [n for n, _ in _complete_folders(spark, f"{table}/delta", "batch=") if n > base_id]
+        if len(pending) >= COMPACT_EVERY:
+            folded = session.checkpoint(read_current_table(spark, table, schema))
+            folded.write.mode("overwrite").parquet(f"{table}/base/version={batch_id:012d}")
 
     run_until_caught_up(deliveries.writeStream.foreachBatch(merge), checkpoint)
-    latest = latest_snapshot(spark, table)
-    if latest is None:
-        return current_submissions(deliveries.sparkSession.createDataFrame([], deliveries.schema))
-    return spark.read.parquet(latest)
+    return read_current_table(spark, table, schema)
 
 
 def stream_current_submissions_job(spark: SparkSession, root: str) -> DataFrame:

@@ -35,7 +35,22 @@ def test_streams_resume_as_files_arrive(spark, tmp_path):
         F.count(F.lit(1)), F.count_if(F.col("value").isNull()), F.sum("value"))
     assert sorted(map(tuple, totals.collect()), key=str) == sorted(map(tuple, want_totals.collect()), key=str)
     assert counts.agg(F.sum("n_rows")).first()[0] == sub.where(F.col("accepted").isNotNull()).count()
-    assert len(os.listdir(out + "/current/table")) >= 2
+    assert len(os.listdir(out + "/current/table/delta")) >= 2
+
+
+def test_current_submissions_compaction(spark, tmp_path, monkeypatch):
+    """Deltas folded into base snapshots give the same table as the plain pick."""
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    sub = read_table(spark, data_root("odd"), "fs_sub")
+    landing = str(tmp_path / "sub")
+    quarters = sorted({(r.src_year, r.src_quarter) for r in sub.select("src_year", "src_quarter").distinct().collect()})
+    for year, quarter in quarters:
+        sub.where((F.col("src_year") == year) & (F.col("src_quarter") == quarter)) \
+            .write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(sub.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    got = jobs.stream_current_submissions(spark, stream, str(tmp_path / "t"), str(tmp_path / "ck"))
+    assert os.listdir(str(tmp_path / "t" / "base"))
+    assert sorted(got.collect()) == sorted(current_submissions(sub).collect())
 
 
 def test_archive_ingest_restart_loads_once(spark, tmp_path):
