@@ -8,8 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from filingmart import session
 
 
+# Layout version of the streaming jobs' checkpoints and sinks.  Raise it when
+# a job's plan or state changes so it starts fresh instead of resuming from
+# an incompatible checkpoint.
+STATE_VERSION = 1
+
+
 def stream_root(spark: SparkSession, data_root: str, name: str) -> str:
-    return f"{session.warehouse_root(spark, data_root)}/streams/{name}"
+    return f"{session.warehouse_root(spark, data_root)}/streams/v{STATE_VERSION}/{name}"
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
