@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from filingmart import session
 from filingmart.functions.stats import describe_numeric, describe_numeric_approx
-from filingmart.operators.facts import fact_table, share_of_total
+from filingmart.operators.facts import fact_table, filing_totals, share_of_total
 from filingmart.sources import sinks
 from filingmart.sources.tables import read_table
 
@@ -79,7 +79,8 @@ def row_count_job(spark: SparkSession, root: str, table: str = "fs_num") -> Data
 
 
 def _share_mart(spark: SparkSession, root: str) -> DataFrame:
-    return share_of_total(_fact(spark, root, "BS"))
+    num, pre = read_table(spark, root, "fs_num"), read_table(spark, root, "fs_pre")
+    return share_of_total(fact_table(num, pre, "BS"), filing_totals(num, pre))
 
 
 def describe_numeric_job(spark: SparkSession, root: str) -> DataFrame:

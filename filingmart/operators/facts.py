@@ -55,15 +55,35 @@ def fact_cashflow(num: DataFrame, pre: DataFrame) -> DataFrame:
     return fact_table(num, pre, "CF")
 
 
-def filing_total(facts: DataFrame) -> DataFrame:
-    """Each fact with ``total_value``, the exact sum of its filing's values."""
-    totals = facts.groupBy("adsh").agg(F.sum("value").cast(schemas.TOTAL_TYPE).alias("total_value"))
+def filing_totals(num: DataFrame, pre: DataFrame, code: str = "BS") -> DataFrame:
+    """Per filing, the sum of its fact values on one statement, without building facts.
+
+    A filing's total is the sum over tags of (sum of the tag's staged values)
+    x (number of the tag's lines on the statement), so both sides are reduced
+    to per-(filing, tag) aggregates first and only those are joined.
+    """
+    sums = stg_num(num).groupBy("adsh", "tag").agg(F.sum("value").alias("_s"))
+    lines = pre.where(F.col("stmt") == F.lit(code)).groupBy("adsh", "tag").agg(F.count(F.lit(1)).alias("_c"))
+    return sums.join(lines, ["adsh", "tag"], "inner").groupBy("adsh").agg(
+        F.sum(F.col("_s") * F.col("_c")).cast(schemas.TOTAL_TYPE).alias("total_value"))
+
+
+def filing_total(facts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Each fact with ``total_value``, the exact sum of its filing's values.
+
+    ``totals`` (one row per filing) may come from :func:`filing_totals`;
+    otherwise it is aggregated from ``facts``.  Either way it is joined back
+    on ``adsh`` rather than computed by a window, so a huge filing is never
+    one window partition.
+    """
+    if totals is None:
+        totals = facts.groupBy("adsh").agg(F.sum("value").cast(schemas.TOTAL_TYPE).alias("total_value"))
     return facts.join(totals, "adsh", "inner").select(*schemas.FACT_COLUMNS, "total_value")
 
 
-def share_of_total(facts: DataFrame) -> DataFrame:
+def share_of_total(facts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Each fact's percentage of its filing's total; NULL when the total is 0."""
-    with_total = filing_total(facts)
+    with_total = filing_total(facts, totals)
     total = F.col("total_value").cast("double")
     pct = F.when(F.col("total_value") == 0, F.lit(None).cast("double")).otherwise(
         F.col("value").cast("double") / total * F.lit(100.0) + F.lit(0.0))
@@ -200,12 +220,14 @@ def build_statement_facts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filing_total_job(spark: SparkSession, root: str) -> DataFrame:
-    return filing_total(fact_balance_sheet(*_base(spark, root)))
+    num, pre = _base(spark, root)
+    return filing_total(fact_balance_sheet(num, pre), filing_totals(num, pre))
 
 
 def share_of_total_job(spark: SparkSession, root: str) -> DataFrame:
     """Share-of-total mart, written as a table replaced in full."""
-    mart = share_of_total(fact_balance_sheet(*_base(spark, root)))
+    num, pre = _base(spark, root)
+    mart = share_of_total(fact_balance_sheet(num, pre), filing_totals(num, pre))
     return write_table(mart, session.table_path(spark, root, "share_of_total"))
 
 
