@@ -255,3 +255,78 @@ def test_link_forms(spark):
     got = sorted(tuple(r) for r in links.extract_dataset_links(pages).collect())
     assert got == [(1, "/x/2023Q1.ZIP", 2023, 1), (1, "/x/2023q4.zip", 2023, 4), (1, "/x/2023q4.zip", 2023, 4),
                    (1, "2023q2.zip?dl=1#top", 2023, 2)]
+
+
+SUB_TYPED = {"cik": "long", "sic": "int", "fy": "int", "period": "date", "filed": "date", "accepted": "ts"}
+PRE_TYPED = {"report": "int", "line": "int"}
+TAG_TYPED = {"custom": "int", "abstract": "int"}
+
+
+def parse_field(kind, text):
+    """Brute-force parse of one typed field: (ok, value)."""
+    if text is None:
+        return True, None
+    if kind in ("int", "long"):
+        if not re.fullmatch(r"[+-]?[0-9]+", text):
+            return False, None
+        v = int(text)
+        limit = 2**31 if kind == "int" else 2**63
+        return (-limit <= v < limit), (v if -limit <= v < limit else None)
+    if kind == "date":
+        try:
+            assert re.fullmatch(r"[0-9]{8}", text)
+            return True, dt.datetime.strptime(text, "%Y%m%d").date()
+        except (AssertionError, ValueError):
+            return False, None
+    if kind == "ts":
+        m = re.fullmatch(r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,9}))?", text)
+        if not m:
+            return False, None
+        try:
+            base = dt.datetime.strptime(m.group(1), "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return False, None
+        micros = int((m.group(3) or "0").ljust(9, "0")[:6])
+        return True, base.replace(microsecond=micros)
+    raise AssertionError(kind)
+
+
+@pytest.mark.parametrize("member,typed,job", [("sub.txt", SUB_TYPED, archives.conform_sub_types_job),
+                                               ("pre.txt", PRE_TYPED, archives.conform_pre_types_job)])
+def test_conform_members(spark, root, member, typed, job):
+    lines = brute_lines(archive_rows(root))
+    quarter = {p: (y, q) for p, y, q, *_ in lines}
+    got_df = job(spark, root)
+    cols = [c for c in got_df.columns if c not in ("src_year", "src_quarter")]
+    want = []
+    for path, _, row in bind(lines, member, cols):
+        out, ok = [], True
+        for c in cols:
+            if c in typed:
+                good, value = parse_field(typed[c], row[c])
+                ok &= good
+                out.append(value)
+            else:
+                out.append(row[c])
+        if ok:
+            want.append((*out, *quarter[path]))
+    assert Counter(tuple(r) for r in got_df.collect()) == Counter(want)
+
+
+def test_rejects_of_all_members(spark, root):
+    lines = brute_lines(archive_rows(root))
+    want = []
+    specs = {"num.txt": {"ddate": "date", "qtrs": "int"}, "sub.txt": SUB_TYPED, "pre.txt": PRE_TYPED,
+             "tag.txt": TAG_TYPED}
+    headers = {(p, m): line.split("\t") for p, _, _, m, no, line in lines if no == 1}
+    for member, typed in specs.items():
+        for path, no, row in bind(lines, member, list(typed) + (["value"] if member == "num.txt" else [])):
+            failed = [c for c in typed if not parse_field(typed[c], row[c])[0]]
+            if member == "num.txt" and parse_num({"ddate": None, "qtrs": None, "value": row["value"]})[0]:
+                failed.append("value")
+            if failed:
+                order = headers[(path, member)]
+                failed.sort(key=lambda c: order.index(c) if c in order else -1)
+                want.append((path, member, no, ",".join(failed)))
+    got = archives.split_load_rejects_job(spark, root).collect()
+    assert Counter((r.archive_path, r.member, r.line_no, r.reason) for r in got) == Counter(want)
