@@ -131,7 +131,7 @@ def cross_statement_metrics(facts: DataFrame, rows_per_slice: int = MART_ROWS_PE
 
     ``facts`` holds the three statements (``stmt`` BS, IS, CF).  A filing gives
     b x max(i,1) x max(c,1) rows.  Its balance-sheet rows are spread over
-    ``ceil(rows / rows_per_slice)`` slices by a hash of their content and the
+    ``ceil(rows / rows_per_slice)`` slices by a hash of a row id and the
     income and cash-flow rows are copied to every slice, so the joins run on
     ``(adsh, slice)`` and a huge filing is produced by many tasks.
 
@@ -152,11 +152,13 @@ def cross_statement_metrics(facts: DataFrame, rows_per_slice: int = MART_ROWS_PE
     total = slices.agg(F.sum("rows")).first()[0] or 0
     tasks = max(facts.sparkSession.sparkContext.defaultParallelism,
                 int(-(-int(total) // rows_per_slice)))
-    tagged = session.checkpoint(facts.join(slices.drop("rows"), "adsh", "inner"))
-    content_hash = F.xxhash64("tag", "value", "plabel")
+    # The row id is fixed by the checkpoint, so a recomputed task puts every
+    # balance-sheet row in the same slice again.
+    tagged = session.checkpoint(facts.join(slices.drop("rows"), "adsh", "inner")
+                                .withColumn("_rid", F.monotonically_increasing_id()))
     bs = tagged.where(F.col("stmt") == "BS").select(
         "adsh",
-        F.pmod(content_hash, F.col("n_slices")).cast("int").alias("slice"),
+        F.pmod(F.xxhash64("_rid"), F.col("n_slices")).cast("int").alias("slice"),
         F.col("tag").alias("balance_sheet_tag"),
         F.col("value").alias("balance_sheet_value"))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
