@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from filingmart import session
 from filingmart.functions.stats import describe_numeric, describe_numeric_approx
 from filingmart.operators.facts import fact_table, filing_totals, share_of_total
+from filingmart.operators.skew import hot_keys, salted_join
 from filingmart.sources import sinks
 from filingmart.sources.tables import read_table
 
@@ -25,7 +26,8 @@ COMPANY_COLUMNS = ["company_name", "tag", "value", "stmt", "plabel"]
 def company_facts(fact: DataFrame, sub: DataFrame, limit: int | None = None) -> DataFrame:
     """Facts labelled with their filing company's name."""
     companies = sub.select("adsh", F.col("name").alias("company_name"))
-    result = fact.join(companies, "adsh", "inner").select(*COMPANY_COLUMNS)
+    per_filing = fact.groupBy("adsh").agg(F.count(F.lit(1)).alias("_n"))
+    result = salted_join(fact, companies, "adsh", hot_keys(per_filing, "adsh", "_n")).select(*COMPANY_COLUMNS)
     return result.limit(int(limit)) if limit is not None else result
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingmart import schemas, session
+from filingmart.operators.skew import hot_keys, salted_join
 from filingmart.operators.staging import stg_num
 from filingmart.sources.sinks import write_table
 from filingmart.sources.tables import read_table
@@ -62,23 +63,28 @@ def filing_totals(num: DataFrame, pre: DataFrame, code: str = "BS") -> DataFrame
     x (number of the tag's lines on the statement), so both sides are reduced
     to per-(filing, tag) aggregates first and only those are joined.
     """
-    sums = stg_num(num).groupBy("adsh", "tag").agg(F.sum("value").alias("_s"))
+    sums = stg_num(num).groupBy("adsh", "tag").agg(F.sum("value").alias("_s"), F.count(F.lit(1)).alias("_k"))
     lines = pre.where(F.col("stmt") == F.lit(code)).groupBy("adsh", "tag").agg(F.count(F.lit(1)).alias("_c"))
     return sums.join(lines, ["adsh", "tag"], "inner").groupBy("adsh").agg(
-        F.sum(F.col("_s") * F.col("_c")).cast(schemas.TOTAL_TYPE).alias("total_value"))
+        F.sum(F.col("_s") * F.col("_c")).cast(schemas.TOTAL_TYPE).alias("total_value"),
+        F.sum(F.col("_k") * F.col("_c")).alias("n_facts"))
 
 
 def filing_total(facts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Each fact with ``total_value``, the exact sum of its filing's values.
 
-    ``totals`` (one row per filing) may come from :func:`filing_totals`;
-    otherwise it is aggregated from ``facts``.  Either way it is joined back
-    on ``adsh`` rather than computed by a window, so a huge filing is never
-    one window partition.
+    ``totals`` (one row per filing, with its fact count ``n_facts``) may
+    come from :func:`filing_totals`; otherwise it is aggregated from
+    ``facts``.  It is joined back on ``adsh`` rather than computed by a
+    window, and filings with very many facts are split over several tasks
+    (:func:`salted_join`), so a huge filing is never one task.
     """
     if totals is None:
-        totals = facts.groupBy("adsh").agg(F.sum("value").cast(schemas.TOTAL_TYPE).alias("total_value"))
-    return facts.join(totals, "adsh", "inner").select(*schemas.FACT_COLUMNS, "total_value")
+        totals = facts.groupBy("adsh").agg(F.sum("value").cast(schemas.TOTAL_TYPE).alias("total_value"),
+                                           F.count(F.lit(1)).alias("n_facts"))
+    hot = hot_keys(totals, "adsh", "n_facts")
+    joined = salted_join(facts, totals.select("adsh", "total_value"), "adsh", hot)
+    return joined.select(*schemas.FACT_COLUMNS, "total_value")
 
 
 def share_of_total(facts: DataFrame, totals: DataFrame | None = None) -> DataFrame:

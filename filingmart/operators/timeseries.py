@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from filingmart.operators.skew import hot_keys, salted_join
 from filingmart.operators.submissions import current_submissions
 from filingmart.sources.tables import read_table
 
@@ -24,13 +25,16 @@ def per_filing_values(num: DataFrame, current: DataFrame) -> DataFrame:
     """One row per (filing, tag, ddate, qtrs, uom): the filing's largest value.
 
     Only whole-entity numbers (no segments, no co-registrant) with a tag and
-    a value count; filings without a current submission drop out.
+    a value count; filings without a current submission drop out.  Filings
+    with very many facts are split over several tasks for the join.
     """
-    facts = (num.where(F.col("tag").isNotNull() & F.col("value").isNotNull()
-                       & F.col("segments").isNull() & F.col("coreg").isNull())
-             .groupBy("adsh", "tag", "ddate", "qtrs", "uom").agg(F.max("value").alias("value")))
+    whole = num.where(F.col("tag").isNotNull() & F.col("value").isNotNull()
+                      & F.col("segments").isNull() & F.col("coreg").isNull())
+    facts = whole.groupBy("adsh", "tag", "ddate", "qtrs", "uom").agg(F.max("value").alias("value"))
     filings = current.select("adsh", "cik", "filed", "accepted")
-    return facts.join(filings, "adsh", "inner")
+    # Numbers per filing bound its fact count and decide which filings are split.
+    per_filing = whole.groupBy("adsh").agg(F.count(F.lit(1)).alias("_n"))
+    return salted_join(facts, filings, "adsh", hot_keys(per_filing, "adsh", "_n"))
 
 
 def _filing_order():

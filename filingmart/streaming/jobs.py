@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingmart import schemas, session
-from filingmart.operators.submissions import current_submissions, merge_submissions
+from filingmart.operators.quality import check_relationship
+from filingmart.operators.submissions import current_submissions
 from filingmart.sources import archives as archive_source
 from filingmart.sources.links import extract_dataset_links
 from filingmart.sources.tables import read_stream_table, read_table
@@ -169,11 +170,22 @@ def stream_quarter_value_totals_job(spark: SparkSession, root: str) -> DataFrame
 # -- orphan numbers --------------------------------------------------------------
 
 def stream_orphan_numbers(spark: SparkSession, numbers: DataFrame, sub: DataFrame, out: str) -> DataFrame:
-    """Flag arriving number rows whose filing is not in the submission table."""
-    filings = sub.select("adsh").where(F.col("adsh").isNotNull()).distinct()
-    flagged = numbers.join(filings, "adsh", "left_anti").select("adsh")
-    append_to_files(flagged, f"{out}/quarantine", f"{out}/_checkpoint")
-    return spark.read.schema("adsh string").parquet(f"{out}/quarantine")
+    """Flag arriving number rows whose filing is not in the submission table.
+
+    Each micro-batch runs the relationship check, which first reduces the
+    batch to one row per filing with its count (so a filing with very many
+    rows is not one task), and writes the flagged rows under its batch id;
+    a replay rewrites the same folder.  Only completed batch folders are read.
+    """
+    def flag(batch: DataFrame, batch_id: int) -> None:
+        check_relationship(batch.select("adsh"), sub, "adsh") \
+            .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id:012d}")
+
+    run_until_caught_up(numbers.writeStream.foreachBatch(flag), f"{out}/_checkpoint")
+    done = [p for _, p in _complete_folders(spark, f"{out}/quarantine", "batch=")]
+    if not done:
+        return spark.createDataFrame([], "adsh string")
+    return spark.read.schema("adsh string").parquet(*done)
 
 
 def stream_orphan_numbers_job(spark: SparkSession, root: str) -> DataFrame:

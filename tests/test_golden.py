@@ -221,3 +221,19 @@ def test_name_history_across_range_partitions(spark):
             end = periods[i + 1][0] if i + 1 < len(periods) else None
             want.append((cik, start, name, end, n))
     assert got == sorted(want)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from filingmart.operators import skew
+
+    big = spark.createDataFrame([("h", i % 7) for i in range(500)] + [("h", 1)] * 50 + [("c", 1), (None, 2)],
+                                "k string, v int")
+    small = spark.createDataFrame([("h", "x"), ("h", "y"), ("c", "z"), (None, "n")], "k string, w string")
+    counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    hot = skew.hot_keys(counts, "k", "n", rows_per_split=40)
+    assert hot.first()["_parts"] == 14
+    for how in ("inner", "left"):
+        got = skew.salted_join(big, small, "k", hot, how)
+        want = big.join(small, "k", how)
+        assert sorted(map(tuple, got.select("k", "v", "w").collect()), key=str) == \
+            sorted(map(tuple, want.select("k", "v", "w").collect()), key=str)
