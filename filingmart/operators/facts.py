@@ -5,8 +5,9 @@ filing and tag on one statement (BS, IS or CF).  Versions, periods and units
 are not part of the pairing, so repeated rows on either side multiply.
 
 Scale notes.  The fact join shuffles both sides on ``(adsh, tag)``; a filing
-with a very large share of all rows still spreads over its many tags, and
-adaptive execution splits any remaining hot key.  Filing totals are computed
+with a very large share of all rows still spreads over its many tags, and a
+single (filing, tag) pair with very many numbers is split over several
+tasks with its lines copied to each (``operators.skew``).  Filing totals are computed
 by a partial aggregation on ``adsh`` joined back to the facts instead of a
 window over the filing, so no filing has to fit in one task.  The
 cross-statement mart grows as b x i x c per filing; it is split into salted
@@ -36,7 +37,9 @@ def statement_facts(num: DataFrame, pre: DataFrame, codes=("BS", "IS", "CF")) ->
     """Facts of the given statements in one join; ``stmt`` tells them apart."""
     numbers = stg_num(num).select("adsh", "tag", "value")
     lines = pre.where(F.col("stmt").isin(list(codes))).select("adsh", "tag", "stmt", "plabel")
-    return numbers.join(lines, ["adsh", "tag"], "inner").select(*schemas.FACT_COLUMNS)
+    per_key = numbers.groupBy("adsh", "tag").agg(F.count(F.lit(1)).alias("_n"))
+    hot = hot_keys(per_key, ["adsh", "tag"], "_n")
+    return salted_join(numbers, lines, ["adsh", "tag"], hot).select(*schemas.FACT_COLUMNS)
 
 
 def fact_table(num: DataFrame, pre: DataFrame, code: str) -> DataFrame:
