@@ -112,11 +112,16 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: lis
     Returns ``keys``, ``n`` and one DOUBLE column ``q<i>`` per quantile.
     """
     from filingmart import session
+    from filingmart.operators.skew import hot_keys, salted_join
 
     spark = df.sparkSession
     data = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     stats = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("_mn"),
                                     F.max("_x").alias("_mx"))
+    stats = session.checkpoint(stats)
+    # Groups with very many values are split over several tasks whenever the
+    # values meet their targets (see operators.skew).
+    hot = session.checkpoint(hot_keys(stats, keys, "n"))
     targets = stats.select(
         *keys, "n", F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q"))
                                          for i, q in enumerate(quantiles)])).alias("_t"),
@@ -140,7 +145,7 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: lis
         passes += 1
         width = (F.col("hi") - F.col("lo")) / F.lit(float(SELECT_BUCKETS))
         bucket = F.least(F.floor((F.col("_x") - F.col("lo")) / width).cast("int"), F.lit(SELECT_BUCKETS - 1))
-        joined = data.join(active.select(*keys, "qi", "lo", "hi"), keys, "inner") \
+        joined = salted_join(data, active.select(*keys, "qi", "lo", "hi"), keys, hot) \
             .where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
         hist = joined.groupBy(*keys, "qi", bucket.alias("b")).agg(
             F.count(F.lit(1)).alias("c"), F.min("_x").alias("bmin"), F.max("_x").alias("bmax"))
@@ -164,7 +169,7 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: lis
             F.coalesce("nbelow", "below").alias("below"), F.coalesce("ninside", "inside").alias("inside"))
         targets = session.checkpoint(updated.select(*done_cols))
     # Gather each bracket's values (few by now) and pick the two ranks.
-    gathered = data.join(targets.select(*keys, "qi", "lo", "hi"), keys, "inner") \
+    gathered = salted_join(data, targets.select(*keys, "qi", "lo", "hi"), keys, hot) \
         .where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi"))) \
         .groupBy(*keys, "qi").agg(F.array_sort(F.collect_list("_x")).alias("_v"))
     picked = targets.join(gathered, [*keys, "qi"], "inner").select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from filingmart import schemas
 from filingmart.functions.expressions import normalize_label
 from filingmart.functions.stats import exact_percentiles
+from filingmart.operators.skew import hot_keys, salted_join
 from filingmart.sources.tables import read_table
 
 PRIMARY_STATEMENTS = ["BS", "IS", "CF"]
@@ -119,20 +120,25 @@ def value_outliers_iqr(num: DataFrame, min_rows: int = 20) -> DataFrame:
     holding a large share of all numbers is never gathered in one task.
     """
     base = _whole_entity_values(num)
-    bounds = exact_percentiles(base, ["tag", "uom"], "value", [0.25, 0.75]) \
-        .where(F.col("n") >= min_rows).select("tag", "uom", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    quartiles = exact_percentiles(base, ["tag", "uom"], "value", [0.25, 0.75]).where(F.col("n") >= min_rows)
+    bounds = quartiles.select("tag", "uom", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     x = F.col("value").cast("double")
-    joined = base.join(bounds, ["tag", "uom"], "inner")
+    joined = salted_join(base, bounds, ["tag", "uom"], hot_keys(quartiles, ["tag", "uom"], "n"))
     return joined.where((x < F.col("q1") - 1.5 * iqr) | (x > F.col("q3") + 1.5 * iqr)).select(
         "adsh", "tag", "uom", "ddate", "qtrs", "value", "q1", "q3")
 
 
 def tag_catalog_enrich(num: DataFrame, tags: DataFrame) -> DataFrame:
-    """Numbers labelled with their tag definition (standard label, type, crdr, custom)."""
+    """Numbers labelled with their tag definition (standard label, type, crdr, custom).
+
+    A heavily used tag is split over several tasks for the join.
+    """
     definitions = tags.select("tag", "version", "tlabel", "datatype", "crdr", "custom") \
         .dropDuplicates(["tag", "version"])
-    return num.join(definitions, ["tag", "version"], "left").select(
+    uses = num.groupBy("tag", "version").agg(F.count(F.lit(1)).alias("_n"))
+    enriched = salted_join(num, definitions, ["tag", "version"], hot_keys(uses, ["tag", "version"], "_n"), "left")
+    return enriched.select(
         "adsh", "tag", "version", "ddate", "qtrs", "uom", "segments", "value",
         "tlabel", "datatype", "crdr", "custom")
 
@@ -218,7 +224,9 @@ def version_mismatch_pairs(num: DataFrame, pre: DataFrame) -> DataFrame:
 
 def unpresented_numbers(num: DataFrame, pre: DataFrame) -> DataFrame:
     keys = pre.select("adsh", "tag").where(F.col("adsh").isNotNull() & F.col("tag").isNotNull()).distinct()
-    return num.join(keys, ["adsh", "tag"], "left_anti").select(*num.columns)
+    per_key = num.groupBy("adsh", "tag").agg(F.count(F.lit(1)).alias("_n"))
+    return salted_join(num, keys, ["adsh", "tag"], hot_keys(per_key, ["adsh", "tag"], "_n"), "left_anti") \
+        .select(*num.columns)
 
 
 def orphan_presentation_lines(num: DataFrame, pre: DataFrame) -> DataFrame:

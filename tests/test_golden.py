@@ -237,3 +237,23 @@ def test_salted_join_equals_plain_join(spark):
         want = big.join(small, "k", how)
         assert sorted(map(tuple, got.select("k", "v", "w").collect()), key=str) == \
             sorted(map(tuple, want.select("k", "v", "w").collect()), key=str)
+
+
+def test_salted_join_anti_and_hot_quantiles(spark, monkeypatch):
+    import numpy as np
+
+    from filingmart.functions import stats
+    from filingmart.operators import skew
+
+    monkeypatch.setattr(skew, "ROWS_PER_SPLIT", 30)
+    big = spark.createDataFrame([("h", i) for i in range(300)] + [("c", 1), (None, 2)], "k string, v int")
+    small = spark.createDataFrame([("c",), (None,)], "k string")
+    counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    got = skew.salted_join(big, small, "k", skew.hot_keys(counts, "k", "n"), "left_anti")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, big.join(small, "k", "left_anti").collect()), key=str)
+    rows = [("h", float(i % 97)) for i in range(900)] + [("c", 2.0), ("c", 5.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    q = {r.g: (r.q0, r.q1) for r in stats.exact_percentiles(df, ["g"], "x", [0.25, 0.75]).collect()}
+    for g in ("h", "c"):
+        xs = [x for k, x in rows if k == g]
+        assert q[g] == pytest.approx(tuple(np.quantile(xs, [0.25, 0.75])))
