@@ -23,20 +23,34 @@ DEFAULT_SEARCH = "APPLE"
 COMPANY_COLUMNS = ["company_name", "tag", "value", "stmt", "plabel"]
 
 
-def company_facts(fact: DataFrame, sub: DataFrame, limit: int | None = None) -> DataFrame:
-    """Facts labelled with their filing company's name."""
+def company_facts(fact: DataFrame, sub: DataFrame, limit: int | None = None,
+                  per_filing: DataFrame | None = None) -> DataFrame:
+    """Facts labelled with their filing company's name.
+
+    ``per_filing`` (``adsh``, ``n``: fact rows per filing) decides which
+    filings are split over several tasks for the join; when it is not given
+    it is counted from ``fact``.
+    """
     companies = sub.select("adsh", F.col("name").alias("company_name"))
-    per_filing = fact.groupBy("adsh").agg(F.count(F.lit(1)).alias("_n"))
-    result = salted_join(fact, companies, "adsh", hot_keys(per_filing, "adsh", "_n")).select(*COMPANY_COLUMNS)
+    if per_filing is None:
+        per_filing = fact.groupBy("adsh").agg(F.count(F.lit(1)).alias("n"))
+    result = salted_join(fact, companies, "adsh", hot_keys(per_filing, "adsh", "n")).select(*COMPANY_COLUMNS)
     return result.limit(int(limit)) if limit is not None else result
 
 
 def company_search(fact: DataFrame, sub: DataFrame, text: str | None = DEFAULT_SEARCH,
                    limit: int | None = None) -> DataFrame:
-    """Facts of companies whose name contains ``text``, ignoring case."""
+    """Facts of companies whose name contains ``text``, ignoring case.
+
+    The name filter runs on the filing dimension first, so the join meets
+    only the matching filings; that side is small and is broadcast at run
+    time, or split by adaptive execution when it is not.
+    """
     needle = text if text else DEFAULT_SEARCH
     matching = sub.where(F.lower(F.col("name")).contains(F.lower(F.lit(needle))))
-    return company_facts(fact, matching, limit)
+    companies = matching.select("adsh", F.col("name").alias("company_name"))
+    result = fact.join(companies, "adsh", "inner").select(*COMPANY_COLUMNS)
+    return result.limit(int(limit)) if limit is not None else result
 
 
 def preview(df: DataFrame, n: int = 100) -> DataFrame:
