@@ -33,12 +33,38 @@ def namespace_tables(spark: SparkSession, root: str, namespace: str) -> dict[str
     raise ValueError(f"unknown namespace {namespace!r}; use {RAW_STAGING} or {FACT_TABLE_STAGING}")
 
 
-def run_sql(spark: SparkSession, root: str, query: str, namespace: str = RAW_STAGING,
+def register_namespace(spark: SparkSession, namespace: str, tables: dict[str, str]) -> None:
+    """Create the namespace if absent and point its tables at stored Parquet folders.
+
+    Tables are external: re-registering a name only replaces the catalog
+    entry, never the data.
+    """
+    database = namespace.lower()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, path in tables.items():
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+
+
+def register_raw_namespace(spark: SparkSession, root: str) -> None:
+    """Register the stored base tables of ``root`` in ``RAW_STAGING``."""
+    register_namespace(spark, RAW_STAGING, {name: f"{root.rstrip('/')}/{name}.parquet" for name in RAW_TABLES})
+
+
+def run_sql(spark: SparkSession, root: str | None, query: str, namespace: str = RAW_STAGING,
             args: dict | None = None) -> DataFrame:
-    """Run one SQL statement against a namespace's tables in a fresh session."""
+    """Run one SQL statement against a namespace's tables in a fresh session.
+
+    With ``root`` the namespace's tables are that data root's tables, as
+    session views; without it the namespace is the catalog database of that
+    name (see :func:`register_namespace`).  Values are bound as parameters.
+    """
     isolated = spark.newSession()
-    for name, df in namespace_tables(isolated, root, namespace).items():
-        df.createOrReplaceTempView(name)
+    if root is None:
+        isolated.catalog.setCurrentDatabase(namespace.lower())
+    else:
+        for name, df in namespace_tables(isolated, root, namespace).items():
+            df.createOrReplaceTempView(name)
     return isolated.sql(query, args=args or None)
 
 

@@ -22,6 +22,7 @@ from filingmart import session
 from filingmart.operators.facts import STATEMENTS, build_statement_facts, cross_statement_metrics, share_of_total
 from filingmart.operators.quality import quality_report
 from filingmart.operators.staging import stg_num, stg_pre, stg_sub
+from filingmart.plans.interactive import FACT_TABLE_STAGING, register_namespace
 from filingmart.sources.sinks import write_table
 from filingmart.sources.tables import read_table
 
@@ -29,8 +30,12 @@ log = logging.getLogger(__name__)
 
 
 def refresh_warehouse(spark: SparkSession, num: DataFrame, pre: DataFrame, sub: DataFrame, out_root: str,
-                      with_cross_statement: bool = False) -> DataFrame:
-    """Build, validate and publish; returns the quality report of the run."""
+                      with_cross_statement: bool = False, register: bool = False) -> DataFrame:
+    """Build, validate and publish; returns the quality report of the run.
+
+    With ``register`` the published tables are also registered in the
+    ``FACT_TABLE_STAGING`` catalog namespace.
+    """
     run_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     run = f"{out_root}/runs/{run_id}"
     facts = build_statement_facts(num, pre, run)
@@ -48,6 +53,11 @@ def refresh_warehouse(spark: SparkSession, num: DataFrame, pre: DataFrame, sub:
     pointer = spark.createDataFrame([(run_id, run, len(failed) == 0)],
                                     "run_id string, location string, all_passed boolean")
     write_table(pointer, f"{out_root}/published")
+    if register:
+        published = list(STATEMENTS.values()) + ["share_of_total", "quality_report"]
+        if with_cross_statement:
+            published.append("cross_statement_metrics")
+        register_namespace(spark, FACT_TABLE_STAGING, {name: f"{run}/{name}" for name in published})
     return report
 
 

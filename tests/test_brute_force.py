@@ -112,3 +112,20 @@ def test_templates(spark):
     assert search.count() <= 5
     with pytest.raises(ValueError):
         interactive.run_template(spark, root, "RAW_STAGING", "fs_num", "basic_view")
+
+
+def test_catalog_namespaces(spark, tmp_path):
+    from filingmart.plans import refresh
+    from filingmart.sources.tables import read_table
+
+    root = data_root("sf0.001")
+    interactive.register_raw_namespace(spark, root)
+    n = interactive.run_sql(spark, None, "SELECT COUNT(*) AS n FROM fs_num").first().n
+    assert n == read_table(spark, root, "fs_num").count()
+    num, pre, sub = (read_table(spark, root, t) for t in ("fs_num", "fs_pre", "fs_sub"))
+    refresh.refresh_warehouse(spark, num, pre, sub, str(tmp_path / "wh"), register=True)
+    got = interactive.run_sql(spark, None, "SELECT COUNT(*) AS n FROM fact_balance_sheet",
+                              namespace="FACT_TABLE_STAGING").first().n
+    assert got == interactive.run_sql(spark, root, "SELECT COUNT(*) AS n FROM fact_balance_sheet",
+                                      namespace="FACT_TABLE_STAGING").first().n
+    assert spark.catalog.currentDatabase() == "default"
