@@ -4,15 +4,15 @@ A fact pairs every staged number with every presentation line of the same
 filing and tag on one statement (BS, IS or CF).  Versions, periods and units
 are not part of the pairing, so repeated rows on either side multiply.
 
-Scale notes.  The fact join shuffles both sides on ``(adsh, tag)``; a filing
-with a very large share of all rows still spreads over its many tags, and a
-single (filing, tag) pair with very many numbers is split over several
-tasks with its lines copied to each (``operators.skew``).  Filing totals are computed
-by a partial aggregation on ``adsh`` joined back to the facts instead of a
-window over the filing, so no filing has to fit in one task.  The
-cross-statement mart grows as b x i x c per filing; it is split into salted
-slices sized from per-filing counts, so one huge filing is produced by many
-tasks.
+Scale notes.  The fact join shuffles both sides on ``(adsh, tag)``; a
+filing with a very large share of all rows still spreads over its many
+tags, and a single (filing, tag) pair with very many numbers is split over
+several tasks with its lines copied to each (``operators.skew``).  Filing
+totals come from per-(filing, tag) aggregates and are joined back to the
+facts instead of a window over the filing, so no filing has to fit in one
+task.  The cross-statement mart grows as b x i x c per filing; it is split
+into salted slices sized from per-filing counts, so one huge filing is
+produced by many tasks.
 """
 
 from __future__ import annotations
