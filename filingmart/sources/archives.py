@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,8 @@ LINES_SCHEMA = T.StructType([
 
 # Rows per Arrow batch handed back by the unpack task.
 BATCH_ROWS = 8192
+# Table writes of one load submitted at the same time.
+WRITE_THREADS = 4
 
 
 def _unpack(batches):
@@ -202,18 +205,22 @@ def bind_fields(lines: DataFrame, columns: list[str]) -> DataFrame:
     ``_archive_path``, ``_member``, ``_line_no``, ``_line`` and ``_header``
     so it never clashes with a member column (``pre.txt`` has a ``line``).
     """
-    fields = F.split(F.col("_line"), "\t", -1)
-    names = F.split(F.col("_header"), "\t", -1)
+    # Each line and header is split once.  The split arrays are produced by a
+    # generator, which later projections and filters reference as columns
+    # instead of re-deriving them inside every bound and typed expression.
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
         F.col("archive_path").alias("_archive_path"), F.col("member").alias("_member"),
         F.col("line_no").alias("_line_no"), F.col("line").alias("_line"), F.col("header").alias("_header"),
-        "src_year", "src_quarter")
+        "src_year", "src_quarter",
+        F.inline(F.array(F.struct(F.split(F.col("line"), "\t", -1).alias("_fields"),
+                                  F.split(F.col("header"), "\t", -1).alias("_names")))))
+    fields, names = F.col("_fields"), F.col("_names")
     bound = []
     for c in columns:
         pos = F.array_position(names, F.lit(c))
         value = F.when((pos > 0) & (pos <= F.size(fields)), F.element_at(fields, pos.cast("int")))
         bound.append(F.nullif(value, F.lit("")).alias(c))
-    return data.select("_archive_path", "_member", "_line_no", "_line", "_header",
+    return data.select("_archive_path", "_member", "_line_no", "_line", "_header", "_names",
                        "src_year", "src_quarter", *bound)
 
 
@@ -241,7 +248,7 @@ def extra_columns(lines: DataFrame, member: str) -> list[str]:
 
 
 def conform(lines: DataFrame, member: str, extras: list[str] | None = None) -> DataFrame:
-    """Typed rows of a member plus ``_reason``, the failed fields (NULL when good).
+    """Typed rows of a member, ``_rejected`` and ``_reason`` (failed fields, NULL when good).
 
     Typed fields parse strictly (decimal number, integer, yyyyMMdd date,
     UTC timestamp); a non-empty field that does not parse is a failure.
@@ -250,8 +257,8 @@ def conform(lines: DataFrame, member: str, extras: list[str] | None = None) -> D
     schema = schemas.MEMBER_SCHEMAS[member]
     extras = extras or []
     bound = bind_fields(lines.where(F.col("member") == member), schema.fieldNames() + extras)
-    header_names = F.split(F.col("_header"), "\t", -1)
-    typed, failures = [], []
+    header_names = F.col("_names")
+    typed, failures, checks = [], [], []
     for field in schema.fields:
         text = F.col(field.name)
         parse = parser_for(field.dataType)
@@ -260,18 +267,28 @@ def conform(lines: DataFrame, member: str, extras: list[str] | None = None) -> D
             continue
         value = parse(text)
         typed.append(value.cast(field.dataType).alias(field.name))
-        failures.append(F.when(text.isNotNull() & value.isNull(),
-                               F.struct(F.array_position(header_names, F.lit(field.name)).alias("p"),
-                                        F.lit(field.name).alias("n"))))
+        bad = text.isNotNull() & value.isNull()
+        checks.append(bad)
+        failures.append(F.when(bad, F.struct(F.array_position(header_names, F.lit(field.name)).alias("p"),
+                                             F.lit(field.name).alias("n"))))
+    # A plain flag decides good or rejected; the reason text is only built
+    # where it is used (and pruned from plans that only keep good rows).
+    any_bad = F.lit(False)
+    for bad in checks:
+        any_bad = any_bad | bad
     failed = F.array_sort(F.array_compact(F.array(*failures))) if failures else F.array()
-    reason = F.when(F.size(failed) > 0, F.array_join(F.transform(failed, lambda s: s["n"]), ","))
-    return bound.select("_archive_path", "_member", "_line_no", "_line", *typed,
-                        *[F.col(e) for e in extras], "src_year", "src_quarter", reason.alias("_reason"))
+    reason = F.when(any_bad, F.array_join(F.transform(failed, lambda s: s["n"]), ","))
+    out = [F.col("_archive_path"), F.col("_member"), F.col("_line_no"), F.col("_line"), *typed,
+           *[F.col(e) for e in extras], F.col("src_year"), F.col("src_quarter"),
+           any_bad.alias("_rejected"), reason.alias("_reason")]
+    # Emitting the typed row through a generator keeps the parsers from being
+    # evaluated again by the filters that split good rows from rejects.
+    return bound.select(F.inline(F.array(F.struct(*out))))
 
 
 def typed_rows(lines: DataFrame, member: str, extras: list[str] | None = None) -> DataFrame:
     schema = schemas.MEMBER_SCHEMAS[member]
-    return conform(lines, member, extras).where(F.col("_reason").isNull()) \
+    return conform(lines, member, extras).where(~F.col("_rejected")) \
         .select(*schema.fieldNames(), *(extras or []), "src_year", "src_quarter")
 
 
@@ -301,33 +318,35 @@ def load_archives(spark: SparkSession, archives: DataFrame, out_root: str,
     audit = write_table(member_audit(landed), landing + "_audit")
     report_missing_members(audit)
     lines = complete_lines(landed)
-    paths = {}
+    paths: dict[str, str] = {}
+    writes: list[tuple[DataFrame, str]] = []
     for member in schemas.DATA_MEMBERS:
         table = schemas.MEMBER_TABLES[member]
         extras = extra_columns(lines, member)
         conformed = conform(lines, member, extras)
         raw = bind_fields(lines.where(F.col("member") == member),
                           schemas.MEMBER_SCHEMAS[member].fieldNames() + extras)
-        outputs = {
-            f"raw_{table}": raw.select(F.col("_archive_path").alias("archive_path"),
-                                       F.col("_line_no").alias("line_no"),
-                                       *[c for c in raw.columns if not c.startswith("_")]),
-            table: conformed.where(F.col("_reason").isNull()).drop("_reason", "_archive_path", "_member",
-                                                                   "_line_no", "_line"),
-        }
-        for name, df in outputs.items():
-            path = f"{out_root}/{name}"
-            paths[name] = path
-            if quarter is None:
-                write_table(df, path, ["src_year", "src_quarter"])
-            else:
-                write_partition(df, path, {"src_year": quarter[0], "src_quarter": quarter[1]})
-    rejects = conform_rejects_with_quarter(lines)
-    paths["rejects"] = f"{out_root}/load_rejects"
-    if quarter is None:
-        write_table(rejects, paths["rejects"], ["src_year", "src_quarter"])
-    else:
-        write_partition(rejects, paths["rejects"], {"src_year": quarter[0], "src_quarter": quarter[1]})
+        writes.append((raw.select(F.col("_archive_path").alias("archive_path"), F.col("_line_no").alias("line_no"),
+                                  *[c for c in raw.columns if not c.startswith("_")]), f"raw_{table}"))
+        writes.append((conformed.where(~F.col("_rejected"))
+                       .drop("_rejected", "_reason", "_archive_path", "_member", "_line_no", "_line"), table))
+    writes.append((conform_rejects_with_quarter(lines), "load_rejects"))
+
+    def write(item: tuple[DataFrame, str]) -> None:
+        df, name = item
+        path = f"{out_root}/{name}"
+        if quarter is None:
+            write_table(df, path, ["src_year", "src_quarter"])
+        else:
+            write_partition(df, path, {"src_year": quarter[0], "src_quarter": quarter[1]})
+
+    # The nine writes only read the landed lines and are independent, so they
+    # are submitted together and the cluster runs their tasks side by side.
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        list(pool.map(write, writes))
+    for _, name in writes:
+        paths[name] = f"{out_root}/{name}"
+    paths["rejects"] = paths.pop("load_rejects")
     log_member_counts(spark, lines, paths["rejects"])
     return paths
 
@@ -340,7 +359,7 @@ def _stored_lines_schema() -> T.StructType:
 
 def conform_rejects_with_quarter(lines: DataFrame) -> DataFrame:
     """Rejected lines of all four members with their quarter."""
-    parts = [conform(lines, m).where(F.col("_reason").isNotNull())
+    parts = [conform(lines, m).where(F.col("_rejected"))
              .select(F.col("_archive_path").alias("archive_path"), F.col("_member").alias("member"),
                      F.col("_line_no").alias("line_no"), F.col("_reason").alias("reason"),
                      F.col("_line").alias("line"), "src_year", "src_quarter")
