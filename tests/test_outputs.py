@@ -67,3 +67,19 @@ def test_filing_documents_are_json_lines(spark):
     lines = sum(sum(1 for _ in open(os.path.join(folder, p), encoding="utf-8")) for p in parts)
     assert lines == docs.count() == read_table(spark, root, "fs_sub").select("adsh").distinct().count()
     assert docs.where(F.col("adsh").isNull()).count() == 0
+
+
+def test_csv_export_round_trip(spark, tmp_path):
+    from collections import Counter
+
+    from filingmart.operators import explore
+    from filingmart.sources import sinks
+
+    root = data_root("odd")
+    result = explore.company_search_job(spark, root, text="in")
+    path = sinks.export_csv(result, str(tmp_path))
+    back = sinks.read_csv_export(spark, path, explore.COMPANY_COLUMNS)
+    as_text = result.select(*[F.col(c).cast("string").alias(c) for c in explore.COMPANY_COLUMNS])
+    assert result.count() > 0
+    assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in as_text.collect())
+    assert all(r.value is None or r.value.split(".")[-1].__len__() == 4 for r in back.collect())
