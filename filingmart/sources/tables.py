@@ -76,3 +76,7 @@ def scan_quarter(df: DataFrame, year_or_text, quarter: int | None = None) -> Dat
 def scan_quarter_job(spark: SparkSession, root: str, quarter_text: str = "2023q4",
                      table: str = "fs_num") -> DataFrame:
     return scan_quarter(read_table(spark, root, table), quarter_text)
+
+
+# Reference SQL (DuckDB) for the registered default quarter, 2023 Q4.
+SCAN_QUARTER_SQL = "SELECT * FROM fs_num WHERE src_year = 2023 AND src_quarter = 4"

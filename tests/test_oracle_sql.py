@@ -4,11 +4,13 @@ import pytest
 
 from filingmart.operators import explore, profiling, quality, submissions, timeseries
 from filingmart.plans import refresh
+from filingmart.sources import tables
 from filingmart.streaming import jobs as streams
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    (tables.scan_quarter_job, tables.SCAN_QUARTER_SQL),
     (quality.check_not_null_job, quality.CHECK_NOT_NULL_SQL),
     (quality.check_unique_job, quality.CHECK_UNIQUE_SQL),
     (quality.check_accepted_qtrs_job, quality.CHECK_ACCEPTED_QTRS_SQL),
