@@ -8,7 +8,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filingmart.session import delete_own, ensure_checkpoint_dir
 
@@ -90,3 +91,17 @@ class RangeHash:
 
     def __call__(self, starts, ends) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+
+
+def computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that later expressions may use many times, each computed once per row.
+
+    The optimizer does not merge expressions through a generator, so an array
+    made here is not made again for every element of a later lambda.
+    """
+    return df.withColumns(columns).select("*", F.explode(F.array(F.lit(0))).alias("_once")).drop("_once")
+
+
+def words_of(text: Column) -> Column:
+    """The words of a text as an array; a null text has none."""
+    return F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), WORD_SPACE), "")
