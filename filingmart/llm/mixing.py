@@ -28,9 +28,8 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0) -> D
             - F.coalesce(F.sum(limit).over(before), F.lit(0.0)))
     weights = F.sum("weight").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     sizes = sizes.withColumn("level", left / weights)
-    # the first source that stays below its limit at its own level sets the level of all later ones
-    level = F.min(F.when(F.col("level") < F.col("full_at"), F.col("level"))).over(everything)
-    level = F.coalesce(level, F.lit(float("inf")))
+    # levels rise as long as sources reach their limit, and fall beyond the first that doesn't
+    level = F.max("level").over(everything)
     return sizes.withColumn("target", F.when(F.col("full_at") <= level, limit).otherwise(F.col("weight") * level)).drop(
         "full_at", "level")
 
