@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from filingmart.llm.common import chunks, read, stored, word_bounds
 
 #: Distinct words whose ids an executor process remembers between texts.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 600_000
 
 
 class WordTokenizer:
@@ -30,18 +30,35 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        marks = self.tokenizer.get_added_tokens_decoder().items()
+        self.mark_id, self.mark = next(((i, t.content) for i, t in marks if t.special and not t.normalized), (-1, None))
+
+    def _encode(self, words: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each word; words are encoded together, with a special token between them."""
+        if self.mark is None or any(self.mark in w for w in words):
+            for word in words:
+                yield np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4")
+            return
+        ids = np.array(self.tokenizer.encode(self.mark.join(words), add_special_tokens=False).ids, "<u4")
+        edges = [-1, *np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
+        for start, end in zip(edges, edges[1:]):
+            yield ids[start + 1:end]
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in ``data``, one after another, and each text's bounds in them."""
-        starts, ends, texts = word_bounds(data, bounds)
-        raw = data.tobytes()
-        words = pa.array([raw[s:e] for s, e in zip(starts.tolist(), ends.tolist())], pa.binary()).dictionary_encode()
+        starts, _, texts = word_bounds(data, bounds)
+        # each word with the space after it, which has no ids, so that the words are the data as it lies
+        offsets = np.append(starts, len(data)).astype(np.int64)
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [
+            None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         new = [w for w in distinct if w not in self.known]
-        for word, code in zip(new, self.tokenizer.encode_batch_fast([w.decode(errors="replace") for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, "<u4").tobytes()
+        for at in range(0, len(new), 1000):
+            some = new[at:at + 1000]
+            for word, own in zip(some, self._encode([w.decode(errors="replace") for w in some])):
+                self.known[word] = own.tobytes()
         ids = [self.known[w] for w in distinct]
         places = words.indices.to_pylist()
         sizes = np.array([len(x) // 4 for x in ids], np.int64)
