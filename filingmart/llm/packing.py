@@ -30,19 +30,19 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
-        marks = self.tokenizer.get_added_tokens_decoder().items()
-        self.mark_id, self.mark = next(((i, t.content) for i, t in marks if t.special and not t.normalized), (-1, None))
-
-    def _encode(self, words: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each word; words are encoded together, with a special token between them."""
-        if self.mark is None or any(self.mark in w for w in words):
-            for word in words:
-                yield np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4")
-            return
-        ids = np.array(self.tokenizer.encode(self.mark.join(words), add_special_tokens=False).ids, "<u4")
-        edges = [-1, *np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
-        for start, end in zip(edges, edges[1:]):
-            yield ids[start + 1:end]
+        self.mark = self._ids("\x01")
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word; words are encoded together, with a control character between them."""
+        if len(self.mark) != 1 or any("\x01" in w for w in words):
+            return [self._ids(w).tobytes() for w in words]
+        ids = self._ids(" \x01 ".join(words))
+        edges = (4 * np.flatnonzero(ids == self.mark[0])).tolist()
+        raw = ids.tobytes()
+        return [raw[start:end] for start, end in zip([0, *(e + 4 for e in edges)], [*edges, len(raw)])]
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in ``data``, one after another, and each text's bounds in them."""
@@ -57,13 +57,12 @@ class WordTokenizer:
         new = [w for w in distinct if w not in self.known]
         for at in range(0, len(new), 1000):
             some = new[at:at + 1000]
-            for word, own in zip(some, self._encode([w.decode(errors="replace") for w in some])):
-                self.known[word] = own.tobytes()
+            self.known.update(zip(some, self._encode([w.decode(errors="replace") for w in some])))
         ids = [self.known[w] for w in distinct]
-        places = words.indices.to_pylist()
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        ends = np.concatenate(([0], np.cumsum(sizes[words.indices.to_numpy()]))) if places else np.zeros(1, np.int64)
-        return np.frombuffer(b"".join([ids[p] for p in places]), "<u4"), ends[texts]
+        places = words.indices.to_numpy()
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)[places] if len(places) else np.zeros(0, np.int64)
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        return np.frombuffer(b"".join([ids[p] for p in places.tolist()]), "<u4"), ends[texts]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
