@@ -96,10 +96,14 @@ class RangeHash:
 def computed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that later expressions may use many times, each computed once per row.
 
-    The optimizer does not merge expressions through a generator, so an array
-    made here is not made again for every element of a later lambda.
+    The optimizer does not move filters or expressions through columns that a
+    generator gives, so an array made here is not made again for every element of
+    a later lambda.
     """
-    return df.withColumns(columns).select("*", F.explode(F.array(F.lit(0))).alias("_once")).drop("_once")
+    made = {f"_{name}": column for name, column in columns.items()}
+    fields = F.struct(*(F.col(f"_{name}").alias(name) for name in columns))
+    others = [c for c in df.columns if c not in columns]
+    return df.withColumns(made).select(*others, F.inline(F.array(fields)))
 
 
 def words_of(text: Column) -> Column:
