@@ -106,8 +106,10 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: lis
     each target rank keeps a value bracket [lo, hi] and the number of values
     below it; one pass counts the bracket's values in equal-width buckets
     (a partial aggregation, per target and bucket) and the bracket shrinks
-    to the buckets holding the target ranks.  When a bracket holds few
-    values (or one distinct value) those values are gathered and sorted.
+    to the bucket holding the target rank.  A bracket with one distinct value
+    is done, however often the value occurs; when one holds few values, those
+    are gathered and sorted.  The two neighbours of a position between ranks
+    are separate targets, so common values on both sides are never gathered.
 
     Returns ``keys``, ``n`` and one DOUBLE column ``q<i>`` per quantile.
     """
@@ -133,9 +135,12 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: lis
         (pos - F.floor(pos)).alias("frac"),
         F.col("_mn").alias("lo"), F.col("_mx").alias("hi"),
         F.lit(0).cast("long").alias("below"), F.col("n").alias("inside"))
-    # k2: the upper neighbour's rank (same as k when there is no fraction)
-    targets = session.checkpoint(targets.withColumn(
-        "k2", F.least(F.col("k") + F.when(F.col("frac") > 0, 1).otherwise(0), F.col("n") - 1)))
+    # two targets for each quantile: the lower neighbour (even qi) and the upper one (odd qi)
+    upper = F.least(F.col("k") + F.when(F.col("frac") > 0, 1).otherwise(0), F.col("n") - 1)
+    sides = F.array(F.struct((F.col("qi") * 2).alias("qi"), F.col("k").alias("k")),
+                    F.struct((F.col("qi") * 2 + 1).alias("qi"), upper.alias("k")))
+    targets = session.checkpoint(targets.withColumn("_side", F.explode(sides)).select(
+        *keys, "n", "_side.qi", "_side.k", F.col("_side.k").alias("k2"), "frac", "lo", "hi", "below", "inside"))
     done_cols = [*keys, "n", "qi", "k", "k2", "frac", "lo", "hi", "below", "inside"]
     passes = 0
     while passes < SELECT_MAX_PASSES:
@@ -169,16 +174,16 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: lis
             F.coalesce("nbelow", "below").alias("below"), F.coalesce("ninside", "inside").alias("inside"))
         targets = session.checkpoint(updated.select(*done_cols))
     # Gather each bracket's values (few by now) and pick the two ranks.
-    gathered = salted_join(data, targets.select(*keys, "qi", "lo", "hi"), keys, hot) \
+    several = targets.where(F.col("lo") < F.col("hi"))
+    gathered = salted_join(data, several.select(*keys, "qi", "lo", "hi"), keys, hot) \
         .where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi"))) \
         .groupBy(*keys, "qi").agg(F.array_sort(F.collect_list("_x")).alias("_v"))
-    picked = targets.join(gathered, [*keys, "qi"], "inner").select(
-        *keys, "n", "qi",
-        F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(
-            F.element_at("_v", (F.col("k") - F.col("below") + 1).cast("int"))).alias("a"),
-        F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(
-            F.element_at("_v", (F.col("k2") - F.col("below") + 1).cast("int"))).alias("b"),
-        "frac")
+    value_at = F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(
+        F.element_at("_v", (F.col("k") - F.col("below") + 1).cast("int")))
+    side = lambda odd: F.max(F.when(F.col("qi") % 2 == odd, F.col("_value")))
+    picked = (targets.join(gathered, [*keys, "qi"], "left").withColumn("_value", value_at)
+              .groupBy(*keys, "n", F.floor(F.col("qi") / 2).cast("int").alias("qi"))
+              .agg(side(0).alias("a"), side(1).alias("b"), F.first("frac").alias("frac")))
     result = picked.select(*keys, "n", "qi", (F.col("a") + (F.col("b") - F.col("a")) * F.col("frac")).alias("v"))
     return result.groupBy(*keys, "n").pivot("qi", list(range(len(quantiles)))).agg(F.first("v")) \
         .select(*keys, "n", *[F.col(str(i)).alias(f"q{i}") for i in range(len(quantiles))])

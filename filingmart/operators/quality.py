@@ -78,14 +78,12 @@ def check_accepted_values(df: DataFrame, column: str, values) -> DataFrame:
 def check_relationship(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """One row (the key) per child row whose key has no parent row.
 
-    The child is first reduced to one row per key with its count, so the
-    anti-join moves one row per filing instead of every number row, then the
-    orphan keys are expanded back to one row per child row.  A NULL key
-    matches nothing and is an orphan.
+    Repeated rows stay repeated.  A NULL key matches nothing and is an orphan.
+    A key with very many rows is split over tasks by the adaptive skew join,
+    since its rows only need to meet one parent row.
     """
-    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    orphans = per_key.join(parent.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
-    return orphans.select(key, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_i")).select(key)
+    parents = parent.select(key).where(F.col(key).isNotNull()).distinct()
+    return child.select(key).join(parents, key, "left_anti")
 
 
 def check_column_exists(spark: SparkSession, df: DataFrame, table_name: str, column: str) -> DataFrame:

@@ -20,7 +20,7 @@ import sys
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,9 @@ LINES_SCHEMA = T.StructType([
     T.StructField("complete", T.BooleanType()),
 ])
 
+REJECTS_SCHEMA = ("archive_path string, member string, line_no bigint, reason string, line string, "
+                  "src_year int, src_quarter int")
+
 # Rows per Arrow batch handed back by the unpack task.
 BATCH_ROWS = 8192
 # Table writes of one load submitted at the same time.
@@ -57,12 +60,15 @@ def _unpack(batches):
 
     For every stored member one directory row (``line_no`` 0, ``line`` the
     name as stored); for each of the four data members every line, with
-    ``complete`` telling whether the archive holds all four.  Lines are
+    ``complete`` telling whether the archive holds all four.  Every archive
+    also has a row with ``line_no`` -1, whose ``line`` says why a damaged one
+    was left out; it gives no other rows.  Lines are
     split at LF, a trailing CR is dropped and bytes decode as UTF-8 with
     invalid sequences replaced.  Members are streamed, never read whole.
     """
     import io
     import zipfile
+    import zlib
 
     import pyarrow as pa
 
@@ -85,9 +91,19 @@ def _unpack(batches):
             blob = contents[i].as_py()
             if blob is None:
                 continue
-            archive = zipfile.ZipFile(io.BytesIO(blob))
+            buf, damage = [[] for _ in range(width)], None
+            try:
+                archive = zipfile.ZipFile(io.BytesIO(blob))
+                broken = archive.testzip()
+                damage = broken and f"member {broken} is damaged"
+            except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError) as error:
+                damage = f"not a readable archive: {error}"
+            for col, value in zip(buf, (path, years[i], quarters[i], None, -1, damage, None, False)):
+                col.append(value)
+            if damage:
+                yield flush(buf)
+                continue
             members = {}
-            buf = [[] for _ in range(width)]
             for info in archive.infolist():
                 if info.is_dir():
                     continue
@@ -183,6 +199,12 @@ def archive_member_audit(archives: DataFrame) -> DataFrame:
     return member_audit(unpacked(archives))
 
 
+def damaged_archives(unpacked_rows: DataFrame) -> DataFrame:
+    """``(archive_path, reason)`` of archives that cannot be read; all others load."""
+    return unpacked_rows.where((F.col("line_no") == -1) & F.col("line").isNotNull()).select(
+        "archive_path", F.col("line").alias("reason"))
+
+
 def report_missing_members(audit: DataFrame) -> list[tuple[str, str]]:
     """Log, and return, every (archive, member) pair that is missing.
 
@@ -213,11 +235,13 @@ def bind_fields(lines: DataFrame, columns: list[str]) -> DataFrame:
         F.col("line_no").alias("_line_no"), F.col("line").alias("_line"), F.col("header").alias("_header"),
         "src_year", "src_quarter",
         F.inline(F.array(F.struct(F.split(F.col("line"), "\t", -1).alias("_fields"),
-                                  F.split(F.col("header"), "\t", -1).alias("_names")))))
+                                  F.split(F.col("header"), "\t", -1).alias("_names"),
+                                  F.split(F.lower("header"), "\t", -1).alias("_lower_names")))))
     fields, names = F.col("_fields"), F.col("_names")
     bound = []
     for c in columns:
-        pos = F.array_position(names, F.lit(c))
+        exact = F.array_position(names, F.lit(c))
+        pos = F.when(exact > 0, exact).otherwise(F.array_position(F.col("_lower_names"), F.lit(c.lower())))
         value = F.when((pos > 0) & (pos <= F.size(fields)), F.element_at(fields, pos.cast("int")))
         bound.append(F.nullif(value, F.lit("")).alias(c))
     return data.select("_archive_path", "_member", "_line_no", "_line", "_header", "_names",
@@ -234,19 +258,28 @@ def read_tsv_tolerant(lines: DataFrame, member: str = "num.txt") -> DataFrame:
 def extra_columns(lines: DataFrame, member: str) -> list[str]:
     """Header names of a member beyond its typed schema, in first-seen order.
 
+    Names are compared ignoring case, as tables do: of two that differ only in
+    case the first one counts.
     Only the distinct header lines (a handful of layouts) reach the driver.
     """
-    known = set(schemas.MEMBER_SCHEMAS[member].fieldNames())
+    known = {name.lower() for name in (*schemas.MEMBER_SCHEMAS[member].fieldNames(), "src_year", "src_quarter",
+                                       "archive_path", "line_no")} - {""}
     headers = [r.header for r in lines.where((F.col("member") == member) & (F.col("line_no") == 1))
                .select("header").distinct().orderBy("header").collect()]
     extras: list[str] = []
     for header in headers:
         for name in header.split("\t"):
-            if name and name not in known and name not in extras:
+            if name and name.lower() not in known:
+                known.add(name.lower())
                 extras.append(name)
     return extras
 
 
+def _column(name: str) -> Column:
+    """A column by its exact name, which may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def conform(lines: DataFrame, member: str, extras: list[str] | None = None) -> DataFrame:
     """Typed rows of a member, ``_rejected`` and ``_reason`` (failed fields, NULL when good).
 
@@ -279,7 +312,7 @@ def conform(lines: DataFrame, member: str, extras: list[str] | None = None) -> D
     failed = F.array_sort(F.array_compact(F.array(*failures))) if failures else F.array()
     reason = F.when(any_bad, F.array_join(F.transform(failed, lambda s: s["n"]), ","))
     out = [F.col("_archive_path"), F.col("_member"), F.col("_line_no"), F.col("_line"), *typed,
-           *[F.col(e) for e in extras], F.col("src_year"), F.col("src_quarter"),
+           *[_column(e).alias(e) for e in extras], F.col("src_year"), F.col("src_quarter"),
            any_bad.alias("_rejected"), reason.alias("_reason")]
     # Emitting the typed row through a generator keeps the parsers from being
     # evaluated again by the filters that split good rows from rejects.
@@ -289,7 +322,7 @@ def conform(lines: DataFrame, member: str, extras: list[str] | None = None) -> D
 def typed_rows(lines: DataFrame, member: str, extras: list[str] | None = None) -> DataFrame:
     schema = schemas.MEMBER_SCHEMAS[member]
     return conform(lines, member, extras).where(~F.col("_rejected")) \
-        .select(*schema.fieldNames(), *(extras or []), "src_year", "src_quarter")
+        .select(*schema.fieldNames(), *map(_column, extras or []), "src_year", "src_quarter")
 
 
 def load_rejects(lines: DataFrame) -> DataFrame:
@@ -317,6 +350,8 @@ def load_archives(spark: SparkSession, archives: DataFrame, out_root: str,
     landed = spark.read.schema(_stored_lines_schema()).parquet(landing)
     audit = write_table(member_audit(landed), landing + "_audit")
     report_missing_members(audit)
+    damaged = write_table(damaged_archives(landed), landing + "_damaged")
+    log.info("%d damaged archives were left out", damaged.count())
     lines = complete_lines(landed)
     paths: dict[str, str] = {}
     writes: list[tuple[DataFrame, str]] = []
@@ -327,7 +362,7 @@ def load_archives(spark: SparkSession, archives: DataFrame, out_root: str,
         raw = bind_fields(lines.where(F.col("member") == member),
                           schemas.MEMBER_SCHEMAS[member].fieldNames() + extras)
         writes.append((raw.select(F.col("_archive_path").alias("archive_path"), F.col("_line_no").alias("line_no"),
-                                  *[c for c in raw.columns if not c.startswith("_")]), f"raw_{table}"))
+                                  *[_column(c) for c in raw.columns if not c.startswith("_")]), f"raw_{table}"))
         writes.append((conformed.where(~F.col("_rejected"))
                        .drop("_rejected", "_reason", "_archive_path", "_member", "_line_no", "_line"), table))
     writes.append((conform_rejects_with_quarter(lines), "load_rejects"))
@@ -374,7 +409,7 @@ def log_member_counts(spark: SparkSession, lines: DataFrame, rejects_path: str)
     """Record count of every loaded member (one row per archive and member)."""
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     counts = data.groupBy("archive_path", "member").agg(F.count(F.lit(1)).alias("records"))
-    rejected = spark.read.parquet(rejects_path).groupBy("archive_path", "member") \
+    rejected = spark.read.schema(REJECTS_SCHEMA).parquet(rejects_path).groupBy("archive_path", "member") \
         .agg(F.count(F.lit(1)).alias("rejected"))
     summary = counts.join(rejected, ["archive_path", "member"], "left").fillna(0, ["rejected"])
     for r in summary.collect():
@@ -407,7 +442,10 @@ def reload_quarter_job(spark: SparkSession, root: str, year: int | None = None,
 
 
 def unpack_archive_members_job(spark: SparkSession, root: str) -> DataFrame:
-    return unpack_archive_members(read_table(spark, root, "fsds_archives"))
+    """Lines of all complete archives; archives lacking a member are reported."""
+    rows = session.checkpoint(unpacked(read_table(spark, root, "fsds_archives")))
+    report_missing_members(member_audit(rows))
+    return complete_lines(rows).select("archive_path", "src_year", "src_quarter", "member", "line_no", "line")
 
 
 def archive_member_audit_job(spark: SparkSession, root: str) -> DataFrame:
@@ -419,11 +457,13 @@ def read_tsv_tolerant_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_load_rejects_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_rejects(archive_lines(read_table(spark, root, "fsds_archives")))
+    """Rejected lines of all archives, written as a table beside the loaded ones."""
+    lines = session.checkpoint(archive_lines(read_table(spark, root, "fsds_archives")))
+    return write_table(load_rejects(lines), session.table_path(spark, root, "archive_rejects"))
 
 
 def _conform_job(spark: SparkSession, root: str, member: str) -> DataFrame:
-    lines = archive_lines(read_table(spark, root, "fsds_archives"))
+    lines = archive_lines(read_table(spark, root, "fsds_archives")).where(F.col("member") == member)
     lines = session.checkpoint(lines)
     return typed_rows(lines, member, extra_columns(lines, member))
 

@@ -37,11 +37,12 @@ def read_stream_table(spark: SparkSession, root: str, name: str, **options) -> D
     """A stored table read as a stream of newly arriving files.
 
     A table kept as one file is streamed from its folder with a file-name
-    filter, because the streaming file source only watches folders.
+    filter, because the streaming file source only watches folders.  Files
+    are taken whatever their age: a backfill may keep old modification times.
     """
     location = table_location(root, name)
     schema = spark.read.parquet(location).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     for key, value in options.items():
         reader = reader.option(key, value)
     if session.is_file(spark, location):

@@ -23,16 +23,22 @@ HOUR_SECONDS = 3600
 def incremental_archive_ingest(spark: SparkSession, archives_stream: DataFrame, out: str) -> DataFrame:
     """Load newly arriving archives exactly once into typed, quarter-partitioned tables.
 
-    Two queries share the archive stream: typed number rows and quarantined
-    rejects.  Each appends through a file sink with its own checkpoint, so a
-    restart resumes after the last committed micro-batch.
+    Each micro-batch is unpacked once and adds a folder to the number,
+    presentation, submission and tag tables and to the rejects.  A replay after
+    a restart writes the same folders again, so nothing is loaded twice.
+    Returns the number table.
     """
-    lines = archive_source.archive_lines(archives_stream)
-    numbers = archive_source.typed_rows(lines, "num.txt")
-    append_to_files(numbers, f"{out}/num", f"{out}/_checkpoints/num", ["src_year", "src_quarter"])
-    rejects = archive_source.conform_rejects_with_quarter(lines)
-    append_to_files(rejects, f"{out}/rejects", f"{out}/_checkpoints/rejects", ["src_year", "src_quarter"])
-    return spark.read.schema(schemas.with_quarter(schemas.NUM)).parquet(f"{out}/num")
+    def load(batch: DataFrame, batch_id: int) -> None:
+        lines = session.checkpoint(archive_source.archive_lines(batch))
+        tables = {schemas.MEMBER_TABLES[m]: archive_source.typed_rows(lines, m) for m in schemas.DATA_MEMBERS}
+        for name, rows in (tables | {"rejects": archive_source.conform_rejects_with_quarter(lines)}).items():
+            rows.write.mode("overwrite").partitionBy("src_year", "src_quarter").parquet(f"{out}/{name}/batch={batch_id:012d}")
+
+    run_until_caught_up(archives_stream.writeStream.foreachBatch(load), f"{out}/_checkpoint")
+    schema = schemas.with_quarter(schemas.NUM)
+    if not session.path_exists(spark, f"{out}/num"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out}/num").select(*schema.fieldNames())
 
 
 def incremental_archive_ingest_job(spark: SparkSession, root: str) -> DataFrame:
