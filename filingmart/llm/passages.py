@@ -197,10 +197,12 @@ def repeated_windows(docs: DataFrame, windows: Windows, index: Index, across: bo
 
     found = compared.union(crowded).union(alone)
     found = found if across else found.where("copies > 1")
-    spans = occurrences.join(found, ["anchor", "segment"])
-    spans = spans.where("least < id") if across else spans
-    span = F.struct((F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end") + windows.size - 1).alias("end"))
-    return spans.groupBy("id", "copy").agg(F.collect_set(span).alias("spans"))
+    # one row per segment, so that each place of a segment stays one row in the join
+    found = found.groupBy("anchor", "segment").agg(F.collect_list(F.struct("start", "end", "least")).alias("runs"))
+    own = F.filter("runs", lambda r: r["least"] < F.col("id")) if across else F.col("runs")
+    spans = occurrences.join(found, ["anchor", "segment"]).select("id", "copy", F.transform(own, lambda r: F.struct(
+        (F.col("first") + r["start"]).alias("start"), (F.col("first") + r["end"] + windows.size - 1).alias("end"))).alias("spans"))
+    return spans.where(F.size("spans") > 0).groupBy("id", "copy").agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
