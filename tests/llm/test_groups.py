@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from filingmart.llm import embeddings, simhash
@@ -71,14 +72,15 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_vector_groups_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "BLOCK", 64)
+@pytest.mark.parametrize("size", [8, 24])
+def test_vector_groups_equal_brute_force(spark, monkeypatch, size):
     monkeypatch.setattr(embeddings, "LEAF", 16)
     rng = np.random.default_rng(3)
-    centres = rng.normal(size=(60, 8))
-    vectors = [(centres[k % 60] + 0.12 * rng.normal(size=8)).tolist() for k in range(400)]
+    centres = rng.normal(size=(60, size))
+    vectors = [(centres[k % 60] + 0.12 * rng.normal(size=size)).tolist() for k in range(400)]
     vectors += [vectors[0]] * 30 + [[2 * x for x in vectors[1]]]
-    odd = [None, [], [0.0] * 8, [float("nan")] + [1.0] * 7, [float("inf")] + [1.0] * 7, [None] + [1.0] * 7, [1.0, 2.0], [2.0, 4.0]]
+    odd = [None, [], [0.0] * size, [float("nan")] + [1.0] * (size - 1), [float("inf")] + [1.0] * (size - 1),
+           [None] + [1.0] * (size - 1), [1.0, 2.0], [2.0, 4.0]]
     rows = [(1000 - i, v, 1) for i, v in enumerate(vectors + odd)]
     found = embeddings.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, key int"))
 
