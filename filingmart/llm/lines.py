@@ -91,14 +91,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"))
     text = F.col("doc.text").cast("string")
     rows = rows.select("doc", F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"),
-                       F.xxhash64(text).alias("copy"), text.alias("text"))
-    lines = rows.select("id", "copy", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+                       F.xxhash64(text).alias("copy"))
+    lines = rows.select("id", "copy", F.posexplode(F.split(text, "\n")).alias("place", "line"))
     lines = computed(lines, words=words_of(F.col("line"))).where(F.size("words") > 0)
     order = (F.col("id").cast("decimal(20,0)") * _LINES + F.col("place")).cast("decimal(38,0)")
     n = F.size("words")
     halves = [F.when(n >= NEAR_WORDS, k).alias(f"half{i}") for i, k in enumerate(_half_keys(F.col("words"), n))]
     names = [f"half{i}" for i in range(len(halves))]
-    keyed = stored(lines.select("id", "copy", "place", order.alias("order"), F.xxhash64("words").alias("key"), *halves))
+    keyed = lines.select("id", "copy", "place", order.alias("order"), F.xxhash64("words").alias("key"), *halves)
     distinct = stored(keyed.groupBy("key").agg(F.min("order").alias("first"), *(F.min(h).alias(h) for h in names)))
 
     halves = distinct.where("half0 is not null").select("key", F.explode(F.array(*names)).alias("half"))
@@ -119,7 +119,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                .where((F.col("order") > F.col("first")) | F.col("near"))
                .groupBy("id", "copy").agg(F.collect_set("place").alias("removed")))
     result = rows.join(removed, ["id", "copy"], "left")
-    result = computed(result, lines=F.split("text", "\n"), removed=F.coalesce("removed", F.array().cast("array<int>")))
+    result = computed(result, text=text, lines=F.split(text, "\n"), removed=F.coalesce("removed", F.array().cast("array<int>")))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
     kept = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
     return result.select("doc", F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
