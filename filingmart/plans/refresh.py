@@ -18,11 +18,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmart import session
+from filingmart import schemas, session
 from filingmart.operators.facts import STATEMENTS, build_statement_facts, cross_statement_metrics, share_of_total
 from filingmart.operators.quality import quality_report
 from filingmart.operators.staging import stg_num, stg_pre, stg_sub
 from filingmart.plans.interactive import FACT_TABLE_STAGING, register_namespace
+from filingmart.sources.archives import load_archives
 from filingmart.sources.sinks import write_table
 from filingmart.sources.tables import read_table
 
@@ -67,6 +68,25 @@ def published_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}")
 
 
+def refresh_from_archives(spark: SparkSession, archives: DataFrame, out_root: str) -> DataFrame:
+    """Load all archives, then build, check and publish facts and marts from the loaded tables.
+
+    Rejected lines and unusable archives are kept aside with their reasons by the
+    load.  Returns the facts of all three statements.
+    """
+    loaded = load_archives(spark, archives, f"{out_root}/archive_load")
+    num, pre, sub = (spark.read.schema(schemas.with_quarter(schemas.MEMBER_SCHEMAS[f"{name}.txt"])).parquet(loaded[name])
+                     for name in ("num", "pre", "sub"))
+    refresh_warehouse(spark, num, pre, sub, f"{out_root}/warehouse")
+    return reduce(DataFrame.unionByName, (published_table(spark, f"{out_root}/warehouse", name)
+                                          for name in STATEMENTS.values()))
+
+
+def refresh_from_archives_job(spark: SparkSession, root: str) -> DataFrame:
+    return refresh_from_archives(spark, read_table(spark, root, "fsds_archives"),
+                                 session.warehouse_root(spark, root) + "/from_archives")
+
+
 def refresh_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
     num, pre, sub = (read_table(spark, root, n) for n in ("fs_num", "fs_pre", "fs_sub"))
     return refresh_warehouse(spark, num, pre, sub, session.warehouse_root(spark, root) + "/warehouse")

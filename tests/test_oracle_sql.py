@@ -2,7 +2,7 @@
 
 import pytest
 
-from filingmart.operators import explore, profiling, quality, submissions, timeseries
+from filingmart.operators import explore, fundamentals, profiling, quality, statements, submissions, timeseries
 from filingmart.plans import refresh
 from filingmart.sources import tables
 from filingmart.streaming import jobs as streams
@@ -30,6 +30,9 @@ CASES = [
     (timeseries.quarter_over_quarter_change_job, timeseries.QUARTER_OVER_QUARTER_CHANGE_SQL),
     (timeseries.derive_fourth_quarter_job, timeseries.DERIVE_FOURTH_QUARTER_SQL),
     (timeseries.trailing_twelve_months_job, timeseries.TRAILING_TWELVE_MONTHS_SQL),
+    (statements.statement_pivot_job, statements.STATEMENT_PIVOT_SQL),
+    (statements.as_filed_statements_job, statements.AS_FILED_STATEMENTS_SQL),
+    (fundamentals.fundamental_ratios_job, fundamentals.FUNDAMENTAL_RATIOS_SQL),
     (profiling.tag_usage_by_quarter_job, profiling.TAG_USAGE_BY_QUARTER_SQL),
     (profiling.custom_tag_share_job, profiling.CUSTOM_TAG_SHARE_SQL),
     (profiling.filing_completeness_job, profiling.FILING_COMPLETENESS_SQL),
