@@ -44,6 +44,8 @@ def register_namespace(spark: SparkSession, namespace: str, tables: dict[str, st
     for name, path in tables.items():
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+        if any(column.isPartition for column in spark.catalog.listColumns(f"{database}.{name}")):
+            spark.catalog.recoverPartitions(f"{database}.{name}")
 
 
 def register_raw_namespace(spark: SparkSession, root: str) -> None:

@@ -5,8 +5,11 @@ from collections import Counter
 from decimal import Decimal
 from statistics import median
 
+from pyspark.sql import functions as F
+
+from filingmart import session
 from filingmart.operators import fundamentals, statements
-from filingmart.plans import refresh
+from filingmart.plans import catalog, refresh
 from filingmart.sources import archives
 from filingmart.sources.tables import read_table
 from tests.conftest import data_root
@@ -61,3 +64,20 @@ def test_refresh_from_archives_pairs_loaded_numbers_and_lines(spark, tmp_path):
                    for n in num if n.adsh is not None and n.tag is not None for line in shown.get((n.adsh, n.tag), ()))
     assert got == want and got
     assert refresh.published_table(spark, str(tmp_path / "all/warehouse"), "quality_report").count() == 21
+
+
+def test_catalog_publishes_tables_views_and_their_new_rows(spark, tmp_path):
+    stored = read_table(spark, data_root("sf0.001"), "fsds_archives")
+    publish = lambda: {(r.namespace, r.name): (r.kind, r.n_rows)
+                       for r in catalog.publish_query_catalog(spark, stored, str(tmp_path / "catalog")).collect()}
+    got = publish()
+    assert len(got) == 13 and sum(kind == "view" for kind, _ in got.values()) == 2
+    lines = session.checkpoint(archives.archive_lines(stored))
+    for name in catalog.TYPED_TABLES:
+        texts = lines.where((F.col("member") == f"{name}.txt") & (F.col("line_no") > 1) & (F.col("line") != "")).count()
+        assert got["raw_staging", f"raw_{name}"] == ("table", texts)
+        assert got["fact_table_staging", name] == ("table", archives.typed_rows(lines, f"{name}.txt").count())
+    assert got["fact_table_staging", "stg_num"][1] == got["fact_table_staging", "num"][1] > 0
+    assert publish() == got
+    spark.sql("INSERT INTO fact_table_staging.num SELECT * FROM fact_table_staging.num LIMIT 1")
+    assert spark.table("fact_table_staging.stg_num").count() == got["fact_table_staging", "num"][1] + 1
