@@ -62,7 +62,8 @@ def _unpack(batches):
     name as stored); for each of the four data members every line, with
     ``complete`` telling whether the archive holds all four.  Every archive
     also has a row with ``line_no`` -1, whose ``line`` says why a damaged one
-    was left out; it gives no other rows.  Lines are
+    was left out; it gives no other rows.  Only the data members need to be
+    readable: damage or encryption of any other member does no harm.  Lines are
     split at LF, a trailing CR is dropped and bytes decode as UTF-8 with
     invalid sequences replaced.  Members are streamed, never read whole.
     """
@@ -91,24 +92,28 @@ def _unpack(batches):
             blob = contents[i].as_py()
             if blob is None:
                 continue
-            buf, damage = [[] for _ in range(width)], None
+            buf, damage, tested = [[] for _ in range(width)], None, "archive"
+            members = {}
             try:
                 archive = zipfile.ZipFile(io.BytesIO(blob))
-                broken = archive.testzip()
-                damage = broken and f"member {broken} is damaged"
+                for info in archive.infolist():
+                    if not info.is_dir():
+                        members.setdefault(info.filename.lower(), info)
+                for tested in filter(members.get, wanted):
+                    with archive.open(members[tested]) as fh:
+                        while fh.read(1 << 20):  # the end of a member checks its sum
+                            pass
             except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError) as error:
-                damage = f"not a readable archive: {error}"
+                damage = f"{tested} is not readable: {error}"
             for col, value in zip(buf, (path, years[i], quarters[i], None, -1, damage, None, False)):
                 col.append(value)
             if damage:
                 yield flush(buf)
                 continue
-            members = {}
             for info in archive.infolist():
                 if info.is_dir():
                     continue
                 key = info.filename.lower()
-                members.setdefault(key, info)
                 for col, value in zip(buf, (path, years[i], quarters[i], key, 0, info.filename, None, None)):
                     col.append(value)
             complete = all(m in members for m in wanted)

@@ -24,12 +24,17 @@ def incremental_archive_ingest(spark: SparkSession, archives_stream: DataFrame,
     """Load newly arriving archives exactly once into typed, quarter-partitioned tables.
 
     Each micro-batch is unpacked once and adds a folder to the number,
-    presentation, submission and tag tables and to the rejects.  A replay after
-    a restart writes the same folders again, so nothing is loaded twice.
+    presentation, submission and tag tables and to the rejects.  What is left out
+    is recorded the same way: ``damaged`` has the unreadable archives with their
+    reasons, and ``audit`` the members that each archive has and lacks.  A replay
+    after a restart writes the same folders again, so nothing is loaded twice.
     Returns the number table.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = session.checkpoint(archive_source.archive_lines(batch))
+        rows = session.checkpoint(archive_source.unpacked(batch))
+        for name, report in (("damaged", archive_source.damaged_archives(rows)), ("audit", archive_source.member_audit(rows))):
+            report.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id:012d}")
+        lines = archive_source.complete_lines(rows)
         tables = {schemas.MEMBER_TABLES[m]: archive_source.typed_rows(lines, m) for m in schemas.DATA_MEMBERS}
         for name, rows in (tables | {"rejects": archive_source.conform_rejects_with_quarter(lines)}).items():
             rows.write.mode("overwrite").partitionBy("src_year", "src_quarter").parquet(f"{out}/{name}/batch={batch_id:012d}")

@@ -68,6 +68,35 @@ def test_streams_take_old_files_and_load_all_tables(spark, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/out/{name}").count() == 2
 
 
+def test_only_data_members_need_to_be_readable(spark, tmp_path):
+    # the damage and the encryption flag are made up for the test
+    def flipped(members, name, encrypted=False):
+        content = bytearray(packed(members))
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            at = archive.getinfo(name).header_offset
+        if encrypted:
+            content[at + 6] |= 1
+            content[content.rindex(b"PK\x01\x02", 0, content.rindex(name.encode())) + 8] |= 1
+        else:
+            content[at + 30 + len(name) + 3] ^= 255
+        return bytes(content)
+
+    more = GOOD | {"readme.htm": "about these data"}
+    rows = [("extra.zip", 2023, 4, flipped(more, "readme.htm")), ("locked.zip", 2023, 4, flipped(more, "readme.htm", True)),
+            ("bad.zip", 2023, 4, flipped(more, "num.txt")), ("locked-num.zip", 2023, 4, flipped(more, "num.txt", True)),
+            ("short.zip", 2023, 4, packed({k: v for k, v in GOOD.items() if k != "tag.txt"}))]
+    lines = archives.archive_lines(stored(spark, rows))
+    assert {(r.archive_path, r["count"]) for r in lines.groupBy("archive_path").count().collect()} == {("extra.zip", 8), ("locked.zip", 8)}
+
+    stored(spark, rows).write.parquet(f"{tmp_path}/root/fsds_archives.parquet")
+    stream = tables.read_stream_table(spark, f"{tmp_path}/root", "fsds_archives")
+    assert jobs.incremental_archive_ingest(spark, stream, f"{tmp_path}/out").count() == 2
+    damaged = {r.archive_path: r.reason for r in spark.read.parquet(f"{tmp_path}/out/damaged").collect()}
+    assert set(damaged) == {"bad.zip", "locked-num.zip"} and all("num.txt" in reason for reason in damaged.values())
+    audit = {r.archive_path: r.missing for r in spark.read.parquet(f"{tmp_path}/out/audit").collect()}
+    assert audit["short.zip"] == ["tag.txt"] and audit["extra.zip"] == []
+
+
 def test_json_values_and_large_documents(spark):
     fact = '{"tag": "T", "value": %s}'
     many = ", ".join(fact % k for k in range(3))
