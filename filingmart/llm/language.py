@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingmart.llm.common import chunks, mixed, read, stored
 
-#: Largest number of three-character sequences that a model keeps, the most frequent of all languages.
-MODEL_GRAMS = 500_000
+#: Three-character sequences, about, that are sent to executors at a time; larger models go in several parts.
+PART_GRAMS = 4_000_000
 #: Expected number of labelled texts that set the rejection thresholds.
 CALIBRATION_TEXTS = 5_000
 #: Share of texts in a model's own language that its threshold accepts.
@@ -76,6 +78,8 @@ class Table:
 
     def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The value of each key (zero without one), and which keys have one."""
+        if not len(self.hashes):
+            return np.zeros(len(keys)), np.zeros(len(keys), bool)
         hashes = mixed(keys)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         found = self.hashes[at] == hashes
@@ -91,21 +95,24 @@ class KneserNey:
     """Interpolated Kneser-Ney model of one language over three-character sequences.
 
     The highest order counts occurrences, lower orders count the different
-    characters a sequence follows.  Each order gives up a discount of every count,
-    estimated from how many counts are one and two, to the next lower one.
+    characters a sequence follows.  Each order gives up a discount of every count
+    to the next lower one.
+
+    ``grams`` may be a part of the language's sequences, if it has all those with
+    the same middle character; the model then holds for these.  ``letters`` are
+    all last characters with the number of different ones before them.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, alphabet: int):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, letters: np.ndarray, before: np.ndarray,
+                 discounts: list[float], floor: float):
         pairs, _, after = _sums(grams & np.uint64(0xFFFFFFFF), np.ones(len(grams)))
-        single, _, before = _sums(pairs & _LOW, np.ones(len(pairs)))
-        self.floor = 1 / (alphabet + 1)
+        self.floor = floor
         self.orders: list[tuple[Table, Table]] = []
         lower = lambda keys: np.full(len(keys), self.floor)
-        for keys, n in ((single, before), (pairs, after), (grams, counts.astype(float))):
-            ones, twos = (n == 1).sum(), (n == 2).sum()
-            discount = min(0.9, max(0.1, ones / max(1, ones + 2 * twos)))
+        orders = (letters, before.astype(float)), (pairs, after), (grams, counts.astype(float))
+        for (keys, n), discount in zip(orders, discounts, strict=True):
             contexts, place, total = _sums(keys >> np.uint64(16), n)
-            left = discount * np.bincount(place) / total
+            left = discount * np.bincount(place, minlength=len(total)) / total
             chance = np.maximum(n - discount, 0) / total[place] + left[place] * lower(keys)
             self.orders.append((Table(keys, chance), Table(contexts, left)))
             lower = lambda keys, level=len(self.orders): self.chance(keys, level)
@@ -124,24 +131,88 @@ class KneserNey:
         return value
 
 
-class LanguageModels:
-    """A model per language and the cross-entropy up to which each accepts a text."""
-
-    def __init__(self, counts: pa.Table):
-        lang = np.array(counts["lang"].to_pylist(), object)
-        grams, n = counts["gram"].to_numpy().astype(np.uint64), counts["n"].to_numpy()
-        self.names = sorted(set(lang))
-        alphabet = len(np.unique(grams & _LOW))
-        self.models = [KneserNey(grams[lang == name], n[lang == name], alphabet) for name in self.names]
-        self.limits = np.full(len(self.names), np.inf)
+class ModelPart:
+    """The models of all languages for sequences whose middle character falls into one part of ``parts``."""
+
+    def __init__(self, models: list[KneserNey], number: int, parts: int):
+        self.models, self.number, self.parts = models, number, parts
 
-    def entropies(self, letters: Letters, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character of each text under each model, and each text's number of letters."""
+    def bits(self, letters: Letters, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text: the bits of this part's sequences under each model, all its sequences, and its letters."""
         grams, owner, length = letters.grams(texts)
+        total = np.bincount(owner, minlength=len(texts))
+        if self.parts > 1:
+            own = (grams >> np.uint64(16) & _LOW) % np.uint64(self.parts) == self.number
+            grams, owner = grams[own], owner[own]
         distinct, place = np.unique(grams, return_inverse=True)
-        total = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
-        bits = [np.bincount(owner, -np.log2(m.chance(distinct))[place], len(texts)) / total for m in self.models]
-        return np.array(bits).reshape(len(self.models), len(texts)), length
+        bits = [np.bincount(owner, -np.log2(m.chance(distinct))[place], len(texts)) for m in self.models]
+        return np.array(bits).reshape(len(self.models), len(texts)).T, total, length
+
+
+class LanguageModels:
+    """A model per language, from all its counts, and the cross-entropy up to which each accepts a text.
+
+    The counts stay in their table.  Only what the orders share comes to the driver
+    at once: last characters and discounts, estimated from how many counts are one
+    and two.
+    """
+
+    def __init__(self, counts: DataFrame):
+        few = lambda n, k: F.count_if(F.col(n) == k)
+        pairs = counts.groupBy("lang", F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF)).alias("pair")).agg(
+            F.count("*").alias("after"), few("n", 1).alias("ones"), few("n", 2).alias("twos"))
+        table = pairs.groupBy("lang", F.col("pair").bitwiseAND(F.lit(0xFFFF)).alias("letter")).agg(
+            F.count("*").alias("before"), few("after", 1).alias("pair_ones"), few("after", 2).alias("pair_twos"),
+            F.sum("ones").alias("ones"), F.sum("twos").alias("twos"), F.sum("after").alias("grams")).toArrow()
+        self.counts = counts
+        self.names = sorted(set(table["lang"].to_pylist()))
+        lang, column = self._numbers(table["lang"]), {c: table[c].to_numpy() for c in table.column_names[1:]}
+        self.parts = max(1, -(-int(column["grams"].sum()) // PART_GRAMS))
+        self.floor = 1 / (len(np.unique(column["letter"])) + 1)
+        self.shared = []
+        for k in range(len(self.names)):
+            own = {c: values[lang == k] for c, values in column.items()}
+            seen = (((own["before"] == 1).sum(), (own["before"] == 2).sum()), (own["pair_ones"].sum(), own["pair_twos"].sum()),
+                    (own["ones"].sum(), own["twos"].sum()))
+            discounts = [min(0.9, max(0.1, ones / max(1, ones + 2 * twos))) for ones, twos in seen]
+            self.shared.append((own["letter"].astype(np.uint64), own["before"], discounts, self.floor))
+        self.limits = np.full(len(self.names), np.inf)
+
+    def _numbers(self, lang: pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(lang, value_set=pa.array(self.names, pa.string())).to_numpy()
+
+    def part(self, number: int) -> ModelPart:
+        middle = F.shiftright("gram", 16).bitwiseAND(F.lit(0xFFFF))
+        table = self.counts.where(middle % self.parts == number).select("lang", "gram", "n").toArrow()
+        lang, grams, n = self._numbers(table["lang"]), table["gram"].to_numpy().astype(np.uint64), table["n"].to_numpy()
+        return ModelPart([KneserNey(grams[lang == k], n[lang == k], *shared) for k, shared in enumerate(self.shared)],
+                         number, self.parts)
+
+
+def _bits_by_part(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """``(doc_id, bits, total, length)`` of every text, from one pass over the texts for each part of the models.
+
+    ``bits`` has those of all languages for the first part, then for the next.
+    """
+    texts = stored(texts.withColumn("row", F.monotonically_increasing_id()))
+    kind = texts.schema["doc_id"].dataType.simpleString()
+
+    def one(part: ModelPart) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            letters = Letters()
+            for batch in batches:
+                for rows, _, _ in chunks(batch):
+                    bits, total, length = part.bits(letters, rows.column("text").to_pylist())
+                    yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("doc_id"), pa.array(list(bits), pa.list_(pa.float64())),
+                                                      pa.array(total), pa.array(length)], ["row", "doc_id", "bits", "total", "length"])
+
+        found = texts.mapInArrow(run, f"row long, doc_id {kind}, bits array<double>, total long, length long")
+        return stored(found.withColumn("part", F.lit(part.number)))
+
+    passes = reduce(DataFrame.unionAll, (one(models.part(k)) for k in range(models.parts)))
+    in_order = F.array_sort(F.collect_list(F.struct("part", "bits")))
+    return passes.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.flatten(F.transform(in_order, lambda x: x["bits"])).alias("bits"),
+                                     F.first("total").alias("total"), F.first("length").alias("length")).drop("row")
 
 
 def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -155,37 +226,47 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     Texts without a letter, null and empty ones included, are ``und`` with score
     zero, and so is every text when there is no model.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters, names = Letters(), np.array([*models.names, UNDETERMINED], object)
-        for batch in batches:
-            for rows, _, _ in chunks(batch):
-                bits, length = models.entropies(letters, rows.column("text").to_pylist())
-                some = (length > 0) & (len(models.names) > 0)
-                bits = bits if len(bits) else np.zeros((1, len(rows)))
-                best, least = bits.argmin(axis=0), bits.min(axis=0)
-                score = np.where(some, 1 / np.exp2(20 * (least - bits)).sum(axis=0), 0)
-                limit = np.append(models.limits, 0)[best]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(names[np.where(some, best, -1)], pa.string()), pa.array(score),
-                     pa.array(least, mask=~some), pa.array(~some | (least > limit))],
-                    ["doc_id", "lang_pred", "score", "cross_entropy", "rejected"])
+    names, limits, parts = np.array([*models.names, UNDETERMINED], object), np.append(models.limits, 0), models.parts
+
+    def judged(ids: pa.Array, bits: np.ndarray, total: np.ndarray, length: np.ndarray) -> pa.RecordBatch:
+        some = (length > 0) & (len(names) > 1)
+        bits = bits.T / np.maximum(total, 1) if len(names) > 1 else np.zeros((1, len(ids)))
+        best, least = bits.argmin(axis=0), bits.min(axis=0)
+        score = np.where(some, 1 / np.exp2(20 * (least - bits)).sum(axis=0), 0)
+        return pa.RecordBatch.from_arrays(
+            [ids, pa.array(names[np.where(some, best, -1)], pa.string()), pa.array(score),
+             pa.array(least, mask=~some), pa.array(~some | (least > limits[best]))],
+            ["doc_id", "lang_pred", "score", "cross_entropy", "rejected"])
+
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    if parts == 1:
+        part = models.part(0)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            letters = Letters()
+            for batch in batches:
+                for rows, _, _ in chunks(batch):
+                    yield judged(rows.column(0), *part.bits(letters, rows.column("text").to_pylist()))
+    else:
+        texts = _bits_by_part(texts, models)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bits = batch.column("bits").flatten().to_numpy().reshape(len(batch), parts, -1).sum(axis=1)
+                yield judged(batch.column("doc_id"), bits, batch.column("total").to_numpy(), batch.column("length").to_numpy())
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        run, f"doc_id {kind}, lang_pred string, score double, cross_entropy double, rejected boolean")
+    return texts.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, cross_entropy double, rejected boolean")
 
 
 def train(labelled: DataFrame) -> LanguageModels:
     """Fit a model per language on all texts of ``(doc_id, text, lang)``; rows without text or ``lang`` are left out.
 
-    Counts cover every text.  The models keep the ``MODEL_GRAMS`` most frequent
-    sequences.  Rejection thresholds come from a sample of about
+    Counts cover every text, and the models keep all of them.  Rejection thresholds come from a sample of about
     ``CALIBRATION_TEXTS`` of the labelled texts.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", F.col("lang").cast("string"))
-    counts = stored(count_grams(labelled))
-    models = LanguageModels(counts.orderBy(F.desc("n"), "lang", "gram").limit(MODEL_GRAMS).toArrow())
+    models = LanguageModels(stored(count_grams(labelled)))
     texts = labelled.count()
     share = min(1.0, CALIBRATION_TEXTS / max(1, texts))
     sample = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(1_000_000)) < int(1_000_000 * share))
