@@ -15,8 +15,8 @@ from filingmart.llm.common import chunks, mixed, read, stored
 
 #: Three-character sequences, about, that are sent to executors at a time; larger models go in several parts.
 PART_GRAMS = 4_000_000
-#: Expected number of labelled texts that set the rejection thresholds.
-CALIBRATION_TEXTS = 5_000
+#: Parts of the labelled texts (ten at most), each measured by models of the others to set the rejection thresholds.
+FOLDS = 4
 #: Share of texts in a model's own language that its threshold accepts.
 ACCEPTED = 0.995
 UNDETERMINED = "und"
@@ -262,16 +262,20 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
 def train(labelled: DataFrame) -> LanguageModels:
     """Fit a model per language on all texts of ``(doc_id, text, lang)``; rows without text or ``lang`` are left out.
 
-    Counts cover every text, and the models keep all of them.  Rejection thresholds come from a sample of about
-    ``CALIBRATION_TEXTS`` of the labelled texts.
+    Counts cover every text, and the models keep all of them.  Rejection thresholds
+    cover every text too: each is measured by models of the other folds, which have
+    not seen it.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", F.col("lang").cast("string"))
-    models = LanguageModels(stored(count_grams(labelled)))
-    texts = labelled.count()
-    share = min(1.0, CALIBRATION_TEXTS / max(1, texts))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(1_000_000)) < int(1_000_000 * share))
-    scored = identify(sample.select(F.struct("doc_id", "lang").cast("string").alias("doc_id"), "text", "lang"), models)
-    limits = {r.lang_pred: r.limit for r in scored.where("score > 0").groupBy("lang_pred").agg(
+    labelled = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string"))
+    labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
+    by_fold = stored(count_grams(labelled.withColumn("lang", F.concat("fold", "lang"))).select(
+        F.substring("lang", 1, 1).cast("int").alias("fold"), F.expr("substring(lang, 2)").alias("lang"), "gram", "n"))
+    fitted = lambda counts: LanguageModels(stored(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))))
+    models = fitted(by_fold)
+    scored = reduce(DataFrame.unionAll, (
+        identify(labelled.where(F.col("fold") == k).select(F.col("lang").alias("doc_id"), "text"), fitted(by_fold.where(F.col("fold") != k)))
+        for k in range(FOLDS)))
+    limits = {r.lang: r.limit for r in scored.where("score > 0").groupBy(F.col("doc_id").alias("lang")).agg(
         F.percentile_approx("cross_entropy", F.lit(ACCEPTED)).alias("limit")).collect()}
     models.limits = np.array([limits.get(name, np.inf) for name in models.names])
     return models
