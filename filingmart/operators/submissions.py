@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingmart import session
+from filingmart.sources import versions
 from filingmart.sources.sinks import write_table
 from filingmart.sources.tables import read_table
 
@@ -54,14 +55,15 @@ def upsert_submissions(spark: SparkSession, deliveries: DataFrame, table: str) -
     """Merge ``deliveries`` into the stored current table at ``table``.
 
     New filings are inserted, a filing is replaced only by a later delivery
-    and nothing is deleted.  The merged result is checkpointed before the
-    table is replaced, so the write never reads the files it overwrites.
+    and nothing is deleted.  The merged rows become a new version of the table;
+    a merge that another one overtakes starts again from the newer version.
     """
-    if session.path_exists(spark, table):
-        merged = merge_submissions(spark.read.parquet(table), deliveries)
-    else:
-        merged = current_submissions(deliveries)
-    return write_table(session.checkpoint(merged), table)
+    def merge(before: versions.Version) -> versions.Version:
+        merged = (merge_submissions(versions.read(spark, table, before.tables["current"]), deliveries) if before.number
+                  else current_submissions(deliveries))
+        return versions.Version(0, {"current": versions.write(merged, table, "current")})
+
+    return versions.read(spark, table, versions.publish(spark, table, merge).tables["current"])
 
 
 def upsert_submissions_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The catalog database ``raw_staging`` offers the archives' lines as text, and
 ``fact_table_staging`` the typed tables, the fact tables and two staging views,
-so ``run_sql`` and any SQL client find them without knowing a path.
+so ``run_sql`` and any SQL client find them without knowing a path.  Every later
+load of the same store shows in them at once.
 """
 
 from __future__ import annotations
@@ -13,33 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingmart import session
-from filingmart.operators.facts import STATEMENTS, build_statement_facts
+from filingmart.operators.facts import STATEMENTS, statement_facts
 from filingmart.operators.staging import STG_NUM_SQL, STG_PRE_SQL
-from filingmart.plans.interactive import FACT_TABLE_STAGING, RAW_STAGING, register_namespace
-from filingmart.sources.archives import load_archives
+from filingmart.plans.interactive import FACT_TABLE_STAGING, RAW_STAGING
+from filingmart.plans.warehouse import TYPED_TABLES, store_facts
+from filingmart.sources import versions
+from filingmart.sources.archives import load_archives, loaded_table
 from filingmart.sources.tables import read_table
 
-TYPED_TABLES = ("num", "pre", "sub", "tag")
-
 
 def publish_query_catalog(spark: SparkSession, archives: DataFrame, out_root: str) -> DataFrame:
     """Load the archives and publish raw tables, typed tables, facts and staging views.
 
-    Returns one row per published name with its number of rows.  The views read
-    their tables when they are queried, so later loads show without publishing
-    again; publishing again replaces entries and changes nothing else.
+    Returns one row per published name with its number of rows.  Publishing again
+    replaces entries and changes nothing else.  Tables have a further column ``load_id``.
     """
-    loaded = load_archives(spark, archives, f"{out_root}/archive_load")
-    register_namespace(spark, RAW_STAGING, {f"raw_{name}": loaded[f"raw_{name}"] for name in TYPED_TABLES})
-    register_namespace(spark, FACT_TABLE_STAGING, {name: loaded[name] for name in TYPED_TABLES})
-    facts = FACT_TABLE_STAGING.lower()
-    build_statement_facts(spark.table(f"{facts}.num"), spark.table(f"{facts}.pre"), f"{out_root}/facts")
-    register_namespace(spark, FACT_TABLE_STAGING, {name: f"{out_root}/facts/{name}" for name in STATEMENTS.values()})
+    store = f"{out_root}/archive_load"
+    loaded = load_archives(spark, archives, store)
+    num, pre = (loaded_table(spark, store, loaded, member) for member in ("num.txt", "pre.txt"))
+    versions.publish_tables(spark, store, store_facts(statement_facts(num, pre), store))
+    raw, facts = RAW_STAGING.lower(), FACT_TABLE_STAGING.lower()
+    for namespace, names in ((raw, [f"raw_{name}" for name in TYPED_TABLES]), (facts, [*TYPED_TABLES, *STATEMENTS.values()])):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        for name in names:
+            versions.register(spark, namespace, name, store, name)
     views = {"stg_num": STG_NUM_SQL.replace("fs_num", f"{facts}.num"), "stg_pre": STG_PRE_SQL.replace("fs_pre", f"{facts}.pre")}
     for name, query in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {facts}.{name} AS {query}")
 
-    published = ([(RAW_STAGING.lower(), f"raw_{name}", "table") for name in TYPED_TABLES]
+    published = ([(raw, f"raw_{name}", "table") for name in TYPED_TABLES]
                  + [(facts, name, "table") for name in (*TYPED_TABLES, *STATEMENTS.values())]
                  + [(facts, name, "view") for name in views])
     return reduce(DataFrame.unionByName, (

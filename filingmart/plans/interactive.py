@@ -15,14 +15,18 @@ from filingmart.operators import explore
 from filingmart.operators.facts import STATEMENTS, fact_table
 from filingmart.operators.staging import stg_num, stg_pre, stg_sub
 from filingmart.sources.tables import read_table
+from filingmart.sources.versions import LOAD
 
 RAW_STAGING = "RAW_STAGING"
 FACT_TABLE_STAGING = "FACT_TABLE_STAGING"
 RAW_TABLES = ("fs_num", "fs_pre", "fs_sub", "fs_tag")
 
 
-def namespace_tables(spark: SparkSession, root: str, namespace: str) -> dict[str, DataFrame]:
-    """The tables a namespace offers, as lazy DataFrames."""
+def namespace_tables(spark: SparkSession, root: str | None, namespace: str) -> dict[str, DataFrame]:
+    """The tables a namespace offers, as lazy DataFrames; without ``root``, those of its catalog database."""
+    if root is None:
+        database = namespace.lower()
+        return {t.name: spark.table(f"{database}.{t.name}").drop(LOAD) for t in spark.catalog.listTables(database) if not t.isTemporary}
     if namespace.upper() == RAW_STAGING:
         return {name: read_table(spark, root, name) for name in RAW_TABLES}
     if namespace.upper() == FACT_TABLE_STAGING:
@@ -73,9 +77,13 @@ def run_sql(spark: SparkSession, root: str | None, query: str, namespace: str =
 TEMPLATES = ("preview", "sample", "basic_view", "company_search")
 
 
-def run_template(spark: SparkSession, root: str, namespace: str, table: str, template: str,
+def run_template(spark: SparkSession, root: str | None, namespace: str, table: str, template: str,
                  **params) -> DataFrame:
-    """Run a named template over a table: preview, sample, basic view or search."""
+    """Run a named template over a table: preview, sample, basic view or search.
+
+    Without ``root`` the table is looked up in the catalog, where the loaded archives
+    are published, their lines as text among them.
+    """
     tables = namespace_tables(spark, root, namespace)
     if table not in tables:
         raise ValueError(f"{namespace} has no table {table!r}; it has {sorted(tables)}")
@@ -86,7 +94,7 @@ def run_template(spark: SparkSession, root: str, namespace: str, table: str, tem
     if template in ("basic_view", "company_search"):
         if table not in STATEMENTS.values():
             raise ValueError(f"template {template!r} needs a fact table, not {table!r}")
-        sub = read_table(spark, root, "fs_sub")
+        sub = spark.table(f"{FACT_TABLE_STAGING.lower()}.sub") if root is None else read_table(spark, root, "fs_sub")
         if template == "basic_view":
             return explore.company_facts(tables[table], sub, params.get("limit"))
         return explore.company_search(tables[table], sub, params.get("text", explore.DEFAULT_SEARCH),

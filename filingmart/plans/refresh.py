@@ -1,30 +1,28 @@
 """End-to-end refresh: stage, build facts and marts, validate, publish.
 
-Each run builds into its own folder ``runs/<run id>``: the three fact
-tables come from one join (checkpointed once), the share mart is computed
-from the written balance-sheet facts, and the 21 declared checks run on the
-built tables before the run is published.  Publishing replaces one small
-pointer table naming the current run, so readers switch to a complete build
-at once and a failed run never leaves half-written published tables.
+The three fact tables come from one join, the share mart is computed from the
+written balance-sheet facts, and the 21 declared checks run on the built tables
+before anything is published.  All tables of a run then become one new version of
+the warehouse, so readers switch to a complete build at once, earlier builds stay
+readable, and a failed run never shows.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import logging
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingmart import schemas, session
-from filingmart.operators.facts import STATEMENTS, build_statement_facts, cross_statement_metrics, share_of_total
+from filingmart.operators.facts import STATEMENTS, cross_statement_metrics, share_of_total, statement_facts
 from filingmart.operators.quality import quality_report
 from filingmart.operators.staging import stg_num, stg_pre, stg_sub
-from filingmart.plans.interactive import FACT_TABLE_STAGING, register_namespace
-from filingmart.sources.archives import load_archives
-from filingmart.sources.sinks import write_table
+from filingmart.plans.interactive import FACT_TABLE_STAGING
+from filingmart.plans.warehouse import store_facts
+from filingmart.sources import versions
+from filingmart.sources.archives import NAMESPACES, load_archives, loaded_table
 from filingmart.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -37,35 +35,32 @@ def refresh_warehouse(spark: SparkSession, num: DataFrame, pre: DataFrame, sub:
     With ``register`` the published tables are also registered in the
     ``FACT_TABLE_STAGING`` catalog namespace.
     """
-    run_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    run = f"{out_root}/runs/{run_id}"
-    facts = build_statement_facts(num, pre, run)
-    fact_tables = {name: spark.read.parquet(f"{run}/{name}") for name in STATEMENTS.values()}
-    write_table(share_of_total(fact_tables["fact_balance_sheet"]), f"{run}/share_of_total")
+    tables = store_facts(statement_facts(num, pre), out_root)
+    built = lambda name: versions.read(spark, out_root, tables[name]).select(*schemas.FACT_COLUMNS)
+    tables["share_of_total"] = versions.write(share_of_total(built("fact_balance_sheet")), out_root, "share_of_total")
+    all_facts = reduce(DataFrame.unionByName, map(built, STATEMENTS.values()))
     if with_cross_statement:
-        write_table(cross_statement_metrics(facts), f"{run}/cross_statement_metrics")
-    all_facts = reduce(DataFrame.unionByName, fact_tables.values())
-    report = write_table(quality_report(stg_num(num), stg_pre(pre), stg_sub(sub), all_facts),
-                         f"{run}/quality_report")
+        tables["cross_statement_metrics"] = versions.write(cross_statement_metrics(all_facts), out_root, "cross_statement_metrics")
+    tables["quality_report"] = versions.write(quality_report(stg_num(num), stg_pre(pre), stg_sub(sub), all_facts),
+                                              out_root, "quality_report")
+    report = versions.read(spark, out_root, tables["quality_report"])
     failed = report.where(~F.col("passed")).collect()
     for row in failed:
         log.warning("check %s on %s.%s failed: %d rows", row.check_name, row.table_name, row.column_name,
                     row.failures)
-    pointer = spark.createDataFrame([(run_id, run, len(failed) == 0)],
-                                    "run_id string, location string, all_passed boolean")
-    write_table(pointer, f"{out_root}/published")
+    versions.publish_tables(spark, out_root, tables, {"all_passed": not failed})
     if register:
-        published = list(STATEMENTS.values()) + ["share_of_total", "quality_report"]
-        if with_cross_statement:
-            published.append("cross_statement_metrics")
-        register_namespace(spark, FACT_TABLE_STAGING, {name: f"{run}/{name}" for name in published})
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {FACT_TABLE_STAGING.lower()}")
+        for name in tables:
+            versions.register(spark, FACT_TABLE_STAGING.lower(), name, out_root, name)
+    versions.follow(spark, out_root, NAMESPACES)
     return report
 
 
-def published_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """A table of the currently published run."""
-    location = spark.read.parquet(f"{out_root}/published").first().location
-    return spark.read.parquet(f"{location}/{name}")
+def published_table(spark: SparkSession, out_root: str, name: str, number: int | None = None) -> DataFrame:
+    """A table of the published warehouse, by default as the latest refresh built it."""
+    found = versions.table(spark, out_root, name, number)
+    return found.select(*schemas.FACT_COLUMNS) if name in STATEMENTS.values() else found
 
 
 def refresh_from_archives(spark: SparkSession, archives: DataFrame, out_root: str) -> DataFrame:
@@ -74,9 +69,9 @@ def refresh_from_archives(spark: SparkSession, archives: DataFrame, out_root: st
     Rejected lines and unusable archives are kept aside with their reasons by the
     load.  Returns the facts of all three statements.
     """
-    loaded = load_archives(spark, archives, f"{out_root}/archive_load")
-    num, pre, sub = (spark.read.schema(schemas.with_quarter(schemas.MEMBER_SCHEMAS[f"{name}.txt"])).parquet(loaded[name])
-                     for name in ("num", "pre", "sub"))
+    store = f"{out_root}/archive_load"
+    loaded = load_archives(spark, archives, store)
+    num, pre, sub = (loaded_table(spark, store, loaded, member) for member in ("num.txt", "pre.txt", "sub.txt"))
     refresh_warehouse(spark, num, pre, sub, f"{out_root}/warehouse")
     return reduce(DataFrame.unionByName, (published_table(spark, f"{out_root}/warehouse", name)
                                           for name in STATEMENTS.values()))

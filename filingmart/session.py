@@ -11,8 +11,11 @@ warehouse root.
 
 from __future__ import annotations
 
+import datetime as _dt
 import hashlib
+import os
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +46,11 @@ def table_path(spark: SparkSession, data_root: str | None, name: str) -> str:
     return f"{warehouse_root(spark, data_root)}/{name}"
 
 
+def new_name() -> str:
+    """A folder name that no other run has; later ones sort last."""
+    return f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; one below the warehouse when unset."""
     sc = spark.sparkContext
@@ -91,6 +99,37 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small file."""
+    fs, jpath = _fs_and_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with all its text in one step; False when it exists already."""
+    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+    fs, source = _fs_and_path(spark, draft)
+    stream = fs.create(source, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    _, target = _fs_and_path(spark, path)
+    if fs.getUri().getScheme() != "file":
+        created = not fs.exists(target) and bool(fs.rename(source, target))
+    else:  # renaming a local file would replace an existing one
+        try:
+            os.link(source.toUri().getPath(), target.toUri().getPath())
+            created = True
+        except FileExistsError:
+            created = False
+    if fs.exists(source):
+        delete_own(spark, draft)
+    return created
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run."""
     fs, jpath = _fs_and_path(spark, path)

@@ -2,15 +2,16 @@
 
 An archive row holds one ZIP file (``content``) with the tab-separated
 members ``sub.txt``, ``num.txt``, ``pre.txt`` and ``tag.txt``.  ZIP files do
-not split, so unpacking is one Python task per archive (``mapInArrow``,
-streaming each member line by line in bounded batches); everything after
-that is JVM-side: fields are split at TAB and bound to columns by the
-member's header line, typed with strict parsers, and rows whose non-empty
-typed fields do not parse are quarantined with the failing field names.
-
-Every data line carries its member's header, so binding needs no join back
-to a header table and works across both number layouts (nine columns up to
-2023 Q3, ten with ``segments`` from 2023 Q4) and any extra columns.
+not split, so unpacking is one Python task per archive (``mapInArrow``).  It
+reads each archive once and hands on blocks of text cut at line ends, without
+looking at single lines.  Everything after that is JVM-side: blocks are split
+into lines, fields at TAB and bound to columns by the member's header line,
+typed with strict parsers, and rows whose non-empty typed fields do not parse
+are quarantined with the failing field names.
+
+Every block carries its member's header, so binding needs no join back to a
+header table and works across both number layouts (nine columns up to 2023 Q3,
+ten with ``segments`` from 2023 Q4) and any extra columns.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import logging
 import sys
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,46 +28,47 @@ from pyspark.sql import types as T
 
 from filingmart import schemas, session
 from filingmart.functions.expressions import parser_for
-from filingmart.sources.sinks import write_partition, write_table
+from filingmart.sources import versions
+from filingmart.sources.sinks import write_table
 from filingmart.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# The unpack and audit functions run in executors' Python workers; ship them
-# by value so executors need not have this package installed.
+# The unpack function runs in executors' Python workers; ship it by value so
+# executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINES_SCHEMA = T.StructType([
+BLOCKS_SCHEMA = T.StructType([
     T.StructField("archive_path", T.StringType()),
     T.StructField("src_year", T.IntegerType()),
     T.StructField("src_quarter", T.IntegerType()),
     T.StructField("member", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
+    T.StructField("first_line", T.LongType()),
+    T.StructField("text", T.StringType()),
     T.StructField("header", T.StringType()),
-    T.StructField("complete", T.BooleanType()),
 ])
 
-REJECTS_SCHEMA = ("archive_path string, member string, line_no bigint, reason string, line string, "
-                  "src_year int, src_quarter int")
+QUARTER = ("src_year", "src_quarter")
+NAMESPACES = ("raw_staging", "fact_table_staging")
 
-# Rows per Arrow batch handed back by the unpack task.
-BATCH_ROWS = 8192
+# Bytes of a member read at a time; a block ends with the last line end in them.
+BLOCK_BYTES = 1 << 20
+# Small row groups of landed blocks: those of other members are skipped when one is read.
+LANDING_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.block.size.row.check.min": "8"}
 # Table writes of one load submitted at the same time.
 WRITE_THREADS = 4
 
 
 def _unpack(batches):
-    """Executor side: archive rows -> member directory rows and member lines.
-
-    For every stored member one directory row (``line_no`` 0, ``line`` the
-    name as stored); for each of the four data members every line, with
-    ``complete`` telling whether the archive holds all four.  Every archive
-    also has a row with ``line_no`` -1, whose ``line`` says why a damaged one
-    was left out; it gives no other rows.  Only the data members need to be
-    readable: damage or encryption of any other member does no harm.  Lines are
-    split at LF, a trailing CR is dropped and bytes decode as UTF-8 with
-    invalid sequences replaced.  Members are streamed, never read whole.
+    """Executor side: archive rows -> blocks of lines, member names and a verdict per archive.
+
+    Every stored member gives a row with ``first_line`` 0 and its name as stored in
+    ``text``, and each of the four data members its lines in blocks, from
+    ``first_line`` 1.  Every archive ends with a row with ``first_line`` -1: its ``text``
+    is NULL when the archive can be loaded, and otherwise says what is wrong.  The end of
+    a member checks its sum, so damage may show after its blocks were handed on; only the
+    verdict counts.  Damage of other members does no harm.  Bytes decode as UTF-8 with
+    invalid sequences replaced, and a CR before a line end is dropped.
     """
     import io
     import zipfile
@@ -74,70 +77,51 @@ def _unpack(batches):
     import pyarrow as pa
 
     wanted = ("sub.txt", "num.txt", "pre.txt", "tag.txt")
-    names = ["archive_path", "src_year", "src_quarter", "member", "line_no", "line", "header", "complete"]
-    types = [pa.string(), pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.bool_()]
-    out_schema = pa.schema(list(zip(names, types)))
-    width = len(names)
-
-    def flush(buf):
-        return pa.RecordBatch.from_arrays([pa.array(buf[i], type=types[i]) for i in range(width)],
-                                          schema=out_schema)
-
-    for batch in batches:
-        paths = batch.column("archive_path").to_pylist()
-        years = batch.column("src_year").to_pylist()
-        quarters = batch.column("src_quarter").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            blob = contents[i].as_py()
-            if blob is None:
-                continue
-            buf, damage, tested = [[] for _ in range(width)], None, "archive"
-            members = {}
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(blob))
-                for info in archive.infolist():
-                    if not info.is_dir():
-                        members.setdefault(info.filename.lower(), info)
-                for tested in filter(members.get, wanted):
-                    with archive.open(members[tested]) as fh:
-                        while fh.read(1 << 20):  # the end of a member checks its sum
-                            pass
-            except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError) as error:
-                damage = f"{tested} is not readable: {error}"
-            for col, value in zip(buf, (path, years[i], quarters[i], None, -1, damage, None, False)):
-                col.append(value)
-            if damage:
-                yield flush(buf)
+    out_schema = pa.schema([("archive_path", pa.string()), ("src_year", pa.int32()), ("src_quarter", pa.int32()),
+                            ("member", pa.string()), ("first_line", pa.int64()), ("text", pa.string()), ("header", pa.string())])
+
+    def pieces(stream):
+        """Whole lines of a stream, about a block at a time, without the last line's end."""
+        rest = []
+        while chunk := stream.read(BLOCK_BYTES):
+            cut = chunk.rfind(b"\n")
+            if cut < 0:
+                rest.append(chunk)
                 continue
+            yield b"".join([*rest, chunk[:cut]])
+            rest = [chunk[cut + 1:]] if cut + 1 < len(chunk) else []
+        if rest:
+            yield b"".join(rest)
+
+    def rows_of(blob):
+        if blob is None:
+            yield None, -1, "the archive has no content", None
+            return
+        tested = "archive"
+        try:
+            archive, members = zipfile.ZipFile(io.BytesIO(blob)), {}
             for info in archive.infolist():
-                if info.is_dir():
-                    continue
-                key = info.filename.lower()
-                for col, value in zip(buf, (path, years[i], quarters[i], key, 0, info.filename, None, None)):
-                    col.append(value)
-            complete = all(m in members for m in wanted)
-            for member in wanted:
-                if member not in members:
-                    continue
-                header = None
-                with archive.open(members[member]) as fh:
-                    for line_no, raw in enumerate(fh, start=1):
-                        if raw.endswith(b"\n"):
-                            raw = raw[:-1]
-                        if raw.endswith(b"\r"):
-                            raw = raw[:-1]
-                        text = raw.decode("utf-8", errors="replace")
-                        if header is None:
-                            header = text
-                        row = (path, years[i], quarters[i], member, line_no, text, header, complete)
-                        for col, value in zip(buf, row):
-                            col.append(value)
-                        if len(buf[0]) >= BATCH_ROWS:
-                            yield flush(buf)
-                            buf = [[] for _ in range(width)]
-            if buf[0]:
-                yield flush(buf)
+                if not info.is_dir():
+                    members.setdefault(info.filename.lower(), info)
+                    yield info.filename.lower(), 0, info.filename, None
+            for tested in filter(members.get, wanted):
+                line, header = 1, None
+                with archive.open(members[tested]) as stream:
+                    for piece in pieces(stream):
+                        text = piece.replace(b"\r\n", b"\n").removesuffix(b"\r").decode("utf-8", errors="replace")
+                        header = text.split("\n", 1)[0] if header is None else header
+                        yield tested, line, text, header
+                        line += piece.count(b"\n") + 1
+            lacking = [member for member in wanted if member not in members]
+            yield None, -1, f"{', '.join(lacking)} missing" if lacking else None, None
+        except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError) as error:
+            yield None, -1, f"{tested} is not readable: {error}", None
+
+    for batch in batches:
+        for i in range(batch.num_rows):
+            origin = [batch.column(name)[i].as_py() for name in ("archive_path", "src_year", "src_quarter")]
+            for row in rows_of(batch.column("content")[i].as_py()):
+                yield pa.RecordBatch.from_pylist([dict(zip(out_schema.names, (*origin, *row)))], schema=out_schema)
 
 
 def _spread(archives: DataFrame) -> DataFrame:
@@ -147,44 +131,62 @@ def _spread(archives: DataFrame) -> DataFrame:
 
 
 def unpacked(archives: DataFrame) -> DataFrame:
-    """Directory rows and member lines of every archive (one Python pass)."""
+    """Blocks of lines, member names and a verdict for every archive (one Python pass)."""
     return _spread(archives.select("archive_path", "src_year", "src_quarter", "content")) \
-        .mapInArrow(_unpack, LINES_SCHEMA)
+        .mapInArrow(_unpack, BLOCKS_SCHEMA)
 
 
-def complete_lines(unpacked_rows: DataFrame) -> DataFrame:
-    """The member lines of archives holding all four data members."""
-    return unpacked_rows.where(F.col("complete") & (F.col("line_no") >= 1))
+def complete_lines(blocks: DataFrame) -> DataFrame:
+    """The member lines of readable archives holding all four data members, with each member's header.
+
+    ``blocks`` are read twice, so they should be stored.  The paths of the archives to
+    load, one for each ZIP file, are broadcast instead of shuffling the text.
+    """
+    loaded = blocks.where((F.col("first_line") == -1) & F.col("text").isNull()).select("archive_path")
+    text = blocks.where(F.col("first_line") >= 1).join(F.broadcast(loaded), "archive_path", "left_semi")
+    return text.select("archive_path", "src_year", "src_quarter", "member", "first_line", "header",
+                       F.posexplode(F.split("text", "\n")).alias("_at", "line")) \
+        .select("archive_path", "src_year", "src_quarter", "member", (F.col("first_line") + F.col("_at")).alias("line_no"),
+                "line", "header")
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
     """Every line of the four data members, with the member's header line.
 
-    Archives lacking one of the four members contribute nothing (see
-    :func:`archive_member_audit` for the report naming them).
+    The archives are unpacked at once into checkpointed blocks.  Those lacking one of the
+    four members contribute nothing (see :func:`archive_member_audit` for the report
+    naming them).
     """
-    return complete_lines(unpacked(archives))
+    return complete_lines(session.checkpoint(unpacked(archives)))
 
 
 def unpack_archive_members(archives: DataFrame) -> DataFrame:
     return archive_lines(archives).select("archive_path", "src_year", "src_quarter", "member", "line_no", "line")
 
 
-def member_audit(unpacked_rows: DataFrame) -> DataFrame:
+def _filled_lines(text: Column) -> Column:
+    """Lines of a block that are not empty."""
+    return F.size(F.filter(F.split(text, "\n"), lambda line: line != ""))
+
+
+def member_audit(blocks: DataFrame) -> DataFrame:
     """Per archive: members present, missing and extra, layout, line counts.
 
-    A JVM aggregation over the unpacked rows: directory rows name the
-    members, header lines give the layout, data lines are counted.
+    A JVM aggregation over the unpacked rows: their names tell the members,
+    headers give the layout, data lines are counted per block.  An archive that
+    cannot be opened has no members.
     """
     wanted = F.array(*[F.lit(m) for m in sorted(schemas.DATA_MEMBERS)])
-    listed = F.col("line_no") == 0
+    listed = F.col("first_line") == 0
     is_data = F.col("member").isin(schemas.DATA_MEMBERS)
-    data_line = (F.col("line_no") > 1) & (F.col("line") != "")
-    per = unpacked_rows.groupBy("archive_path", "src_year", "src_quarter").agg(
+    has_header = (F.col("first_line") == 1) & (F.col("header") != "")
+    data_lines = F.when(F.col("first_line") >= 1, _filled_lines(F.col("text")) - has_header.cast("int"))
+    per = blocks.groupBy("archive_path", "src_year", "src_quarter").agg(
         F.array_sort(F.collect_set(F.when(listed & is_data, F.col("member")))).alias("present"),
-        F.array_sort(F.collect_set(F.when(listed & ~is_data, F.col("line")))).alias("extra"),
-        F.max(F.when((F.col("member") == "num.txt") & (F.col("line_no") == 1), F.col("line"))).alias("_h"),
-        *[F.count_if((F.col("member") == m) & data_line).alias(f"_{m[:3]}") for m in ("num.txt", "pre.txt", "sub.txt")])
+        F.array_sort(F.collect_set(F.when(listed & ~is_data, F.col("text")))).alias("extra"),
+        F.max(F.when((F.col("member") == "num.txt") & (F.col("first_line") == 1), F.col("header"))).alias("_h"),
+        *[F.coalesce(F.sum(F.when(F.col("member") == m, data_lines)), F.lit(0)).alias(f"_{m[:3]}")
+          for m in ("num.txt", "pre.txt", "sub.txt")])
     fields = F.split(F.coalesce(F.col("_h"), F.lit("")), "\t", -1)
     has = lambda m: F.array_contains(F.col("present"), F.lit(m))
     layout = (F.when(~has("num.txt"), F.lit(None).cast("string"))
@@ -204,10 +206,10 @@ def archive_member_audit(archives: DataFrame) -> DataFrame:
     return member_audit(unpacked(archives))
 
 
-def damaged_archives(unpacked_rows: DataFrame) -> DataFrame:
-    """``(archive_path, reason)`` of archives that cannot be read; all others load."""
-    return unpacked_rows.where((F.col("line_no") == -1) & F.col("line").isNotNull()).select(
-        "archive_path", F.col("line").alias("reason"))
+def left_out_archives(blocks: DataFrame) -> DataFrame:
+    """``(archive_path, reason)`` of archives that lack a data member or cannot be read; all others load."""
+    return blocks.where((F.col("first_line") == -1) & F.col("text").isNotNull()).select(
+        "archive_path", F.col("text").alias("reason"))
 
 
 def report_missing_members(audit: DataFrame) -> list[tuple[str, str]]:
@@ -335,66 +337,69 @@ def load_rejects(lines: DataFrame) -> DataFrame:
     return conform_rejects_with_quarter(lines).drop("src_year", "src_quarter")
 
 
-def load_archives(spark: SparkSession, archives: DataFrame, out_root: str,
-                  quarter: tuple[int, int] | None = None) -> dict[str, str]:
-    """Load archives into raw, typed and reject tables under ``out_root``.
+def stage_archives(archives: DataFrame, store: str) -> dict[str, versions.StoredTable]:
+    """Unpack archives into new folders of a store; nothing is published yet.
 
-    The archives are unpacked once and the lines written (partitioned by
-    member and quarter), which cuts the Python step out of the lineage; the
-    member audit, raw text tables, typed tables and rejects are then derived
-    JVM-side from that landing table.
-    All tables are partitioned by ``src_year``/``src_quarter``.  With
-    ``quarter`` only that quarter's partitions are replaced, even when it
-    has no archives, and other quarters are untouched.
+    The blocks of text are written first, which cuts the Python step out of the
+    lineage.  From them come the member audit, the archives left out with their reasons,
+    the four members as text (``raw_*``) and typed, and the rejected lines, all but the
+    reports in a folder for each quarter.
     """
-    if quarter is not None:
-        archives = archives.where((F.col("src_year") == quarter[0]) & (F.col("src_quarter") == quarter[1]))
-    landing = f"{out_root}/landing_lines" if quarter is None else \
-        f"{out_root}/landing_lines_{quarter[0]}q{quarter[1]}"
-    write_table(unpacked(archives), landing, ["member", "src_year", "src_quarter"])
-    landed = spark.read.schema(_stored_lines_schema()).parquet(landing)
-    audit = write_table(member_audit(landed), landing + "_audit")
-    report_missing_members(audit)
-    damaged = write_table(damaged_archives(landed), landing + "_damaged")
-    log.info("%d damaged archives were left out", damaged.count())
-    lines = complete_lines(landed)
-    paths: dict[str, str] = {}
-    writes: list[tuple[DataFrame, str]] = []
+    spark = archives.sparkSession
+    landed = versions.write(unpacked(archives), store, "landing", **LANDING_OPTIONS)
+    blocks = versions.read(spark, store, landed)
+    lines = complete_lines(blocks)
+    writes: list[tuple[str, DataFrame, tuple[str, ...]]] = [
+        ("audit", member_audit(blocks), ()), ("left_out", left_out_archives(blocks), ()),
+        ("rejects", conform_rejects_with_quarter(lines), QUARTER)]
     for member in schemas.DATA_MEMBERS:
-        table = schemas.MEMBER_TABLES[member]
+        name = schemas.MEMBER_TABLES[member]
         extras = extra_columns(lines, member)
-        conformed = conform(lines, member, extras)
-        raw = bind_fields(lines.where(F.col("member") == member),
-                          schemas.MEMBER_SCHEMAS[member].fieldNames() + extras)
-        writes.append((raw.select(F.col("_archive_path").alias("archive_path"), F.col("_line_no").alias("line_no"),
-                                  *[_column(c) for c in raw.columns if not c.startswith("_")]), f"raw_{table}"))
-        writes.append((conformed.where(~F.col("_rejected"))
-                       .drop("_rejected", "_reason", "_archive_path", "_member", "_line_no", "_line"), table))
-    writes.append((conform_rejects_with_quarter(lines), "load_rejects"))
-
-    def write(item: tuple[DataFrame, str]) -> None:
-        df, name = item
-        path = f"{out_root}/{name}"
-        if quarter is None:
-            write_table(df, path, ["src_year", "src_quarter"])
-        else:
-            write_partition(df, path, {"src_year": quarter[0], "src_quarter": quarter[1]})
-
-    # The nine writes only read the landed lines and are independent, so they
-    # are submitted together and the cluster runs their tasks side by side.
+        raw = bind_fields(lines.where(F.col("member") == member), schemas.MEMBER_SCHEMAS[member].fieldNames() + extras)
+        writes.append((f"raw_{name}", raw.select(
+            F.col("_archive_path").alias("archive_path"), F.col("_line_no").alias("line_no"),
+            *[_column(c) for c in raw.columns if not c.startswith("_")]), QUARTER))
+        writes.append((name, typed_rows(lines, member, extras), QUARTER))
+
+    # The writes only read the landed blocks and are independent, so they are
+    # submitted together and the cluster runs their tasks side by side.
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        list(pool.map(write, writes))
-    for _, name in writes:
-        paths[name] = f"{out_root}/{name}"
-    paths["rejects"] = paths.pop("load_rejects")
-    log_member_counts(spark, lines, paths["rejects"])
-    return paths
+        tables = dict(zip((name for name, *_ in writes), pool.map(lambda w: versions.write(w[1], store, w[0], w[2]), writes)))
+    report_missing_members(versions.read(spark, store, tables["audit"]))
+    log_member_counts(lines, versions.read(spark, store, tables["rejects"]))
+    return tables | {"landing": landed}
+
+
+def load_archives(spark: SparkSession, archives: DataFrame, store: str, quarter: tuple[int, int] | None = None,
+                  add: bool = False, notes: dict | None = None) -> versions.Version:
+    """Load archives and publish the result as a new version of the store.
+
+    By default the archives replace all that was loaded.  With ``quarter`` only that
+    quarter's archives are read and only its rows replaced, even when it has no archives;
+    with ``add`` they come beside what is there.  Catalog entries of the store show
+    the new version at once.
+    """
+    if quarter is not None:
+        archives = archives.where((F.col("src_year") == quarter[0]) & (F.col("src_quarter") == quarter[1]))
+    staged = stage_archives(archives, store)
+
+    def change(before: versions.Version) -> versions.Version:
+        tables = staged
+        if quarter is not None or add:
+            kept = before.tables if add else {name: t.without(src_year=quarter[0], src_quarter=quarter[1])
+                                              for name, t in before.tables.items()}
+            tables = {name: kept[name].add(t) if name in kept else t for name, t in staged.items()}
+        return versions.Version(0, before.tables | tables, before.notes | (notes or {}))
 
+    published = versions.publish(spark, store, change)
+    versions.follow(spark, store, NAMESPACES)
+    return published
 
-def _stored_lines_schema() -> T.StructType:
-    moved = ("member", "src_year", "src_quarter")
-    return T.StructType([f for f in LINES_SCHEMA.fields if f.name not in moved]
-                        + [LINES_SCHEMA[n] for n in moved])
+
+def loaded_table(spark: SparkSession, store: str, version: versions.Version, member: str) -> DataFrame:
+    """A typed table of a version with the member's known columns and the quarter."""
+    schema = schemas.with_quarter(schemas.MEMBER_SCHEMAS[member])
+    return versions.read(spark, store, version.tables[schemas.MEMBER_TABLES[member]]).select(*schema.fieldNames())
 
 
 def conform_rejects_with_quarter(lines: DataFrame) -> DataFrame:
@@ -404,33 +409,24 @@ def conform_rejects_with_quarter(lines: DataFrame) -> DataFrame:
                      F.col("_line_no").alias("line_no"), F.col("_reason").alias("reason"),
                      F.col("_line").alias("line"), "src_year", "src_quarter")
              for m in schemas.DATA_MEMBERS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
-def log_member_counts(spark: SparkSession, lines: DataFrame, rejects_path: str) -> DataFrame:
+def log_member_counts(lines: DataFrame, rejects: DataFrame) -> DataFrame:
     """Record count of every loaded member (one row per archive and member)."""
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     counts = data.groupBy("archive_path", "member").agg(F.count(F.lit(1)).alias("records"))
-    rejected = spark.read.schema(REJECTS_SCHEMA).parquet(rejects_path).groupBy("archive_path", "member") \
-        .agg(F.count(F.lit(1)).alias("rejected"))
+    rejected = rejects.groupBy("archive_path", "member").agg(F.count(F.lit(1)).alias("rejected"))
     summary = counts.join(rejected, ["archive_path", "member"], "left").fillna(0, ["rejected"])
     for r in summary.collect():
         log.info("loaded %s %s: %d records, %d rejected", r.archive_path, r.member, r.records, r.rejected)
     return summary
 
 
-def _num_schema_with_quarter() -> T.StructType:
-    return schemas.with_quarter(schemas.NUM)
-
-
 def load_quarter_archives_job(spark: SparkSession, root: str) -> DataFrame:
     """Whole load of every archive; returns the typed number rows."""
-    out = session.warehouse_root(spark, root) + "/archive_load"
-    paths = load_archives(spark, read_table(spark, root, "fsds_archives"), out)
-    return spark.read.schema(_num_schema_with_quarter()).parquet(paths["num"])
+    store = session.warehouse_root(spark, root) + "/archive_load"
+    return loaded_table(spark, store, load_archives(spark, read_table(spark, root, "fsds_archives"), store), "num.txt")
 
 
 def reload_quarter_job(spark: SparkSession, root: str, year: int | None = None,
@@ -440,10 +436,10 @@ def reload_quarter_job(spark: SparkSession, root: str, year: int | None = None,
     if year is None or quarter is None:
         latest = archives.agg(F.max(F.struct("src_year", "src_quarter")).alias("q")).first().q
         year, quarter = latest.src_year, latest.src_quarter
-    out = session.warehouse_root(spark, root) + "/archive_load"
-    paths = load_archives(spark, archives, out, quarter=(int(year), int(quarter)))
-    table = spark.read.schema(_num_schema_with_quarter()).parquet(paths["num"])
-    return table.where((F.col("src_year") == int(year)) & (F.col("src_quarter") == int(quarter)))
+    store = session.warehouse_root(spark, root) + "/archive_load"
+    version = load_archives(spark, archives, store, quarter=(int(year), int(quarter)))
+    return loaded_table(spark, store, version, "num.txt").where(
+        (F.col("src_year") == int(year)) & (F.col("src_quarter") == int(quarter)))
 
 
 def unpack_archive_members_job(spark: SparkSession, root: str) -> DataFrame:
@@ -463,13 +459,12 @@ def read_tsv_tolerant_job(spark: SparkSession, root: str) -> DataFrame:
 
 def split_load_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """Rejected lines of all archives, written as a table beside the loaded ones."""
-    lines = session.checkpoint(archive_lines(read_table(spark, root, "fsds_archives")))
+    lines = archive_lines(read_table(spark, root, "fsds_archives"))
     return write_table(load_rejects(lines), session.table_path(spark, root, "archive_rejects"))
 
 
 def _conform_job(spark: SparkSession, root: str, member: str) -> DataFrame:
     lines = archive_lines(read_table(spark, root, "fsds_archives")).where(F.col("member") == member)
-    lines = session.checkpoint(lines)
     return typed_rows(lines, member, extra_columns(lines, member))
 
 

@@ -11,7 +11,7 @@ from filingmart import session
 # Layout version of the streaming jobs' checkpoints and sinks.  Raise it when
 # a job's plan or state changes so it starts fresh instead of resuming from
 # an incompatible checkpoint.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def stream_root(spark: SparkSession, data_root: str, name: str) -> str:

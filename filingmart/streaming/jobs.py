@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from filingmart import schemas, session
 from filingmart.operators.quality import check_relationship
 from filingmart.operators.submissions import current_submissions
+from filingmart.plans import warehouse
 from filingmart.sources import archives as archive_source
+from filingmart.sources import versions
 from filingmart.sources.links import extract_dataset_links
 from filingmart.sources.tables import read_stream_table, read_table
 from filingmart.streaming.common import append_to_files, run_until_caught_up, stream_root
@@ -20,30 +23,33 @@ HOUR_SECONDS = 3600
 
 # -- archives ---------------------------------------------------------------
 
-def incremental_archive_ingest(spark: SparkSession, archives_stream: DataFrame, out: str) -> DataFrame:
-    """Load newly arriving archives exactly once into typed, quarter-partitioned tables.
+def each_batch_once(spark: SparkSession, arriving: DataFrame, store: str, load: Callable[[DataFrame, dict], object]) -> None:
+    """Load all micro-batches of a stream into a store, each exactly once.
 
-    Each micro-batch is unpacked once and adds a folder to the number,
-    presentation, submission and tag tables and to the rejects.  What is left out
-    is recorded the same way: ``damaged`` has the unreadable archives with their
-    reasons, and ``audit`` the members that each archive has and lacks.  A replay
-    after a restart writes the same folders again, so nothing is loaded twice.
-    Returns the number table.
+    ``load`` publishes a batch together with the notes it is given, which hold the
+    batch's number.  When a stop falls between that and the stream's own commit, the
+    batch comes again after the restart and is recognised by its number.
     """
-    def load(batch: DataFrame, batch_id: int) -> None:
-        rows = session.checkpoint(archive_source.unpacked(batch))
-        for name, report in (("damaged", archive_source.damaged_archives(rows)), ("audit", archive_source.member_audit(rows))):
-            report.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id:012d}")
-        lines = archive_source.complete_lines(rows)
-        tables = {schemas.MEMBER_TABLES[m]: archive_source.typed_rows(lines, m) for m in schemas.DATA_MEMBERS}
-        for name, rows in (tables | {"rejects": archive_source.conform_rejects_with_quarter(lines)}).items():
-            rows.write.mode("overwrite").partitionBy("src_year", "src_quarter").parquet(f"{out}/{name}/batch={batch_id:012d}")
-
-    run_until_caught_up(archives_stream.writeStream.foreachBatch(load), f"{out}/_checkpoint")
-    schema = schemas.with_quarter(schemas.NUM)
-    if not session.path_exists(spark, f"{out}/num"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out}/num").select(*schema.fieldNames())
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if versions.version(spark, store).notes.get("batch", -1) < batch_id:
+            load(batch, {"batch": batch_id})
+
+    run_until_caught_up(arriving.writeStream.foreachBatch(step), f"{store}/_checkpoint")
+
+
+def incremental_archive_ingest(spark: SparkSession, archives_stream: DataFrame, store: str) -> DataFrame:
+    """Load newly arriving archives exactly once into a store's typed, quarter-partitioned tables.
+
+    Each micro-batch is unpacked once and adds to the tables of a whole load: the members
+    as text and typed, with the columns that only some archives have, the rejected lines,
+    the audit, and the archives left out with their reasons.  Returns the number table.
+    """
+    each_batch_once(spark, archives_stream, store, lambda batch, notes: archive_source.load_archives(
+        spark, batch, store, add=True, notes=notes))
+    version = versions.version(spark, store)
+    if not version.number:
+        return spark.createDataFrame([], schemas.with_quarter(schemas.NUM))
+    return archive_source.loaded_table(spark, store, version, "num.txt")
 
 
 def incremental_archive_ingest_job(spark: SparkSession, root: str) -> DataFrame:
@@ -51,6 +57,21 @@ def incremental_archive_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return incremental_archive_ingest(spark, stream, stream_root(spark, root, "archive_ingest"))
 
 
+def continuous_refresh(spark: SparkSession, archives_stream: DataFrame, store: str) -> DataFrame:
+    """Keep tables and statement facts up to date as archives arrive, each archive exactly once.
+
+    Each micro-batch's tables and the facts it adds are published together.  Returns
+    what every filing has in the tables (:func:`filingmart.plans.warehouse.filing_holdings`).
+    """
+    each_batch_once(spark, archives_stream, store, lambda batch, notes: warehouse.add_archives(spark, batch, store, notes))
+    return warehouse.filing_holdings(spark, store)
+
+
+def continuous_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    stream = read_stream_table(spark, root, "fsds_archives", maxFilesPerTrigger=1)
+    return continuous_refresh(spark, stream, stream_root(spark, root, "continuous_refresh"))
+
+
 # -- current submissions ------------------------------------------------------
 
 _NUMBERED = re.compile(r"=(\d+)$")
@@ -156,7 +177,7 @@ def stream_quarter_value_totals(spark: SparkSession, numbers: DataFrame, out: st
     """Running totals per (quarter, unit) kept in Spark's streaming state.
 
     The aggregation state lives in the checkpoint; each micro-batch's
-    complete result replaces the totals table, which is idempotent.
+    complete result is published as the new version of the totals table.
     """
     totals = numbers.groupBy("src_year", "src_quarter", "uom").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -164,11 +185,11 @@ def stream_quarter_value_totals(spark: SparkSession, numbers: DataFrame, out: st
         F.sum("value").cast(schemas.TOTAL_TYPE).alias("sum_value"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/totals")
+        versions.publish_tables(spark, out, {"totals": versions.write(batch, out, "totals")})
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     run_until_caught_up(writer, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/totals").select(
+    return versions.table(spark, out, "totals").select(
         "src_year", "src_quarter", "uom", F.col("n_rows").cast("bigint"),
         F.col("n_null_values").cast("bigint"), "sum_value")
 

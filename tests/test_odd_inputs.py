@@ -8,7 +8,7 @@ import pytest
 
 from filingmart.functions import stats
 from filingmart.operators.quality import check_relationship
-from filingmart.sources import archives, json_docs, tables
+from filingmart.sources import archives, json_docs, tables, versions
 from filingmart.streaming import jobs
 
 NUM = "adsh\ttag\tversion\tddate\tqtrs\tuom\tsegments\tcoreg\tvalue\tfootnote"
@@ -33,8 +33,8 @@ def stored(spark, rows):
 
 
 def test_archives_load_without_rejects(spark, tmp_path):
-    paths = archives.load_archives(spark, stored(spark, [("a.zip", 2023, 4, packed(GOOD))]), str(tmp_path))
-    assert [(r.adsh, int(r.value)) for r in spark.read.parquet(paths["num"]).collect()] == [("0-1", 5)]
+    archives.load_archives(spark, stored(spark, [("a.zip", 2023, 4, packed(GOOD))]), str(tmp_path))
+    assert [(r.adsh, int(r.value)) for r in versions.table(spark, str(tmp_path), "num").collect()] == [("0-1", 5)]
 
 
 def test_odd_columns_and_damaged_archives(spark, tmp_path):
@@ -42,13 +42,13 @@ def test_odd_columns_and_damaged_archives(spark, tmp_path):
     damaged = bytearray(packed(GOOD))
     damaged[60] ^= 255
     rows = [("odd.zip", 2023, 4, packed(odd)), ("none.zip", 2023, 4, packed({})), ("bad.zip", 2023, 4, bytes(damaged)),
-            ("text.zip", 2023, 4, b"no archive")]
-    paths = archives.load_archives(spark, stored(spark, rows), str(tmp_path))
-    found = spark.read.parquet(paths["sub"]).collect()
+            ("text.zip", 2023, 4, b"no archive"), ("null.zip", 2023, 4, None)]
+    archives.load_archives(spark, stored(spark, rows), str(tmp_path))
+    found = versions.table(spark, str(tmp_path), "sub").collect()
     assert [(r.adsh, r.name, r["co.ba"]) for r in found] == [("0-2", "Company", "x y")]
-    quarantined = spark.read.parquet(f"{tmp_path}/landing_lines_damaged").collect()
-    assert {r.archive_path for r in quarantined} == {"bad.zip", "text.zip"} and all(r.reason for r in quarantined)
-    assert archives.archive_member_audit(stored(spark, rows)).count() == 4
+    quarantined = versions.table(spark, str(tmp_path), "left_out").collect()
+    assert {r.archive_path for r in quarantined} == {"none.zip", "bad.zip", "text.zip", "null.zip"} and all(r.reason for r in quarantined)
+    assert archives.archive_member_audit(stored(spark, rows)).count() == 5
 
 
 def test_streams_take_old_files_and_load_all_tables(spark, tmp_path):
@@ -65,7 +65,7 @@ def test_streams_take_old_files_and_load_all_tables(spark, tmp_path):
         found = jobs.incremental_archive_ingest(spark, stream, f"{tmp_path}/out")
         assert found.count() == k + 1
     for name in ("num", "pre", "sub", "tag"):
-        assert spark.read.parquet(f"{tmp_path}/out/{name}").count() == 2
+        assert versions.table(spark, f"{tmp_path}/out", name).count() == 2
 
 
 def test_only_data_members_need_to_be_readable(spark, tmp_path):
@@ -91,9 +91,10 @@ def test_only_data_members_need_to_be_readable(spark, tmp_path):
     stored(spark, rows).write.parquet(f"{tmp_path}/root/fsds_archives.parquet")
     stream = tables.read_stream_table(spark, f"{tmp_path}/root", "fsds_archives")
     assert jobs.incremental_archive_ingest(spark, stream, f"{tmp_path}/out").count() == 2
-    damaged = {r.archive_path: r.reason for r in spark.read.parquet(f"{tmp_path}/out/damaged").collect()}
-    assert set(damaged) == {"bad.zip", "locked-num.zip"} and all("num.txt" in reason for reason in damaged.values())
-    audit = {r.archive_path: r.missing for r in spark.read.parquet(f"{tmp_path}/out/audit").collect()}
+    left_out = {r.archive_path: r.reason for r in versions.table(spark, f"{tmp_path}/out", "left_out").collect()}
+    assert set(left_out) == {"bad.zip", "locked-num.zip", "short.zip"}
+    assert "num.txt" in left_out["bad.zip"] and "num.txt" in left_out["locked-num.zip"] and "tag.txt" in left_out["short.zip"]
+    audit = {r.archive_path: r.missing for r in versions.table(spark, f"{tmp_path}/out", "audit").collect()}
     assert audit["short.zip"] == ["tag.txt"] and audit["extra.zip"] == []
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from filingmart import session
 from filingmart.operators import facts, submissions
 from filingmart.plans import refresh
-from filingmart.sources import archives, json_docs
+from filingmart.sources import archives, json_docs, versions
 from filingmart.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -20,17 +20,16 @@ def local(path):
 def test_archive_load_writes_raw_typed_and_rejects(spark, tmp_path):
     root = data_root("sf0.001")
     out = str(tmp_path / "load")
-    paths = archives.load_archives(spark, read_table(spark, root, "fsds_archives"), out)
+    version = archives.load_archives(spark, read_table(spark, root, "fsds_archives"), out)
     for table in ("raw_num", "raw_pre", "raw_sub", "raw_tag", "num", "pre", "sub", "tag", "rejects"):
-        assert table in paths
-        years = [d for d in os.listdir(paths[table]) if d.startswith("src_year=")]
-        assert years, table
-    raw = spark.read.parquet(paths["raw_num"])
+        parts = version.tables[table].parts
+        assert parts and all(os.path.isdir(f"{out}/{part}") and "/src_year=" in part and "/src_quarter=" in part for part in parts)
+    raw = versions.table(spark, out, "raw_num")
     assert all(isinstance(f.dataType, T.StringType) for f in raw.schema.fields
                if f.name not in ("line_no", "src_year", "src_quarter"))
-    typed = spark.read.parquet(paths["num"])
+    typed = versions.table(spark, out, "num")
     assert dict(typed.dtypes)["value"] == "decimal(28,4)" and dict(typed.dtypes)["ddate"] == "date"
-    audit = spark.read.parquet(out + "/landing_lines_audit")
+    audit = versions.table(spark, out, "audit")
     assert audit.count() == read_table(spark, root, "fsds_archives").count()
 
 
@@ -52,10 +51,12 @@ def test_refresh_publishes_a_complete_run(spark, tmp_path):
     out = str(tmp_path / "wh")
     report = refresh.refresh_warehouse(spark, num, pre, sub, out)
     assert report.count() == 21
-    pointer = spark.read.parquet(f"{out}/published").first()
-    for name in ("fact_balance_sheet", "fact_income_statement", "fact_cashflow", "share_of_total", "quality_report"):
-        assert os.path.exists(os.path.join(local(pointer.location), name, "_SUCCESS"))
-    assert not os.path.exists(os.path.join(local(pointer.location), "cross_statement_metrics"))
+    assert set(versions.version(spark, out).tables) == {
+        "fact_balance_sheet", "fact_income_statement", "fact_cashflow", "share_of_total", "quality_report"}
+    facts_of = refresh.published_table(spark, out, "fact_cashflow")
+    refresh.refresh_warehouse(spark, num.limit(0), pre, sub, out)
+    assert refresh.published_table(spark, out, "fact_cashflow").count() == 0
+    assert refresh.published_table(spark, out, "fact_cashflow", number=1).count() == facts_of.count() > 0
     assert refresh.published_table(spark, out, "quality_report").count() == 21
 
 

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from filingmart.sources import archives, json_docs, links
+from filingmart.sources import archives, json_docs, links, versions
 from filingmart.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -190,15 +190,13 @@ def test_reload_quarter_is_idempotent(spark, tmp_path):
     root = data_root("sf0.001")
     all_archives = read_table(spark, root, "fsds_archives")
     out = str(tmp_path / "load")
-    paths = archives.load_archives(spark, all_archives, out)
-    before = Counter(tuple(r) for r in spark.read.parquet(paths["num"]).collect())
+    numbers = lambda version: Counter(tuple(r) for r in archives.loaded_table(spark, out, version, "num.txt").collect())
+    before = numbers(archives.load_archives(spark, all_archives, out))
     q = all_archives.select("src_year", "src_quarter").first()
     for _ in range(2):
         archives.load_archives(spark, all_archives, out, quarter=(q.src_year, q.src_quarter))
-    after = Counter(tuple(r) for r in spark.read.parquet(paths["num"]).collect())
-    assert before == after
-    archives.load_archives(spark, all_archives, out, quarter=(1999, 1))
-    assert Counter(tuple(r) for r in spark.read.parquet(paths["num"]).collect()) == before
+    assert numbers(versions.version(spark, out)) == before
+    assert numbers(archives.load_archives(spark, all_archives, out, quarter=(1999, 1))) == before
 
 
 def test_json_round_trip(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filingmart import session
 from filingmart.operators import fundamentals, statements
-from filingmart.plans import catalog, refresh
+from filingmart.plans import catalog, interactive, refresh
 from filingmart.sources import archives
 from filingmart.sources.tables import read_table
 from tests.conftest import data_root
@@ -81,3 +81,12 @@ def test_catalog_publishes_tables_views_and_their_new_rows(spark, tmp_path):
     assert publish() == got
     spark.sql("INSERT INTO fact_table_staging.num SELECT * FROM fact_table_staging.num LIMIT 1")
     assert spark.table("fact_table_staging.stg_num").count() == got["fact_table_staging", "num"][1] + 1
+    for name in catalog.TYPED_TABLES:
+        assert interactive.run_template(spark, None, "RAW_STAGING", f"raw_{name}", "sample").count() == 10
+
+    # a quarter that nobody had seen shows in tables and views as soon as it is loaded
+    old = stored.orderBy("archive_path").limit(1).withColumns({"src_year": F.lit(1999), "src_quarter": F.lit(1)})
+    archives.load_archives(spark, old, str(tmp_path / "catalog/archive_load"), quarter=(1999, 1))
+    new = archives.typed_rows(archives.archive_lines(old), "num.txt").count()
+    assert spark.table("fact_table_staging.num").where("src_year = 1999").count() == new > 0
+    assert spark.table("fact_table_staging.stg_num").count() >= got["fact_table_staging", "num"][1] + new
