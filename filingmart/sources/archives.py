@@ -269,12 +269,15 @@ def extra_columns(lines: DataFrame, member: str) -> list[str]:
     case the first one counts.
     Only the distinct header lines (a handful of layouts) reach the driver.
     """
+    return extra_names(member, [r.header for r in lines.where((F.col("member") == member) & (F.col("line_no") == 1))
+                                .select("header").distinct().collect()])
+
+
+def extra_names(member: str, headers: list[str]) -> list[str]:
     known = {name.lower() for name in (*schemas.MEMBER_SCHEMAS[member].fieldNames(), "src_year", "src_quarter",
                                        "archive_path", "line_no")} - {""}
-    headers = [r.header for r in lines.where((F.col("member") == member) & (F.col("line_no") == 1))
-               .select("header").distinct().orderBy("header").collect()]
     extras: list[str] = []
-    for header in headers:
+    for header in sorted(headers):
         for name in header.split("\t"):
             if name and name.lower() not in known:
                 known.add(name.lower())
@@ -352,9 +355,10 @@ def stage_archives(archives: DataFrame, store: str) -> dict[str, versions.Stored
     writes: list[tuple[str, DataFrame, tuple[str, ...]]] = [
         ("audit", member_audit(blocks), ()), ("left_out", left_out_archives(blocks), ()),
         ("rejects", conform_rejects_with_quarter(lines), QUARTER)]
+    headers = blocks.where("first_line = 1").select("member", "header").distinct().collect()
     for member in schemas.DATA_MEMBERS:
         name = schemas.MEMBER_TABLES[member]
-        extras = extra_columns(lines, member)
+        extras = extra_names(member, [r.header for r in headers if r.member == member])
         raw = bind_fields(lines.where(F.col("member") == member), schemas.MEMBER_SCHEMAS[member].fieldNames() + extras)
         writes.append((f"raw_{name}", raw.select(
             F.col("_archive_path").alias("archive_path"), F.col("_line_no").alias("line_no"),

@@ -13,7 +13,7 @@ from filingmart.operators.quality import check_relationship
 from filingmart.operators.submissions import current_submissions
 from filingmart.plans import warehouse
 from filingmart.sources import archives as archive_source
-from filingmart.sources import versions
+from filingmart.sources import json_docs, versions
 from filingmart.sources.links import extract_dataset_links
 from filingmart.sources.tables import read_stream_table, read_table
 from filingmart.streaming.common import append_to_files, run_until_caught_up, stream_root
@@ -72,6 +72,19 @@ def continuous_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return continuous_refresh(spark, stream, stream_root(spark, root, "continuous_refresh"))
 
 
+# -- filing documents ---------------------------------------------------------
+
+def sync_filing_documents(spark: SparkSession, documents: DataFrame, store: str, order: tuple[str, ...]) -> DataFrame:
+    """Keep number rows in step with arriving JSON documents (``doc_path``, ``body``).
+
+    Of all documents that arrive for a path, in any order, the one greatest in ``order``
+    is current.  Returns the number rows of the current documents.
+    """
+    each_batch_once(spark, documents, store, lambda batch, notes: json_docs.merge_documents(
+        batch, store, json_docs.load_filing_json, order, notes))
+    return json_docs.document_rows(spark, store).select("doc_path", "adsh", *json_docs.NUMBER_FIELDS)
+
+
 # -- current submissions ------------------------------------------------------
 
 _NUMBERED = re.compile(r"=(\d+)$")
