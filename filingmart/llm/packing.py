@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +67,17 @@ class WordTokenizer:
         return np.frombuffer(b"".join([ids[p] for p in places.tolist()]), "<u4"), ends[texts]
 
 
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process, with the words it remembers from earlier tasks.
+
+    Functions are shipped anew with every task, so it is kept beside the loaded modules.
+    """
+    kept = sys.modules.setdefault("filingmart_worker_state", ModuleType("filingmart_worker_state")).__dict__
+    if path not in kept:
+        kept[path] = WordTokenizer(path)
+    return kept[path]
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32, part, rank)``: documents cut at ``capacity`` ids.
 
@@ -76,7 +89,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, seen, part = WordTokenizer(tokenizer), Counter(), TaskContext.get().partitionId()
+        encode, seen, part = worker_tokenizer(tokenizer), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             for rows, data, bounds in chunks(batch):
                 ids, ends = encode(data, bounds)
