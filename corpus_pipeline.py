@@ -8,6 +8,7 @@ columns of ``documents``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +35,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_root: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_distance=2)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each near-duplicate group, that with the smallest id.
+
+    Rows are told apart by their place in the stored files: documents without an id
+    count as any other, and of rows that repeat an id one is kept if they are alike.
+    """
+    try:
+        placed = docs.select("*", "_metadata.file_name", "_metadata.row_index")
+    except AnalysisException:  # not read from files yet
+        docs = stored(docs)
+        placed = docs.select("*", "_metadata.file_name", "_metadata.row_index")
+    rows = placed.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                                  F.col("file_name").alias("kept_file"), F.col("row_index").alias("kept_row")).alias("doc_id"), "text")
+    groups = simhash.near_duplicates(rows, shingle=3, max_distance=2)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id.kept_file", "doc_id.kept_row")
+    return placed.join(kept, (F.col("file_name") == F.col("kept_file")) & (F.col("row_index") == F.col("kept_row")), "left_semi") \
+        .select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
@@ -45,7 +58,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFra
     sized = mixing.sized_documents(docs, read(spark, data_root, "labels"))
     times = mixing.mix(sized, mixing.cyclic_targets(sized)).groupBy("doc_id").agg(F.max("times").alias("times"))
     taken = docs.join(times.where("times > 0").withColumnRenamed("doc_id", "taken_id"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select(docs.columns)
+    repeated = F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("number of the copy")
+    return taken.select(*docs.columns, repeated).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
