@@ -2,7 +2,7 @@
 
 import pytest
 
-from filingmart.operators import explore, fundamentals, profiling, quality, statements, submissions, timeseries
+from filingmart.operators import explore, fundamentals, profiling, quality, statements, submissions, tag_matching, timeseries
 from filingmart.plans import refresh
 from filingmart.sources import tables
 from filingmart.streaming import jobs as streams
@@ -38,6 +38,7 @@ CASES = [
     (profiling.filing_completeness_job, profiling.FILING_COMPLETENESS_SQL),
     (profiling.top_values_per_tag_job, profiling.TOP_VALUES_PER_TAG_SQL),
     (profiling.value_outliers_iqr_job, profiling.VALUE_OUTLIERS_IQR_SQL),
+    (tag_matching.suggest_standard_tags_job, tag_matching.SUGGEST_STANDARD_TAGS_SQL),
     (profiling.tag_catalog_enrich_job, profiling.TAG_CATALOG_ENRICH_SQL),
     (profiling.explode_segments_job, profiling.EXPLODE_SEGMENTS_SQL),
     (profiling.largest_filings_job, profiling.LARGEST_FILINGS_SQL),
