@@ -26,6 +26,8 @@ from filingmart.session import checkpoint
 
 #: Turns of distinct conversations that one task should hold.
 TURNS_PER_TASK = 200_000
+#: Characters of a turn's digest, of six bits each.
+DIGEST = 24
 #: Conversation ids written into one piece of text, as a range of ids.
 IDS_PER_PIECE = 1 << 16
 
@@ -39,9 +41,10 @@ def turn_digests(turns: DataFrame) -> DataFrame:
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     rows = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id", "turn", F.octet_length(role).alias("role_bytes"), role.alias("role"), text.alias("text"))
+    whole = F.sha2(F.concat(F.col("role_bytes").cast("string"), F.lit(":"), "role", "text"), 256)
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
     return rows.select("conv_id", place.cast("long").alias("pos"), F.length("text").cast("long").alias("size"),
-                       F.sha2(F.concat(F.col("role_bytes").cast("string"), F.lit(":"), "role", "text"), 256).alias("turn"))
+                       F.substring(F.base64(F.unhex(whole)), 1, DIGEST).alias("turn"))
 
 
 def _two_fattest(low: int, high: int) -> int:
@@ -126,8 +129,8 @@ def _expanded(trie: ZFastTrie, counted: set[bytes], shared: set[bytes], extended
     """One row per node below each edge, as in ``NODE_SCHEMA``.
 
     ``counted`` nodes were counted by an earlier part, ``shared`` ones are also in others.
-    The node ``extended`` has its children in the next part.  ``parent`` is only given
-    where it is shared: its smallest conversation is then known to all parts together.
+    The node ``extended`` has its children in the next part.  ``node`` and ``parent`` are
+    only given where they are shared: what is known of them is then known to all parts together.
     """
     order, stack = [], [trie.root]
     while stack:
@@ -149,7 +152,7 @@ def _expanded(trie: ZFastTrie, counted: set[bytes], shared: set[bytes], extended
         for depth in range(node.depth, node.top, -1):
             key, parent = node.path[depth], node.path[depth - 1] if depth else None
             saved += node.sizes[depth] * (n - (key not in counted))
-            edge.append([key, depth, parent if parent in shared else None, key in shared, first, first if depth else None,
+            edge.append([key if key in shared else None, depth, parent if parent in shared else None, key in shared, first, first if depth else None,
                          n, children, leaves, saved, node.ends if depth == node.depth else None])
             children = int(key not in counted)
         done[id(node)] = (n, first, leaves, saved, edge)
