@@ -20,6 +20,8 @@ from filingmart.sources import sinks
 from filingmart.sources.tables import read_table
 
 DEFAULT_SEARCH = "APPLE"
+# Filings that a search filters the number and line tables by.
+FILTER_FILINGS = 1_000_000
 COMPANY_COLUMNS = ["company_name", "tag", "value", "stmt", "plabel"]
 
 
@@ -38,6 +40,24 @@ def company_facts(fact: DataFrame, sub: DataFrame, limit: int | None = None,
     return result.limit(int(limit)) if limit is not None else result
 
 
+def matching_filings(sub: DataFrame, text: str | None) -> DataFrame:
+    return sub.where(F.lower(F.col("name")).contains(F.lower(F.lit(text if text else DEFAULT_SEARCH))))
+
+
+def search_statement(num: DataFrame, pre: DataFrame, sub: DataFrame, statement: str, text: str | None = DEFAULT_SEARCH,
+                     limit: int | None = None) -> DataFrame:
+    """:func:`company_search` over facts that are only built for the matching filings.
+
+    Up to ``FILTER_FILINGS`` filings are sent to all tasks, which drop other filings'
+    numbers and lines as they read them, before any shuffle.  More match too much of the
+    tables for that to pay, and all facts are built.
+    """
+    filings = session.checkpoint(matching_filings(sub, text).select("adsh").distinct())
+    if filings.count() <= FILTER_FILINGS:
+        num, pre = (df.join(F.broadcast(filings), "adsh", "left_semi") for df in (num, pre))
+    return company_search(fact_table(num, pre, statement), sub, text, limit)
+
+
 def company_search(fact: DataFrame, sub: DataFrame, text: str | None = DEFAULT_SEARCH,
                    limit: int | None = None) -> DataFrame:
     """Facts of companies whose name contains ``text``, ignoring case.
@@ -46,9 +66,7 @@ def company_search(fact: DataFrame, sub: DataFrame, text: str | None = DEFAULT_S
     only the matching filings; that side is small and is broadcast at run
     time, or split by adaptive execution when it is not.
     """
-    needle = text if text else DEFAULT_SEARCH
-    matching = sub.where(F.lower(F.col("name")).contains(F.lower(F.lit(needle))))
-    companies = matching.select("adsh", F.col("name").alias("company_name"))
+    companies = matching_filings(sub, text).select("adsh", F.col("name").alias("company_name"))
     result = fact.join(companies, "adsh", "inner").select(*COMPANY_COLUMNS)
     return result.limit(int(limit)) if limit is not None else result
 
@@ -79,7 +97,8 @@ def company_facts_job(spark: SparkSession, root: str, statement: str = "BS",
 
 def company_search_job(spark: SparkSession, root: str, text: str = DEFAULT_SEARCH,
                        statement: str = "BS", limit: int | None = None) -> DataFrame:
-    return company_search(_fact(spark, root, statement), read_table(spark, root, "fs_sub"), text, limit)
+    num, pre, sub = (read_table(spark, root, name) for name in ("fs_num", "fs_pre", "fs_sub"))
+    return search_statement(num, pre, sub, statement, text, limit)
 
 
 def preview_table_job(spark: SparkSession, root: str, table: str = "fs_num", n: int = 100) -> DataFrame:

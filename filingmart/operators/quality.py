@@ -10,16 +10,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filingmart import schemas
+from filingmart import schemas, session
 from filingmart.operators.facts import statement_facts
 from filingmart.operators.staging import stg_num, stg_pre, stg_sub
 from filingmart.sources.tables import read_table
 
 ACCEPTED_QTRS = [0, 1, 2, 3, 4]
+# Buckets of rows that two tables are compared by.
+VERIFY_BUCKETS = 1 << 16
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -159,26 +161,42 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality_report(stg_num(num), stg_pre(pre), stg_sub(sub), statement_facts(num, pre))
 
 
+def _row_sums(df: DataFrame, side: int) -> DataFrame:
+    """Per bucket of rows, their number and two sums of row digests, which do not depend on order."""
+    marked = [part for c in df.columns for part in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *marked).cast("decimal(20,0)")) for seed in (1, 2)]
+    return df.groupBy(_bucket(df).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"), F.struct(*sums).alias("_sums")) \
+        .withColumn("_side", F.lit(side))
+
+
+def _bucket(df: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(VERIFY_BUCKETS))
+
+
 def verify_load(source: DataFrame, target: DataFrame) -> DataFrame:
     """Row counts of both sides and the rows each lacks, as multisets.
 
-    Both sides are reduced to (row, count) pairs by partial aggregation and
-    joined once; NULLs compare equal because grouping and the null-safe join
-    treat them so.
+    Rows fall into buckets by their hash, and both sides' buckets are compared by
+    number of rows and sums of digests.  Only rows of buckets that differ are then
+    compared one by one, so equal tables need no join of rows.  NULLs equal NULLs.
     """
     cols = source.columns
-    src = source.groupBy(*cols).agg(F.count(F.lit(1)).alias("_s"))
-    tgt = target.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_t"))
-    cond = reduce(lambda a, b: a & b, [src[c].eqNullSafe(tgt[c]) for c in cols])
-    both = src.join(tgt, cond, "full_outer").select(
-        F.coalesce(F.col("_s"), F.lit(0)).alias("_s"), F.coalesce(F.col("_t"), F.lit(0)).alias("_t"))
-    return both.agg(
-        F.sum("_s").cast("bigint").alias("source_rows"),
-        F.sum("_t").cast("bigint").alias("target_rows"),
-        F.sum(F.greatest(F.col("_s") - F.col("_t"), F.lit(0))).cast("bigint").alias("missing_in_target"),
-        F.sum(F.greatest(F.col("_t") - F.col("_s"), F.lit(0))).cast("bigint").alias("missing_in_source"),
-    ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-               for c in ("source_rows", "target_rows", "missing_in_target", "missing_in_source")])
+    target = target.select(*[F.col(f"`{c}`") for c in cols])
+    buckets = _row_sums(source, 0).unionByName(_row_sums(target, 1)).groupBy("_bucket").agg(
+        F.sum(F.when(F.col("_side") == 0, F.col("_n"))).alias("source_rows"),
+        F.sum(F.when(F.col("_side") == 1, F.col("_n"))).alias("target_rows"),
+        ((F.count(F.lit(1)) < 2) | (F.min(F.struct("_n", "_sums")) != F.max(F.struct("_n", "_sums")))).alias("_differs"))
+    buckets = session.checkpoint(buckets)  # at most VERIFY_BUCKETS rows
+    differing = F.broadcast(buckets.where("_differs").select("_bucket"))
+    counted = [df.withColumn("_bucket", _bucket(df)).join(differing, "_bucket", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias(n))
+               for df, n in ((source, "_s"), (target, "_t"))]
+    cond = reduce(lambda a, b: a & b, [counted[0][c].eqNullSafe(counted[1][c]) for c in cols])
+    lacking = F.coalesce(F.col("_s"), F.lit(0)) - F.coalesce(F.col("_t"), F.lit(0))
+    rows = counted[0].join(counted[1], cond, "full_outer").select(
+        F.lit(0).alias("source_rows"), F.lit(0).alias("target_rows"),
+        F.greatest(lacking, F.lit(0)).alias("missing_in_target"), F.greatest(-lacking, F.lit(0)).alias("missing_in_source"))
+    totals = buckets.select("source_rows", "target_rows", F.lit(0).alias("missing_in_target"), F.lit(0).alias("missing_in_source"))
+    return totals.unionByName(rows).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in totals.columns])
 
 
 def check_not_null_job(spark: SparkSession, root: str, table: str = "fs_num", column: str = "value") -> DataFrame:

@@ -97,8 +97,12 @@ def run_template(spark: SparkSession, root: str | None, namespace: str, table: s
         sub = spark.table(f"{FACT_TABLE_STAGING.lower()}.sub") if root is None else read_table(spark, root, "fs_sub")
         if template == "basic_view":
             return explore.company_facts(tables[table], sub, params.get("limit"))
-        return explore.company_search(tables[table], sub, params.get("text", explore.DEFAULT_SEARCH),
-                                      params.get("limit"))
+        search = (params.get("text", explore.DEFAULT_SEARCH), params.get("limit"))
+        if root is None:
+            return explore.company_search(tables[table], sub, *search)
+        num, pre = (read_table(spark, root, name) for name in ("fs_num", "fs_pre"))
+        code = next(code for code, name in STATEMENTS.items() if name == table)
+        return explore.search_statement(num, pre, sub, code, *search)
     raise ValueError(f"unknown template {template!r}; use one of {TEMPLATES}")
 
 

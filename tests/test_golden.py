@@ -100,6 +100,23 @@ def test_verify_load_counts_multisets(spark):
     b = spark.createDataFrame([(1, None), (3, "y")], "k int, v string")
     r = quality.verify_load(a, b).first()
     assert (r.source_rows, r.target_rows, r.missing_in_target, r.missing_in_source) == (3, 2, 2, 1)
+    assert tuple(quality.verify_load(a, a.orderBy("k", ascending=False)).first()) == (3, 3, 0, 0)
+    assert tuple(quality.verify_load(a, a.limit(0)).first()) == (3, 0, 3, 0)
+    assert tuple(quality.verify_load(a.limit(0), a.limit(0)).first()) == (0, 0, 0, 0)
+    swapped = [spark.createDataFrame(rows, "a int, b int") for rows in ([(1, None), (2, 2)], [(None, 1), (2, 2)])]
+    assert tuple(quality.verify_load(*swapped).first()) == (2, 2, 1, 1)
+
+
+def test_search_filters_filings_or_builds_all_facts(spark, monkeypatch):
+    num = spark.createDataFrame([(a, "T", Decimal(v)) for v, a in enumerate("XYZ", 1)], "adsh string, tag string, value decimal(28,4)") \
+        .withColumns({c: F.lit(None).cast("string") for c in ("version", "ddate", "qtrs", "uom", "segments", "coreg", "footnote")})
+    pre = spark.createDataFrame([(a, "BS", "T", "l") for a in "XYYZ"], "adsh string, stmt string, tag string, plabel string")
+    sub = spark.createDataFrame([("X", "An Apple"), ("Y", "apples"), ("Y", "APPLES"), ("Z", "Pear"), (None, "apple")], "adsh string, name string")
+    for most in (5, 0):
+        monkeypatch.setattr(explore, "FILTER_FILINGS", most)
+        found = explore.search_statement(num, pre, sub, "BS").collect()
+        assert sorted((r.company_name, int(r.value)) for r in found) == [
+            ("APPLES", 2), ("APPLES", 2), ("An Apple", 1), ("apples", 2), ("apples", 2)]
 
 
 def test_describe_quartiles_interpolate(spark):
