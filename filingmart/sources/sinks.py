@@ -29,16 +29,6 @@ def _stored_schema(df: DataFrame, partition_by: list[str] | None) -> T.StructTyp
     return T.StructType(fields)
 
 
-def write_partition(df: DataFrame, table: str, values: dict[str, int]) -> None:
-    """Replace exactly one partition of a partitioned table.
-
-    Writing to the partition's own folder replaces it even when ``df`` is
-    empty, and leaves every other partition untouched.
-    """
-    folder = table + "".join(f"/{k}={v}" for k, v in values.items())
-    df.drop(*values.keys()).write.mode("overwrite").parquet(folder)
-
-
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Create or replace a session view over ``df``."""
     df.createOrReplaceTempView(name)
