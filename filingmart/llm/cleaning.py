@@ -30,8 +30,9 @@ def _line_fails(line: Column, length: Column, symbols: Column) -> Column:
 def _repeated_words(table: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words in three-word windows that the text has twice or more.
 
-    Each window becomes one number, its hash above its position, so sorting the
-    numbers brings equal windows together.
+    Each window becomes one number, part of its hash above its position, so sorting the
+    numbers brings equal windows together.  In long texts some others meet by chance, so
+    those that met are compared once more by a whole hash.
     """
     table = computed(table, n_words=F.size("words").cast("long"), bits=F.length(F.bin(F.size("words").cast("long"))))
     hashed = lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(3)))
@@ -44,11 +45,18 @@ def _repeated_words(table: DataFrame) -> DataFrame:
         same = lambda other: F.call_function("shiftrightunsigned", x.bitwiseXOR(other), F.col("bits")) == 0
         return same(F.get("windows", j - 1)) | same(F.get("windows", j + 1))
 
-    table = computed(table, places=F.sort_array(F.transform(F.filter("windows", repeats), lambda x: x.bitwiseAND(F.col("low") - 1))))
+    def whole(x: Column) -> Column:
+        place = x.bitwiseAND(F.col("low") - 1)
+        return F.struct(F.xxhash64(F.lit("whole"), *(F.get("words", place.cast("int") + k) for k in range(3))).alias("hash"), place.alias("place"))
+
+    table = computed(table, met=F.sort_array(F.transform(F.filter("windows", repeats), whole)))
+    equal = F.filter("met", lambda x, j: F.coalesce(x["hash"] == F.get("met", j - 1)["hash"], F.lit(False))
+                     | F.coalesce(x["hash"] == F.get("met", j + 1)["hash"], F.lit(False)))
+    table = computed(table, places=F.sort_array(F.transform(equal, lambda x: x["place"])))
     start = F.struct(F.lit(0).cast("long").alias("covered"), F.lit(-3).cast("long").alias("last"))
     covered = F.aggregate("places", start, lambda s, p: F.struct(
         (s["covered"] + F.least(p - s["last"], F.lit(3))).alias("covered"), p.alias("last")), lambda s: s["covered"])
-    return table.withColumn("n_repeat_words", covered).drop("windows", "low", "places", "bits")
+    return table.withColumn("n_repeat_words", covered).drop("windows", "low", "met", "places", "bits")
 
 
 def apply_quality_rules(docs: DataFrame, least_kept: float = 0.5) -> DataFrame:
