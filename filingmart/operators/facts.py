@@ -10,9 +10,9 @@ tags, and a single (filing, tag) pair with very many numbers is split over
 several tasks with its lines copied to each (``operators.skew``).  Filing
 totals come from per-(filing, tag) aggregates and are joined back to the
 facts instead of a window over the filing, so no filing has to fit in one
-task.  The cross-statement mart grows as b x i x c per filing; it is split
-into salted slices sized from per-filing counts, so one huge filing is
-produced by many tasks.
+task.  The cross-statement mart grows as b x i x c per filing, so it is stored
+as short lists of facts and paired when read: its storage and its joins grow
+with the facts, and one huge filing is paired by many tasks.
 """
 
 from __future__ import annotations
@@ -24,14 +24,29 @@ from pyspark.sql import types as T
 from filingmart import schemas, session
 from filingmart.operators.skew import hot_keys, salted_join
 from filingmart.operators.staging import stg_num
+from filingmart.sources import versions
 from filingmart.sources.sinks import write_table
 from filingmart.sources.tables import read_table
 
 STATEMENTS = {"BS": "fact_balance_sheet", "IS": "fact_income_statement", "CF": "fact_cashflow"}
 
-# Output rows that one task of the cross-statement mart should produce.
+# Rows of the cross-statement mart that one combination of three lists gives, about.
 MART_ROWS_PER_SLICE = 1_000_000
 
+# The cross-statement mart from its lists of facts: lists of one filing meet first,
+# then every task unfolds the combinations it was dealt.
+PAIRED_LISTS = """
+SELECT adsh, balance_sheet_tag, balance_sheet_value, income_stmt_tag, income_stmt_value, cashflow_tag, cashflow_value
+FROM (SELECT /*+ REPARTITION({tasks}) */ b.adsh, b.facts AS balance, i.facts AS income, c.facts AS cash
+      FROM {lists} b
+      LEFT JOIN {lists} i ON i.adsh = b.adsh AND i.stmt = 'IS'
+      LEFT JOIN {lists} c ON c.adsh = b.adsh AND c.stmt = 'CF'
+      WHERE b.stmt = 'BS')
+LATERAL VIEW inline(balance) AS balance_sheet_tag, balance_sheet_value
+LATERAL VIEW OUTER inline(income) AS income_stmt_tag, income_stmt_value
+LATERAL VIEW OUTER inline(cash) AS cashflow_tag, cashflow_value
+"""
+
 
 def statement_facts(num: DataFrame, pre: DataFrame, codes=("BS", "IS", "CF")) -> DataFrame:
     """Facts of the given statements in one join; ``stmt`` tells them apart."""
@@ -135,53 +150,48 @@ def cross_statement_size(num: DataFrame, pre: DataFrame) -> DataFrame:
         _mart_rows(F.col("bs_rows"), F.col("is_rows"), F.col("cf_rows")).alias("mart_rows"))
 
 
+def statement_lists(facts: DataFrame, rows_per_slice: int = MART_ROWS_PER_SLICE) -> DataFrame:
+    """The facts of each filing and statement as lists: ``adsh, stmt, facts``.
+
+    Lists are short enough that one of each statement together give about
+    ``rows_per_slice`` rows of the cross-statement mart.  Every fact is in one list,
+    repeated facts as often as they occur.
+    """
+    length = max(1, round(rows_per_slice ** (1 / 3)))
+    # The row id is fixed by the checkpoint, so a recomputed task puts every
+    # fact in the same list again.
+    facts = session.checkpoint(facts.select("adsh", "stmt", "tag", "value")).withColumn("_rid", F.monotonically_increasing_id())
+    sizes = facts.groupBy("adsh", "stmt").agg(F.count(F.lit(1)).alias("_n"))
+    sized = salted_join(facts, sizes, ["adsh", "stmt"], hot_keys(sizes, ["adsh", "stmt"], "_n"))
+    number = F.pmod(F.xxhash64("_rid"), F.ceil(F.col("_n") / F.lit(length)))
+    return sized.groupBy("adsh", "stmt", number.alias("_list")).agg(
+        F.collect_list(F.struct("tag", "value")).alias("facts")).drop("_list")
+
+
+def _pairing_tasks(spark: SparkSession) -> int:
+    """Several tasks for each core or shuffle partition, because combinations give different numbers of rows."""
+    return 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def pair_lists(lists: DataFrame) -> DataFrame:
+    """The cross-statement mart's rows from its stored lists (:func:`statement_lists`)."""
+    spark = lists.sparkSession
+    return spark.sql(PAIRED_LISTS, lists=lists, tasks=_pairing_tasks(spark))
+
+
+def register_cross_statement_view(spark: SparkSession, namespace: str, lists: str) -> None:
+    """Publish the mart as a catalog view over the registered table of its lists."""
+    paired = PAIRED_LISTS.format(lists=f"{namespace}.{lists}", tasks=_pairing_tasks(spark))
+    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.cross_statement_metrics AS {paired}")
+
+
 def cross_statement_metrics(facts: DataFrame, rows_per_slice: int = MART_ROWS_PER_SLICE) -> DataFrame:
     """Each balance-sheet fact beside every income and cash-flow fact of its filing.
 
     ``facts`` holds the three statements (``stmt`` BS, IS, CF).  A filing gives
-    b x max(i,1) x max(c,1) rows.  Its balance-sheet rows are spread over
-    ``ceil(rows / rows_per_slice)`` slices by a hash of a row id and the
-    income and cash-flow rows are copied to every slice, so the joins run on
-    ``(adsh, slice)`` and a huge filing is produced by many tasks.
-
-    The output is far larger than the input, so the number of join tasks is
-    set from the output size (one small aggregate over per-filing counts)
-    instead of being left to input-size based coalescing.
+    b x max(i,1) x max(c,1) rows.
     """
-    facts = session.checkpoint(facts)
-    counts = facts.groupBy("adsh").agg(
-        F.count_if(F.col("stmt") == "BS").alias("b"),
-        F.count_if(F.col("stmt") == "IS").alias("i"),
-        F.count_if(F.col("stmt") == "CF").alias("c"))
-    rows = _mart_rows(F.col("b"), F.col("i"), F.col("c"))
-    slices = session.checkpoint(counts.where(F.col("b") > 0).select(
-        "adsh", rows.alias("rows"),
-        F.least(F.col("b"), F.greatest(F.lit(1), F.ceil(rows / F.lit(rows_per_slice)))
-                ).cast("int").alias("n_slices")))
-    total = slices.agg(F.sum("rows")).first()[0] or 0
-    tasks = max(facts.sparkSession.sparkContext.defaultParallelism,
-                int(-(-int(total) // rows_per_slice)))
-    # The row id is fixed by the checkpoint, so a recomputed task puts every
-    # balance-sheet row in the same slice again.
-    tagged = session.checkpoint(facts.join(slices.drop("rows"), "adsh", "inner")
-                                .withColumn("_rid", F.monotonically_increasing_id()))
-    bs = tagged.where(F.col("stmt") == "BS").select(
-        "adsh",
-        F.pmod(F.xxhash64("_rid"), F.col("n_slices")).cast("int").alias("slice"),
-        F.col("tag").alias("balance_sheet_tag"),
-        F.col("value").alias("balance_sheet_value"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
-    inc = tagged.where(F.col("stmt") == "IS").select(
-        "adsh", every_slice,
-        F.col("tag").alias("income_stmt_tag"), F.col("value").alias("income_stmt_value"))
-    cf = tagged.where(F.col("stmt") == "CF").select(
-        "adsh", every_slice,
-        F.col("tag").alias("cashflow_tag"), F.col("value").alias("cashflow_value"))
-    by_slice = lambda df: df.repartition(tasks, "adsh", "slice")
-    joined = by_slice(bs).join(by_slice(inc), ["adsh", "slice"], "left") \
-        .join(by_slice(cf), ["adsh", "slice"], "left")
-    return joined.select("adsh", "balance_sheet_tag", "balance_sheet_value",
-                         "income_stmt_tag", "income_stmt_value", "cashflow_tag", "cashflow_value")
+    return pair_lists(session.checkpoint(statement_lists(facts, rows_per_slice)))
 
 
 def build_statement_facts(num: DataFrame, pre: DataFrame, out_root: str) -> DataFrame:
@@ -247,9 +257,11 @@ def cross_statement_size_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_statement_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    """Cross-statement mart, written as a table replaced in full."""
-    mart = cross_statement_metrics(statement_facts(*_base(spark, root)))
-    return write_table(mart, session.table_path(spark, root, "cross_statement_metrics"))
+    """Cross-statement mart: its lists are written as a table replaced in full and paired when read."""
+    store = session.table_path(spark, root, "cross_statement_mart")
+    lists = versions.write(statement_lists(statement_facts(*_base(spark, root))), store, "lists")
+    published = versions.publish_tables(spark, store, {"lists": lists})
+    return pair_lists(versions.read(spark, store, published.tables["lists"]))
 
 
 # Reference SQL (DuckDB, over views named like the stored tables) used by the

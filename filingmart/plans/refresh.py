@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingmart import schemas, session
-from filingmart.operators.facts import STATEMENTS, cross_statement_metrics, share_of_total, statement_facts
+from filingmart.operators.facts import (STATEMENTS, pair_lists, register_cross_statement_view, share_of_total,
+                                        statement_facts, statement_lists)
 from filingmart.operators.quality import quality_report
 from filingmart.operators.staging import stg_num, stg_pre, stg_sub
 from filingmart.plans.interactive import FACT_TABLE_STAGING
@@ -27,6 +28,9 @@ from filingmart.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+#: Stored lists of facts from which the cross-statement mart is paired when read.
+CROSS_STATEMENT_LISTS = "cross_statement_lists"
+
 
 def refresh_warehouse(spark: SparkSession, num: DataFrame, pre: DataFrame, sub: DataFrame, out_root: str,
                       with_cross_statement: bool = False, register: bool = False) -> DataFrame:
@@ -40,7 +44,7 @@ def refresh_warehouse(spark: SparkSession, num: DataFrame, pre: DataFrame, sub:
     tables["share_of_total"] = versions.write(share_of_total(built("fact_balance_sheet")), out_root, "share_of_total")
     all_facts = reduce(DataFrame.unionByName, map(built, STATEMENTS.values()))
     if with_cross_statement:
-        tables["cross_statement_metrics"] = versions.write(cross_statement_metrics(all_facts), out_root, "cross_statement_metrics")
+        tables[CROSS_STATEMENT_LISTS] = versions.write(statement_lists(all_facts), out_root, CROSS_STATEMENT_LISTS)
     tables["quality_report"] = versions.write(quality_report(stg_num(num), stg_pre(pre), stg_sub(sub), all_facts),
                                               out_root, "quality_report")
     report = versions.read(spark, out_root, tables["quality_report"])
@@ -53,12 +57,16 @@ def refresh_warehouse(spark: SparkSession, num: DataFrame, pre: DataFrame, sub:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {FACT_TABLE_STAGING.lower()}")
         for name in tables:
             versions.register(spark, FACT_TABLE_STAGING.lower(), name, out_root, name)
+        if with_cross_statement:
+            register_cross_statement_view(spark, FACT_TABLE_STAGING.lower(), CROSS_STATEMENT_LISTS)
     versions.follow(spark, out_root, NAMESPACES)
     return report
 
 
 def published_table(spark: SparkSession, out_root: str, name: str, number: int | None = None) -> DataFrame:
     """A table of the published warehouse, by default as the latest refresh built it."""
+    if name == "cross_statement_metrics":
+        return pair_lists(versions.table(spark, out_root, CROSS_STATEMENT_LISTS, number))
     found = versions.table(spark, out_root, name, number)
     return found.select(*schemas.FACT_COLUMNS) if name in STATEMENTS.values() else found
 

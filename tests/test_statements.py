@@ -8,7 +8,7 @@ from statistics import median
 from pyspark.sql import functions as F
 
 from filingmart import session
-from filingmart.operators import fundamentals, statements
+from filingmart.operators import facts, fundamentals, statements
 from filingmart.plans import catalog, interactive, refresh
 from filingmart.sources import archives
 from filingmart.sources.tables import read_table
@@ -90,3 +90,18 @@ def test_catalog_publishes_tables_views_and_their_new_rows(spark, tmp_path):
     new = archives.typed_rows(archives.archive_lines(old), "num.txt").count()
     assert spark.table("fact_table_staging.num").where("src_year = 1999").count() == new > 0
     assert spark.table("fact_table_staging.stg_num").count() >= got["fact_table_staging", "num"][1] + new
+
+
+def test_refresh_stores_the_cross_statement_mart_as_lists(spark, tmp_path):
+    """Readers and the catalog view give the mart's rows; what is stored holds each fact once."""
+    num, pre, sub = (read_table(spark, data_root("odd"), name).where("adsh like '%1'") for name in ("fs_num", "fs_pre", "fs_sub"))
+    store = str(tmp_path / "warehouse")
+    refresh.refresh_warehouse(spark, num, pre, sub, store, with_cross_statement=True, register=True)
+    built = facts.statement_facts(num, pre)
+    want = facts.cross_statement_size(num, pre).agg(F.sum("mart_rows")).first()[0]
+    read = refresh.published_table(spark, store, "cross_statement_metrics")
+    assert read.count() == want > built.count()
+    assert read.exceptAll(facts.cross_statement_metrics(built, rows_per_slice=50)).isEmpty()
+    assert spark.table(f"{interactive.FACT_TABLE_STAGING}.cross_statement_metrics").exceptAll(read).isEmpty()
+    stored = refresh.published_table(spark, store, refresh.CROSS_STATEMENT_LISTS)
+    assert stored.agg(F.sum(F.size("facts"))).first()[0] == built.count()
