@@ -10,12 +10,16 @@ keys, never with a range join.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from filingmart import session
 from filingmart.operators.skew import hot_keys, salted_join
 from filingmart.operators.submissions import current_submissions
+from filingmart.sources import versions
 from filingmart.sources.tables import read_table
 
 FACT_KEY = ["cik", "tag", "ddate", "qtrs", "uom"]
@@ -64,6 +68,27 @@ def restated_values(num: DataFrame, current: DataFrame) -> DataFrame:
         F.col("n_values").cast("bigint").alias("n_values"))
 
 
+def point_in_time_facts(num: DataFrame, current: DataFrame) -> DataFrame:
+    """Every company fact with the periods during which each of its values was the known one.
+
+    On a day with filings a fact takes the value of the day's last one.  Days that
+    repeat the known value add no row; a value that returns after another does.
+    ``known_until`` is the day the next value became known, NULL for the latest.
+    A fact has one row per day on which a filing reports it, so the windows stay small.
+    """
+    days = per_filing_values(num, current).groupBy(*FACT_KEY, "filed").agg(
+        F.max_by(F.struct("value", "adsh"), F.struct("accepted", "adsh")).alias("last"))
+    by_day = Window.partitionBy(*FACT_KEY).orderBy("filed")
+    changes = days.withColumn("before", F.lag("last.value").over(by_day)).where("before is null or before <> last.value")
+    return changes.select(*FACT_KEY, F.col("filed").alias("known_from"), F.lead("filed").over(by_day).alias("known_until"),
+                          "last.value", "last.adsh")
+
+
+def known_on(history: DataFrame, day: _dt.date) -> DataFrame:
+    """The facts as they were known at the end of ``day``: at most one row for each."""
+    return history.where((F.col("known_from") <= F.lit(day)) & (F.col("known_until").isNull() | (F.col("known_until") > F.lit(day))))
+
+
 def quarter_over_quarter_change(series: DataFrame) -> DataFrame:
     """Instant values against the previous reported period of the same series."""
     w = Window.partitionBy("cik", "tag", "uom").orderBy("ddate")
@@ -127,6 +152,14 @@ def restated_values_job(spark: SparkSession, root: str) -> DataFrame:
                            current_submissions(read_table(spark, root, "fs_sub")))
 
 
+def point_in_time_facts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The history of all company facts, written as a new version of its table."""
+    store = session.table_path(spark, root, "point_in_time_facts")
+    history = point_in_time_facts(read_table(spark, root, "fs_num"), current_submissions(read_table(spark, root, "fs_sub")))
+    published = versions.publish_tables(spark, store, {"history": versions.write(history, store, "history")})
+    return versions.read(spark, store, published.tables["history"])
+
+
 def quarter_over_quarter_change_job(spark: SparkSession, root: str) -> DataFrame:
     return quarter_over_quarter_change(_series(spark, root))
 
@@ -167,6 +200,15 @@ SELECT cik, tag, ddate, qtrs, uom,
 FROM ({_VALUES_SQL}) GROUP BY cik, tag, ddate, qtrs, uom HAVING COUNT(DISTINCT value) >= 2
 """
 
+POINT_IN_TIME_FACTS_SQL = f"""
+WITH d AS (SELECT cik, tag, ddate, qtrs, uom, filed, arg_max(value, (accepted, adsh)) AS value, arg_max(adsh, (accepted, adsh)) AS adsh
+           FROM ({_VALUES_SQL}) GROUP BY cik, tag, ddate, qtrs, uom, filed),
+     c AS (SELECT *, lag(value) OVER (PARTITION BY cik, tag, ddate, qtrs, uom ORDER BY filed) AS before FROM d)
+SELECT cik, tag, ddate, qtrs, uom, filed AS known_from,
+       lead(filed) OVER (PARTITION BY cik, tag, ddate, qtrs, uom ORDER BY filed) AS known_until, value, adsh
+FROM c WHERE before IS NULL OR before <> value
+"""
+
 QUARTER_OVER_QUARTER_CHANGE_SQL = f"""
 WITH s AS ({COMPANY_METRIC_TIMESERIES_SQL}),
      l AS (SELECT cik, tag, uom, ddate, value,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from filingmart.operators import explore, fundamentals, profiling, quality, statements, submissions, tag_matching, timeseries
+from filingmart.operators import explore, fundamentals, profiling, quality, segments, statements, submissions, tag_matching, timeseries
 from filingmart.plans import refresh
 from filingmart.sources import tables
 from filingmart.streaming import jobs as streams
@@ -27,6 +27,8 @@ CASES = [
     (submissions.industry_quarter_summary_job, submissions.INDUSTRY_QUARTER_SUMMARY_SQL),
     (timeseries.company_metric_timeseries_job, timeseries.COMPANY_METRIC_TIMESERIES_SQL),
     (timeseries.restated_values_job, timeseries.RESTATED_VALUES_SQL),
+    (timeseries.point_in_time_facts_job, timeseries.POINT_IN_TIME_FACTS_SQL),
+    (segments.segment_reconciliation_job, segments.SEGMENT_RECONCILIATION_SQL),
     (timeseries.quarter_over_quarter_change_job, timeseries.QUARTER_OVER_QUARTER_CHANGE_SQL),
     (timeseries.derive_fourth_quarter_job, timeseries.DERIVE_FOURTH_QUARTER_SQL),
     (timeseries.trailing_twelve_months_job, timeseries.TRAILING_TWELVE_MONTHS_SQL),
