@@ -15,7 +15,9 @@ import datetime as _dt
 import hashlib
 import os
 import posixpath
+import shutil
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,6 +101,49 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def can_join_files(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`join_files` works there: on mounted folders and on file systems that can append whole files."""
+    fs, jpath = _fs_and_path(spark, folder)
+    return fs.getUri().getScheme() == "file" or bool(fs.hasPathCapability(jpath, "fs.capability.paths.concat"))
+
+
+def join_files(spark: SparkSession, parts: list[str]) -> str:
+    """Join files of one folder in their order; returns the path of the whole.
+
+    No byte passes through the driver.  In a mounted folder every task writes its
+    files to their places in the whole, so a task that runs again writes the same
+    bytes there; elsewhere the file system appends the files to the first.
+    """
+    fs = _fs_and_path(spark, parts[0])[0]
+    paths = [_fs_and_path(spark, part)[1] for part in parts]
+    sizes = [fs.getFileStatus(path).getLen() for path in paths]
+    if fs.getUri().getScheme() == "file":
+        whole = f"{posixpath.dirname(parts[0])}/joined"
+        target = _fs_and_path(spark, whole)[1].toUri().getPath()
+
+        def place(batches):
+            for batch in batches:
+                for row in batch.to_pylist():
+                    with open(row["part"], "rb") as part, open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as out:
+                        out.seek(row["start"])
+                        shutil.copyfileobj(part, out, 1 << 20)
+                yield batch
+
+        places = [(path.toUri().getPath(), start) for path, start in zip(paths, accumulate(sizes, initial=0))]
+        spark.createDataFrame(places, "part string, start bigint").repartition(len(places)).mapInArrow(
+            place, "part string, start bigint").count()
+    else:
+        whole, rest = parts[0], [path for path, size in zip(paths[1:], sizes[1:]) if size]
+        if rest:
+            array = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, len(rest))
+            for i, path in enumerate(rest):
+                array[i] = path
+            fs.concat(paths[0], array)
+    if fs.getFileStatus(_fs_and_path(spark, whole)[1]).getLen() != sum(sizes):
+        raise OSError(f"{whole} is not as long as its parts")
+    return whole
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small file."""
     fs, jpath = _fs_and_path(spark, path)

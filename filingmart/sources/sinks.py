@@ -51,19 +51,22 @@ CSV_OPTIONS = {
 def export_csv(df: DataFrame, out_dir: str, now: _dt.datetime | None = None) -> str:
     """Write ``df`` as one CSV file ``query_results_<yyyyMMdd_HHmmss>.csv``.
 
-    The rows are computed in parallel and only the final write goes through a
-    single task, because the result must be one file.  Fields holding a comma,
-    a quote or a line break are quoted with inner quotes doubled; NULL is an
-    empty field.  Returns the file's path.
+    Every task writes its rows to a part, and the parts are joined in the order of
+    the rows.  Where the file system can't join files, one task writes all rows.
+    Fields holding a comma, a quote or a line break are quoted with inner quotes
+    doubled; NULL is an empty field.  Returns the file's path.
     """
     spark = df.sparkSession
     stamp = (now or _dt.datetime.now()).strftime("%Y%m%d_%H%M%S")
     out_dir = out_dir.rstrip("/")
     staging = f"{out_dir}/_export_{uuid.uuid4().hex}"
-    df.repartition(1).write.options(**CSV_OPTIONS).csv(staging)
-    parts = session.list_files(spark, staging, prefix="part-")
+    header = spark.range(1).select(*[F.lit(name).alias(str(i)) for i, name in enumerate(df.columns)])
+    for name, rows in (("header", header.coalesce(1)), ("rows", df if session.can_join_files(spark, out_dir) else df.coalesce(1))):
+        rows.write.options(**CSV_OPTIONS | {"header": "false"}).csv(f"{staging}/{name}")
+    first = f"{staging}/rows/part-"  # sorts before the other parts
+    session.rename(spark, session.list_files(spark, f"{staging}/header")[0], first)
     target = f"{out_dir}/query_results_{stamp}.csv"
-    session.rename(spark, parts[0], target)
+    session.rename(spark, session.join_files(spark, session.list_files(spark, f"{staging}/rows")), target)
     session.delete_own(spark, staging)
     return target
 

@@ -84,3 +84,19 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert result.count() > 0
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in as_text.collect())
     assert all(r.value is None or r.value.split(".")[-1].__len__() == 4 for r in back.collect())
+
+
+def test_csv_parts_are_joined_in_the_order_of_the_rows(spark, tmp_path):
+    """Also with line breaks inside fields, parts without rows, and no rows at all."""
+    import csv
+
+    from filingmart.sources import sinks
+
+    rows = spark.range(0, 5000, 1, 7).where("id < 1500 or id >= 3000").select(
+        "id", F.concat(F.lit('a "b",\n\r\u00e9 '), "id").alias("the text, quoted"))
+    with open(sinks.export_csv(rows, str(tmp_path / "some")).removeprefix("file:"), encoding="utf-8", newline="") as file:
+        found = list(csv.reader(file))
+    assert found == [["id", "the text, quoted"]] + [[str(r[0]), r[1]] for r in rows.collect()]
+    with open(sinks.export_csv(rows.limit(0), str(tmp_path / "none")).removeprefix("file:"), encoding="utf-8") as file:
+        assert file.read() == 'id,"the text, quoted"\n'
+    assert [len(list((tmp_path / name).glob("[!.]*"))) for name in ("some", "none")] == [1, 1]
