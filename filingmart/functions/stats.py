@@ -1,9 +1,10 @@
 """Summary statistics of every numeric column of a result, and exact quantiles.
 
-The exact quartiles (linear interpolation at (n-1)q, as pandas does) are
-found by a distributed selection that never holds a whole column or group
-in one task; the approximate variant uses ``percentile_approx``, a bounded
-sketch merged across tasks, in the same single aggregation as the moments.
+Exact quantiles (linear interpolation at (n-1)q, as pandas does) never hold a
+whole column or group in one task: quartiles of columns are looked up near the
+values that a sketch gives, those of many groups by a distributed selection.
+The approximate variant takes the sketch's values (``percentile_approx``, of
+bounded size, merged across tasks).
 """
 
 from __future__ import annotations
@@ -36,11 +37,11 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def describe_numeric(df: DataFrame, approx: bool = False) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each numeric column.
 
-    Counts, moments and extremes come from one aggregation.  Exact quartiles
-    use :func:`exact_percentiles` over the columns stacked into one
-    (column, value) table, which is checkpointed once because the selection
-    reads it in several passes; approximate quartiles use one sketch per
-    column in the same aggregation.
+    Exact quartiles take two passes over the columns stacked into one (column,
+    value) table.  The first gives all other statistics and, from a sketch, two
+    values around each quartile.  The second counts the values below the two and
+    each value between them, where the quartile's rank is then looked up
+    (:func:`_between`).  Approximate quartiles come straight from the sketch.
     """
     columns = numeric_columns(df)
     if not columns:
@@ -49,17 +50,53 @@ def describe_numeric(df: DataFrame, approx: bool = False) -> DataFrame:
         return _describe_approx(df, columns)
     from filingmart import session
 
-    stacked = df.select(F.explode(F.array(*[
+    stacked = session.checkpoint(df.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("column_name"), F.col(f"`{name}`").cast("double").alias("x"))
-        for name in columns])).alias("s")).select("s.*")
-    stacked = session.checkpoint(stacked)
-    moments = stacked.groupBy("column_name").agg(
-        F.count("x").cast("bigint").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"), F.max("x").alias("max"))
-    quartiles = exact_percentiles(stacked, ["column_name"], "x", QUARTILES).drop("n")
-    out = moments.join(quartiles, "column_name", "left")
-    return out.select("column_name", "count", "mean", "std", "min", F.col("q0").alias("p25"),
-                      F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max")
+        for name in columns]))))
+    # The sketch's ranks are off by at most 1 / APPROX_ACCURACY of all values.  Should a
+    # quartile still lie outside, the search starts again with more room around it.
+    room = 3 / APPROX_ACCURACY
+    while True:
+        around = [min(max(q + side, 0.0), 1.0) for q in QUARTILES for side in (-room, room)]
+        summary = session.checkpoint(stacked.groupBy("column_name").agg(
+            F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
+            F.min("x").alias("min"), F.max("x").alias("max"), F.percentile_approx("x", around, APPROX_ACCURACY).alias("around")))
+        found = session.checkpoint(_between(stacked, summary))
+        if found.where("missed").isEmpty():
+            break
+        room *= 10
+    quartiles = found.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("i") == i, F.col("value"))).alias(name) for i, name in enumerate(("p25", "p50", "p75"))])
+    return summary.join(quartiles, "column_name", "left").select(*DESCRIBE_SCHEMA.names)
+
+
+def _between(stacked: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each column's quartiles ``i``, looked up among the values between the two around them.
+
+    Few values lie there: about 6 / APPROX_ACCURACY of all, equal ones counted as one.
+    Columns with few values are looked up among all of them.  ``missed`` tells that a
+    quartile lies outside.
+    """
+    few = F.col("count") <= APPROX_ACCURACY
+    position = lambda q: (F.col("count") - 1) * F.lit(q)
+    wanted = F.array(*[F.struct(
+        F.lit(i).alias("i"), position(q).alias("position"),
+        F.when(few, F.col("min")).otherwise(F.col("around")[2 * i]).alias("low"),
+        F.when(few, F.col("max")).otherwise(F.col("around")[2 * i + 1]).alias("high")) for i, q in enumerate(QUARTILES)])
+    # One row for each column of the result, so this broadcast does not grow with the data.
+    brackets = F.broadcast(summary.where("count > 0").select("column_name", wanted.alias("wanted")))
+    counts = (stacked.join(brackets, "column_name").select("column_name", "x", F.inline("wanted")).where("x <= high")
+              .groupBy("column_name", "i", "position", F.when(F.col("x") >= F.col("low"), F.col("x")).alias("value"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    ascending = Window.partitionBy("column_name", "i").orderBy(F.asc_nulls_first("value"))
+    ranked = counts.withColumn("upto", F.sum("n").over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    at = lambda rank: F.min(F.when(F.col("upto") > rank, F.col("value")))
+    ends = ranked.groupBy("column_name", "i", "position").agg(
+        at(F.floor("position")).alias("lower"), at(F.ceil("position")).alias("upper"),
+        F.coalesce(F.max(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("below"))
+    missed = (F.col("below") > F.floor("position")) | F.col("upper").isNull()
+    value = F.col("lower") + (F.col("upper") - F.col("lower")) * (F.col("position") - F.floor("position"))
+    return ends.select("column_name", "i", value.alias("value"), missed.alias("missed"))
 
 
 def _describe_approx(df: DataFrame, columns: list[str]) -> DataFrame:

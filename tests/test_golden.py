@@ -274,3 +274,29 @@ def test_salted_join_anti_and_hot_quantiles(spark, monkeypatch):
     for g in ("h", "c"):
         xs = [x for k, x in rows if k == g]
         assert q[g] == pytest.approx(tuple(np.quantile(xs, [0.25, 0.75])))
+
+
+@pytest.mark.parametrize("accuracy, room_is_enough", [(60, True), (100_000, True), (60, False)])
+def test_quartiles_near_the_sketch_are_exact(spark, monkeypatch, accuracy, room_is_enough):
+    import random
+
+    import numpy as np
+
+    from filingmart.functions import stats
+
+    monkeypatch.setattr(stats, "APPROX_ACCURACY", accuracy)
+    if not room_is_enough:  # a sketch that is wrong at first
+        monkeypatch.setattr(stats.F, "percentile_approx", lambda x, around, _, real=F.percentile_approx: (
+            real(x, [0.9] * len(around), 1000) if around[1] - around[0] < 0.5 else real(x, around, 1000)))
+    rng = random.Random(3)
+    rows = [(rng.gauss(0, 1) * 10 ** rng.randint(0, 12), rng.choice([1, 1, 1, 2, 5]), None, "text", 7 if i % 900 == 0 else None)
+            for i in range(4001)]
+    df = spark.createDataFrame(rows, "wide double, ties int, empty double, name string, few long").repartition(5)
+    found = {r.column_name: r for r in stats.describe_numeric(df).collect()}
+    assert set(found) == {"wide", "ties", "empty", "few"}
+    assert tuple(found["empty"])[1:] == (0,) + (None,) * 7
+    for i, name in ((0, "wide"), (1, "ties"), (4, "few")):
+        xs = [r[i] for r in rows if r[i] is not None]
+        got = found[name]
+        assert (got["count"], got.min, got.max) == (len(xs), min(xs), max(xs))
+        assert [got.p25, got.p50, got.p75] == pytest.approx(list(np.quantile(xs, [0.25, 0.5, 0.75])), rel=1e-12)
