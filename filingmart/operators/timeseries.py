@@ -76,7 +76,8 @@ def point_in_time_facts(num: DataFrame, current: DataFrame) -> DataFrame:
     ``known_until`` is the day the next value became known, NULL for the latest.
     A fact has one row per day on which a filing reports it, so the windows stay small.
     """
-    days = per_filing_values(num, current).groupBy(*FACT_KEY, "filed").agg(
+    # dealt out by fact at once, which serves the grouping by day and both windows
+    days = per_filing_values(num, current).repartition(*FACT_KEY).groupBy(*FACT_KEY, "filed").agg(
         F.max_by(F.struct("value", "adsh"), F.struct("accepted", "adsh")).alias("last"))
     by_day = Window.partitionBy(*FACT_KEY).orderBy("filed")
     changes = days.withColumn("before", F.lag("last.value").over(by_day)).where("before is null or before <> last.value")
