@@ -161,10 +161,15 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality_report(stg_num(num), stg_pre(pre), stg_sub(sub), statement_facts(num, pre))
 
 
+def _digests(df: DataFrame) -> list[Column]:
+    """Two 64-bit digests of a row; rows are taken for equal when both are."""
+    marked = [part for c in df.columns for part in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    return [F.xxhash64(F.lit(seed), *marked) for seed in (1, 2)]
+
+
 def _row_sums(df: DataFrame, side: int) -> DataFrame:
     """Per bucket of rows, their number and two sums of row digests, which do not depend on order."""
-    marked = [part for c in df.columns for part in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *marked).cast("decimal(20,0)")) for seed in (1, 2)]
+    sums = [F.sum(digest.cast("decimal(20,0)")) for digest in _digests(df)]
     return df.groupBy(_bucket(df).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"), F.struct(*sums).alias("_sums")) \
         .withColumn("_side", F.lit(side))
 
@@ -178,23 +183,22 @@ def verify_load(source: DataFrame, target: DataFrame) -> DataFrame:
 
     Rows fall into buckets by their hash, and both sides' buckets are compared by
     number of rows and sums of digests.  Only rows of buckets that differ are then
-    compared one by one, so equal tables need no join of rows.  NULLs equal NULLs.
+    counted one by one, by their digests, so no whole row is shuffled.  NULLs equal NULLs.
     """
-    cols = source.columns
-    target = target.select(*[F.col(f"`{c}`") for c in cols])
+    target = target.select(*[F.col(f"`{c}`") for c in source.columns])
+    kinds = source.union(target).schema  # digests of equal values are equal only within one type
+    source, target = (df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in kinds]) for df in (source, target))
     buckets = _row_sums(source, 0).unionByName(_row_sums(target, 1)).groupBy("_bucket").agg(
         F.sum(F.when(F.col("_side") == 0, F.col("_n"))).alias("source_rows"),
         F.sum(F.when(F.col("_side") == 1, F.col("_n"))).alias("target_rows"),
         ((F.count(F.lit(1)) < 2) | (F.min(F.struct("_n", "_sums")) != F.max(F.struct("_n", "_sums")))).alias("_differs"))
     buckets = session.checkpoint(buckets)  # at most VERIFY_BUCKETS rows
     differing = F.broadcast(buckets.where("_differs").select("_bucket"))
-    counted = [df.withColumn("_bucket", _bucket(df)).join(differing, "_bucket", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias(n))
-               for df, n in ((source, "_s"), (target, "_t"))]
-    cond = reduce(lambda a, b: a & b, [counted[0][c].eqNullSafe(counted[1][c]) for c in cols])
-    lacking = F.coalesce(F.col("_s"), F.lit(0)) - F.coalesce(F.col("_t"), F.lit(0))
-    rows = counted[0].join(counted[1], cond, "full_outer").select(
+    marked = [df.select(_bucket(df).alias("_bucket"), *(d.alias(f"_digest{k}") for k, d in enumerate(_digests(df))), F.lit(n).alias("_n"))
+              .join(differing, "_bucket", "left_semi") for df, n in ((source, 1), (target, -1))]
+    rows = marked[0].unionByName(marked[1]).groupBy("_digest0", "_digest1").agg(F.sum("_n").alias("_lacking")).select(
         F.lit(0).alias("source_rows"), F.lit(0).alias("target_rows"),
-        F.greatest(lacking, F.lit(0)).alias("missing_in_target"), F.greatest(-lacking, F.lit(0)).alias("missing_in_source"))
+        F.greatest("_lacking", F.lit(0)).alias("missing_in_target"), F.greatest(-F.col("_lacking"), F.lit(0)).alias("missing_in_source"))
     totals = buckets.select("source_rows", "target_rows", F.lit(0).alias("missing_in_target"), F.lit(0).alias("missing_in_source"))
     return totals.unionByName(rows).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in totals.columns])
 

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from filingmart import schemas
+from filingmart.operators.quality import verify_load
 from filingmart.sources.json_docs import export_filings_json
 
 DAY = dt.date(2024, 3, 31)
@@ -47,3 +48,11 @@ def test_documents_are_made_without_a_join(spark, num):
     assert "Join" not in plan(docs)
     found = {r.adsh: json.loads(r.doc) for r in docs.collect()}
     assert {adsh: len(doc["facts"]) for adsh, doc in found.items()} == {"a": 2, "c": 0}
+
+
+def test_reconciling_tables_joins_no_rows(spark):
+    source = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (3, "z")], "k int, t string")
+    target = spark.createDataFrame([(1, "x"), (2, None), (3, "y"), (3, "y")], "k bigint, t string")
+    found = verify_load(source, target)
+    assert "FullOuter" not in plan(found)
+    assert tuple(found.first()) == (4, 4, 2, 2)
