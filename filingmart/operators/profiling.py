@@ -204,7 +204,8 @@ FACT_IDENTITY = ["adsh", "tag", "version", "ddate", "qtrs", "uom", "segments", "
 
 
 def conflicting_numbers(num: DataFrame) -> DataFrame:
-    out = num.groupBy(*FACT_IDENTITY).agg(
+    # dealt out by fact at once, which serves both steps of the distinct count
+    out = num.repartition(*FACT_IDENTITY).groupBy(*FACT_IDENTITY).agg(
         F.count_distinct("value").alias("n_values"), F.min("value").alias("min_value"),
         F.max("value").alias("max_value"))
     return out.where(F.col("n_values") >= 2).select(

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from filingmart import schemas
+from filingmart.operators.profiling import conflicting_numbers
 from filingmart.operators.quality import verify_load
 from filingmart.sources.json_docs import export_filings_json
 
@@ -56,3 +57,9 @@ def test_reconciling_tables_joins_no_rows(spark):
     found = verify_load(source, target)
     assert "FullOuter" not in plan(found)
     assert tuple(found.first()) == (4, 4, 2, 2)
+
+
+def test_conflicts_are_found_in_one_shuffle(num):
+    found = conflicting_numbers(num)
+    assert len(dealt_by(found)) == 1
+    assert [(r.adsh, r.n_values, r.min_value, r.max_value) for r in found.collect()] == [("a", 2, 5, 7)]
