@@ -1,9 +1,9 @@
 """Company metric time series taken from the latest filing reporting each fact.
 
-Numbers are first reduced per filing and fact (the filing's largest value)
-by partial aggregation, then joined to the current submissions for the
-company key and filing order, and reduced again per company fact with
-``max_by``/``min_by``.  The period arithmetic of the derived series (fourth
+Numbers are first joined to the current submissions for the company key and
+filing order and dealt out by company fact.  There they are reduced per filing
+(the filing's largest value) and then per company fact with
+``max_by``/``min_by``, without another shuffle.  The period arithmetic of the derived series (fourth
 quarter, trailing twelve months) is done with equi-joins on computed month
 keys, never with a range join.
 """
@@ -30,15 +30,17 @@ def per_filing_values(num: DataFrame, current: DataFrame) -> DataFrame:
 
     Only whole-entity numbers (no segments, no co-registrant) with a tag and
     a value count; filings without a current submission drop out.  Filings
-    with very many facts are split over several tasks for the join.
+    with very many facts are split over several tasks for the join.  The rows come
+    dealt out by company fact (``FACT_KEY``), as all that is done with them needs.
     """
     whole = num.where(F.col("tag").isNotNull() & F.col("value").isNotNull()
-                      & F.col("segments").isNull() & F.col("coreg").isNull())
-    facts = whole.groupBy("adsh", "tag", "ddate", "qtrs", "uom").agg(F.max("value").alias("value"))
+                      & F.col("segments").isNull() & F.col("coreg").isNull()).select(
+        "adsh", "tag", "ddate", "qtrs", "uom", "value")
     filings = current.select("adsh", "cik", "filed", "accepted")
     # Numbers per filing bound its fact count and decide which filings are split.
     per_filing = whole.groupBy("adsh").agg(F.count(F.lit(1)).alias("_n"))
-    return salted_join(facts, filings, "adsh", hot_keys(per_filing, "adsh", "_n"))
+    facts = salted_join(whole, filings, "adsh", hot_keys(per_filing, "adsh", "_n"))
+    return facts.repartition(*FACT_KEY).groupBy(*FACT_KEY, "adsh", "filed", "accepted").agg(F.max("value").alias("value"))
 
 
 def _filing_order():
@@ -76,8 +78,7 @@ def point_in_time_facts(num: DataFrame, current: DataFrame) -> DataFrame:
     ``known_until`` is the day the next value became known, NULL for the latest.
     A fact has one row per day on which a filing reports it, so the windows stay small.
     """
-    # dealt out by fact at once, which serves the grouping by day and both windows
-    days = per_filing_values(num, current).repartition(*FACT_KEY).groupBy(*FACT_KEY, "filed").agg(
+    days = per_filing_values(num, current).groupBy(*FACT_KEY, "filed").agg(
         F.max_by(F.struct("value", "adsh"), F.struct("accepted", "adsh")).alias("last"))
     by_day = Window.partitionBy(*FACT_KEY).orderBy("filed")
     changes = days.withColumn("before", F.lag("last.value").over(by_day)).where("before is null or before <> last.value")

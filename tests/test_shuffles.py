@@ -12,6 +12,7 @@ import pytest
 from filingmart import schemas
 from filingmart.operators.profiling import conflicting_numbers
 from filingmart.operators.quality import verify_load
+from filingmart.operators.timeseries import restated_values
 from filingmart.sources.json_docs import export_filings_json
 
 DAY = dt.date(2024, 3, 31)
@@ -63,3 +64,20 @@ def test_conflicts_are_found_in_one_shuffle(num):
     found = conflicting_numbers(num)
     assert len(dealt_by(found)) == 1
     assert [(r.adsh, r.n_values, r.min_value, r.max_value) for r in found.collect()] == [("a", 2, 5, 7)]
+
+
+@pytest.fixture(scope="module")
+def current(spark):
+    at = dt.datetime(2024, 5, 1)
+    return spark.createDataFrame([("a", 1, 10, DAY, at), ("b", 1, 10, DAY + dt.timedelta(90), at)],
+                                 "adsh string, cik bigint, sic int, filed date, accepted timestamp")
+
+
+def facts_dealt_by(df):
+    return [keys for keys in dealt_by(df) if "tag" in keys]
+
+
+def test_restated_values_are_found_in_one_shuffle_of_facts(num, current):
+    found = restated_values(num, current)
+    assert facts_dealt_by(found) == ["cik, tag, ddate, qtrs, uom"]
+    assert [(r.first_value, r.latest_value, r.n_values) for r in found.collect()] == [(7, 8, 2)]
