@@ -10,9 +10,10 @@ from decimal import Decimal
 import pytest
 
 from filingmart import schemas
+from filingmart.operators.fundamentals import peer_benchmark
 from filingmart.operators.profiling import conflicting_numbers
 from filingmart.operators.quality import verify_load
-from filingmart.operators.timeseries import restated_values
+from filingmart.operators.timeseries import company_metric_timeseries, restated_values
 from filingmart.sources.json_docs import export_filings_json
 
 DAY = dt.date(2024, 3, 31)
@@ -81,3 +82,9 @@ def test_restated_values_are_found_in_one_shuffle_of_facts(num, current):
     found = restated_values(num, current)
     assert facts_dealt_by(found) == ["cik, tag, ddate, qtrs, uom"]
     assert [(r.first_value, r.latest_value, r.n_values) for r in found.collect()] == [(7, 8, 2)]
+
+
+def test_peers_are_compared_after_one_shuffle_of_company_facts(num, current):
+    found = peer_benchmark(company_metric_timeseries(num, current), current)
+    assert [keys for keys in facts_dealt_by(found) if "sic" not in keys] == ["cik, tag, ddate, qtrs, uom"]
+    assert [(r.value, r.n_companies, r.rank_no, r.median_value) for r in found.collect()] == [(8, 1, 1, 8.0)]
