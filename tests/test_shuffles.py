@@ -13,7 +13,7 @@ from filingmart import schemas
 from filingmart.operators.fundamentals import peer_benchmark
 from filingmart.operators.profiling import conflicting_numbers
 from filingmart.operators.quality import verify_load
-from filingmart.operators.timeseries import company_metric_timeseries, restated_values
+from filingmart.operators.timeseries import company_metric_timeseries, point_in_time_facts, restated_values
 from filingmart.sources.json_docs import export_filings_json
 
 DAY = dt.date(2024, 3, 31)
@@ -88,3 +88,9 @@ def test_peers_are_compared_after_one_shuffle_of_company_facts(num, current):
     found = peer_benchmark(company_metric_timeseries(num, current), current)
     assert [keys for keys in facts_dealt_by(found) if "sic" not in keys] == ["cik, tag, ddate, qtrs, uom"]
     assert [(r.value, r.n_companies, r.rank_no, r.median_value) for r in found.collect()] == [(8, 1, 1, 8.0)]
+
+
+def test_history_of_facts_is_made_in_one_shuffle_of_facts(num, current):
+    found = point_in_time_facts(num, current)
+    assert facts_dealt_by(found) == ["cik, tag, ddate, qtrs, uom"]
+    assert [(r.known_from, r.value) for r in found.orderBy("known_from").collect()] == [(DAY, 7), (DAY + dt.timedelta(90), 8)]
