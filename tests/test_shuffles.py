@@ -94,3 +94,9 @@ def test_history_of_facts_is_made_in_one_shuffle_of_facts(num, current):
     found = point_in_time_facts(num, current)
     assert facts_dealt_by(found) == ["cik, tag, ddate, qtrs, uom"]
     assert [(r.known_from, r.value) for r in found.orderBy("known_from").collect()] == [(DAY, 7), (DAY + dt.timedelta(90), 8)]
+
+
+def test_company_series_are_made_in_one_shuffle_of_facts(num, current):
+    found = company_metric_timeseries(num, current)
+    assert facts_dealt_by(found) == ["cik, tag, ddate, qtrs, uom"]
+    assert [(r.value, r.adsh, r.n_filings) for r in found.collect()] == [(8, "b", 2)]
