@@ -18,13 +18,13 @@ def segment_reconciliation(num: DataFrame) -> DataFrame:
     ``axis=member`` piece as members and those without segments as totals.  Where a
     member or a total is reported with several values the greatest counts.  Totals
     travel with the members through the same aggregations, so no join is needed
-    and NULL dates or units match each other.
+    and NULL dates or units match each other.  Rows are dealt out by metric once.
     """
     pieces = F.filter(F.split("segments", ";", -1), lambda piece: piece != "")
     piece = F.when(F.size(pieces) == 1, F.split(pieces[0], "=", 2))
     counted = num.where("tag is not null and value is not null and coreg is null").select(
         *METRIC, "segments", "value", piece.alias("piece")).where("segments is null or size(piece) = 2")
-    values = counted.groupBy(*METRIC, F.get("piece", F.lit(0)).alias("axis"), F.get("piece", F.lit(1)).alias("member")).agg(
+    values = counted.repartition(*METRIC).groupBy(*METRIC, F.get("piece", F.lit(0)).alias("axis"), F.get("piece", F.lit(1)).alias("member")).agg(
         F.max("value").alias("value"))
     axes = values.groupBy(*METRIC, "axis").agg(
         F.count("member").alias("n_members"), F.sum("value").cast(schemas.TOTAL_TYPE).alias("members_value"))

@@ -13,6 +13,7 @@ from filingmart import schemas
 from filingmart.operators.fundamentals import peer_benchmark
 from filingmart.operators.profiling import conflicting_numbers
 from filingmart.operators.quality import verify_load
+from filingmart.operators.segments import segment_reconciliation
 from filingmart.operators.timeseries import company_metric_timeseries, point_in_time_facts, restated_values
 from filingmart.sources.json_docs import export_filings_json
 
@@ -100,3 +101,9 @@ def test_company_series_are_made_in_one_shuffle_of_facts(num, current):
     found = company_metric_timeseries(num, current)
     assert facts_dealt_by(found) == ["cik, tag, ddate, qtrs, uom"]
     assert [(r.value, r.adsh, r.n_filings) for r in found.collect()] == [(8, "b", 2)]
+
+
+def test_segments_are_summed_in_one_shuffle(num):
+    found = segment_reconciliation(num)
+    assert len(dealt_by(found)) == 1
+    assert [(r.axis, r.n_members, r.members_value, r.total_value, r.difference) for r in found.collect()] == [("Region", 2, 7, 8, 1)]
