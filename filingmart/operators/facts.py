@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingmart import schemas, session
-from filingmart.operators.skew import hot_keys, salted_join
+from filingmart.operators.skew import crowded_keys, hot_keys, salted_join
 from filingmart.operators.staging import stg_num
 from filingmart.sources import versions
 from filingmart.sources.sinks import write_table
@@ -52,9 +52,7 @@ def statement_facts(num: DataFrame, pre: DataFrame, codes=("BS", "IS", "CF")) ->
     """Facts of the given statements in one join; ``stmt`` tells them apart."""
     numbers = stg_num(num).select("adsh", "tag", "value")
     lines = pre.where(F.col("stmt").isin(list(codes))).select("adsh", "tag", "stmt", "plabel")
-    per_key = numbers.groupBy("adsh", "tag").agg(F.count(F.lit(1)).alias("_n"))
-    hot = hot_keys(per_key, ["adsh", "tag"], "_n")
-    return salted_join(numbers, lines, ["adsh", "tag"], hot).select(*schemas.FACT_COLUMNS)
+    return salted_join(numbers, lines, ["adsh", "tag"], crowded_keys(numbers, ["adsh", "tag"])).select(*schemas.FACT_COLUMNS)
 
 
 def fact_table(num: DataFrame, pre: DataFrame, code: str) -> DataFrame:

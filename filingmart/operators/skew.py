@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SPLIT = 1_000_000
+# Buckets of keys that are counted before single keys are.
+KEY_BUCKETS = 4096
 
 
 def _keys(key) -> list[str]:
@@ -36,6 +38,19 @@ def hot_keys(counts: DataFrame, key, count_col: str, rows_per_split: int | None
         *_keys(key), F.ceil(F.col(count_col) / F.lit(rows_per_split)).cast("int").alias("_parts"))
 
 
+def crowded_keys(rows: DataFrame, key, rows_per_split: int | None = None) -> DataFrame:
+    """:func:`hot_keys` of a table with very many keys, which are not all shuffled to be counted.
+
+    Rows are first counted per bucket of keys.  Only keys of buckets with more than
+    ``rows_per_split`` rows can be hot, and only those are counted one by one.
+    """
+    keys = _keys(key)
+    marked = rows.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).alias("_bucket"))
+    crowded = marked.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > (rows_per_split or ROWS_PER_SPLIT))
+    counts = marked.join(F.broadcast(crowded.select("_bucket")), "_bucket", "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return hot_keys(counts, key, "_n", rows_per_split)
+
+
 def salted_join(big: DataFrame, small: DataFrame, key, hot: DataFrame, how: str = "inner") -> DataFrame:
     """Join ``small`` onto ``big`` on ``key`` with hot keys split into parts.
 

@@ -14,6 +14,7 @@ from filingmart.operators.fundamentals import peer_benchmark
 from filingmart.operators.profiling import conflicting_numbers
 from filingmart.operators.quality import verify_load
 from filingmart.operators.segments import segment_reconciliation
+from filingmart.operators.skew import crowded_keys
 from filingmart.operators.timeseries import company_metric_timeseries, point_in_time_facts, restated_values
 from filingmart.sources.json_docs import export_filings_json
 
@@ -107,3 +108,10 @@ def test_segments_are_summed_in_one_shuffle(num):
     found = segment_reconciliation(num)
     assert len(dealt_by(found)) == 1
     assert [(r.axis, r.n_members, r.members_value, r.total_value, r.difference) for r in found.collect()] == [("Region", 2, 7, 8, 1)]
+
+
+def test_only_keys_of_crowded_buckets_are_counted(spark):
+    rows = spark.range(1000).selectExpr("if(id < 250, 'often', cast(id as string)) as adsh", "'t' as tag")
+    found = crowded_keys(rows, ["adsh", "tag"], rows_per_split=100)
+    assert [tuple(r) for r in found.collect()] == [("often", "t", 3)]
+    assert crowded_keys(rows, "adsh", rows_per_split=250).count() == 0
