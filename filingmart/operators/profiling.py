@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from filingmart import schemas
 from filingmart.functions.expressions import normalize_label
 from filingmart.functions.stats import exact_percentiles
-from filingmart.operators.skew import hot_keys, salted_join
+from filingmart.operators.skew import crowded_keys, hot_keys, salted_join
 from filingmart.sources.tables import read_table
 
 PRIMARY_STATEMENTS = ["BS", "IS", "CF"]
@@ -195,9 +195,19 @@ def quarter_load_summary(sub: DataFrame, num: DataFrame, pre: DataFrame) -> Data
 
 
 def duplicate_number_rows(num: DataFrame) -> DataFrame:
+    """Rows delivered more than once as exact copies, with how often each occurs.
+
+    Nearly all rows differ, so counting them before the shuffle would only hold every
+    row that a task reads in its memory.  They are dealt out first and counted there.  Rows
+    with very many copies are few, and are counted before the shuffle as well.
+    """
     cols = num.columns
-    return num.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1) \
-        .select(*cols, F.col("copies").cast("bigint"))
+    marked = num.withColumn("_row", F.xxhash64(*cols))
+    often = F.broadcast(crowded_keys(marked, "_row").select("_row"))
+    rare = marked.join(often, "_row", "left_anti").repartition(*cols)
+    counted = [rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+               for rows in (rare, marked.join(often, "_row", "left_semi"))]
+    return counted[0].unionByName(counted[1]).where(F.col("copies") > 1).select(*cols, F.col("copies").cast("bigint"))
 
 
 FACT_IDENTITY = ["adsh", "tag", "version", "ddate", "qtrs", "uom", "segments", "coreg"]

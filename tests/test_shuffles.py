@@ -10,8 +10,9 @@ from decimal import Decimal
 import pytest
 
 from filingmart import schemas
+from filingmart.operators import skew
 from filingmart.operators.fundamentals import peer_benchmark
-from filingmart.operators.profiling import conflicting_numbers
+from filingmart.operators.profiling import conflicting_numbers, duplicate_number_rows
 from filingmart.operators.quality import verify_load
 from filingmart.operators.segments import segment_reconciliation
 from filingmart.operators.skew import crowded_keys
@@ -115,3 +116,14 @@ def test_only_keys_of_crowded_buckets_are_counted(spark):
     found = crowded_keys(rows, ["adsh", "tag"], rows_per_split=100)
     assert [tuple(r) for r in found.collect()] == [("often", "t", 3)]
     assert crowded_keys(rows, "adsh", rows_per_split=250).count() == 0
+
+
+def test_copies_are_counted_after_rows_are_dealt_out(num, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SPLIT", 3)
+    often = num.where("value = 8")
+    rows = num.unionByName(num.where("value = 5"))
+    for _ in range(4):
+        rows = rows.unionByName(often)
+    found = duplicate_number_rows(rows)
+    assert "REPARTITION_BY_COL" in plan(found)
+    assert sorted((r.adsh, r.value, r.copies) for r in found.collect()) == [("a", 5, 2), ("b", 8, 5)]
