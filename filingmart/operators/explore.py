@@ -25,18 +25,27 @@ FILTER_FILINGS = 1_000_000
 COMPANY_COLUMNS = ["company_name", "tag", "value", "stmt", "plabel"]
 
 
+def with_company(rows: DataFrame, sub: DataFrame, per_filing: DataFrame | None = None) -> DataFrame:
+    """Rows of filings with the ``company_name`` of each of their submission rows.
+
+    ``per_filing`` (``adsh``, ``n``: rows per filing) decides which filings are split
+    over several tasks for the join; when it is not given it is counted from ``rows``.
+    """
+    companies = sub.select("adsh", F.col("name").alias("company_name"))
+    if per_filing is None:
+        per_filing = rows.groupBy("adsh").agg(F.count(F.lit(1)).alias("n"))
+    return salted_join(rows, companies, "adsh", hot_keys(per_filing, "adsh", "n"))
+
+
 def company_facts(fact: DataFrame, sub: DataFrame, limit: int | None = None,
                   per_filing: DataFrame | None = None) -> DataFrame:
     """Facts labelled with their filing company's name.
 
-    ``per_filing`` (``adsh``, ``n``: fact rows per filing) decides which
-    filings are split over several tasks for the join; when it is not given
-    it is counted from ``fact``.
+    Facts built from lines that :func:`with_company` labelled have the name already
+    and are not joined again.  ``per_filing`` is passed on to it for other facts.
     """
-    companies = sub.select("adsh", F.col("name").alias("company_name"))
-    if per_filing is None:
-        per_filing = fact.groupBy("adsh").agg(F.count(F.lit(1)).alias("n"))
-    result = salted_join(fact, companies, "adsh", hot_keys(per_filing, "adsh", "n")).select(*COMPANY_COLUMNS)
+    named = fact if "company_name" in fact.columns else with_company(fact, sub, per_filing)
+    result = named.select(*COMPANY_COLUMNS)
     return result.limit(int(limit)) if limit is not None else result
 
 
@@ -86,13 +95,19 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
-def _fact(spark: SparkSession, root: str, statement: str) -> DataFrame:
-    return fact_table(read_table(spark, root, "fs_num"), read_table(spark, root, "fs_pre"), statement)
+def company_statement(num: DataFrame, pre: DataFrame, sub: DataFrame, statement: str, limit: int | None = None) -> DataFrame:
+    """:func:`company_facts` of one statement, with the names put on its lines.
+
+    A statement has far fewer lines than facts, so the facts need no shuffle of their own.
+    """
+    lines = with_company(pre.where(F.col("stmt") == statement).select("adsh", "tag", "stmt", "plabel"), sub)
+    return company_facts(fact_table(num, lines, statement, ["company_name"]), sub, limit)
 
 
 def company_facts_job(spark: SparkSession, root: str, statement: str = "BS",
                       limit: int | None = None) -> DataFrame:
-    return company_facts(_fact(spark, root, statement), read_table(spark, root, "fs_sub"), limit)
+    num, pre, sub = (read_table(spark, root, name) for name in ("fs_num", "fs_pre", "fs_sub"))
+    return company_statement(num, pre, sub, statement, limit)
 
 
 def company_search_job(spark: SparkSession, root: str, text: str = DEFAULT_SEARCH,

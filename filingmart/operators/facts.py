@@ -48,16 +48,19 @@ LATERAL VIEW OUTER inline(cash) AS cashflow_tag, cashflow_value
 """
 
 
-def statement_facts(num: DataFrame, pre: DataFrame, codes=("BS", "IS", "CF")) -> DataFrame:
-    """Facts of the given statements in one join; ``stmt`` tells them apart."""
+def statement_facts(num: DataFrame, pre: DataFrame, codes=("BS", "IS", "CF"), carried=()) -> DataFrame:
+    """Facts of the given statements in one join; ``stmt`` tells them apart.
+
+    ``carried`` names further columns of the lines that their facts keep.
+    """
     numbers = stg_num(num).select("adsh", "tag", "value")
-    lines = pre.where(F.col("stmt").isin(list(codes))).select("adsh", "tag", "stmt", "plabel")
-    return salted_join(numbers, lines, ["adsh", "tag"], crowded_keys(numbers, ["adsh", "tag"])).select(*schemas.FACT_COLUMNS)
+    lines = pre.where(F.col("stmt").isin(list(codes))).select("adsh", "tag", "stmt", "plabel", *carried)
+    return salted_join(numbers, lines, ["adsh", "tag"], crowded_keys(numbers, ["adsh", "tag"])).select(*schemas.FACT_COLUMNS, *carried)
 
 
-def fact_table(num: DataFrame, pre: DataFrame, code: str) -> DataFrame:
+def fact_table(num: DataFrame, pre: DataFrame, code: str, carried=()) -> DataFrame:
     """Facts of one statement code: ``BS``, ``IS`` or ``CF``."""
-    return statement_facts(num, pre, (code,))
+    return statement_facts(num, pre, (code,), carried)
 
 
 def fact_balance_sheet(num: DataFrame, pre: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 
 from filingmart import schemas
 from filingmart.operators import skew
+from filingmart.operators.explore import company_statement
 from filingmart.operators.fundamentals import peer_benchmark
 from filingmart.operators.profiling import conflicting_numbers, duplicate_number_rows
 from filingmart.operators.quality import verify_load
@@ -127,3 +128,21 @@ def test_copies_are_counted_after_rows_are_dealt_out(num, monkeypatch):
     found = duplicate_number_rows(rows)
     assert "REPARTITION_BY_COL" in plan(found)
     assert sorted((r.adsh, r.value, r.copies) for r in found.collect()) == [("a", 5, 2), ("b", 8, 5)]
+
+
+@pytest.fixture(scope="module")
+def company_lines(spark, num):
+    lines = spark.createDataFrame([("a", "Assets", "BS", "Total"), ("a", "Assets", "IS", "Other"), ("b", "Assets", "BS", None)],
+                                  "adsh string, tag string, stmt string, plabel string")
+    filings = spark.createDataFrame([("a", "A"), ("a", "A again"), ("c", "C")], "adsh string, name string")
+    return company_statement(num, lines, filings, "BS")
+
+
+def last_join(df):
+    return next(line for line in plan(df).splitlines() if "Join" in line)
+
+
+def test_facts_are_not_joined_again_for_company_names(company_lines):
+    assert "tag" in last_join(company_lines)
+    assert sorted(tuple(r) for r in company_lines.collect()) == [
+        (name, "Assets", value, "BS", "Total") for name in ("A", "A again") for value in (5, 7)]
