@@ -19,6 +19,7 @@ from filingmart.operators.segments import segment_reconciliation
 from filingmart.operators.skew import crowded_keys
 from filingmart.operators.timeseries import company_metric_timeseries, point_in_time_facts, restated_values
 from filingmart.sources.json_docs import export_filings_json
+from filingmart.sources.sinks import to_records
 
 DAY = dt.date(2024, 3, 31)
 
@@ -146,3 +147,9 @@ def test_facts_are_not_joined_again_for_company_names(company_lines):
     assert "tag" in last_join(company_lines)
     assert sorted(tuple(r) for r in company_lines.collect()) == [
         (name, "Assets", value, "BS", "Total") for name in ("A", "A again") for value in (5, 7)]
+
+
+def test_records_of_facts_are_made_without_another_join(company_lines):
+    records = to_records(company_lines)
+    assert "tag" in last_join(records)
+    assert sorted(json.loads(r.record)["company_name"] for r in records.collect()) == ["A", "A", "A again", "A again"]
