@@ -25,9 +25,13 @@ from filingmart.sources.tables import read_table
 FACT_KEY = ["cik", "tag", "ddate", "qtrs", "uom"]
 
 
-def per_filing_values(num: DataFrame, current: DataFrame) -> DataFrame:
+def per_filing_values(num: DataFrame, current: DataFrame, carried=()) -> DataFrame:
     """One row per (filing, tag, ddate, qtrs, uom): the filing's largest value.
 
+    ``nth`` is the filing's place among its company's filings by filed, accepted and
+    adsh; it travels with every fact in their stead.  ``carried`` names further columns
+    of the filings that their facts keep.
+
     Only whole-entity numbers (no segments, no co-registrant) with a tag and
     a value count; filings without a current submission drop out.  Filings
     with very many facts are split over several tasks for the join.  The rows come
@@ -35,34 +39,37 @@ def per_filing_values(num: DataFrame, current: DataFrame) -> DataFrame:
     """
     whole = num.where(F.col("tag").isNotNull() & F.col("value").isNotNull()
                       & F.col("segments").isNull() & F.col("coreg").isNull()).select(
-        "adsh", "tag", "ddate", "qtrs", "uom", "value")
-    filings = current.select("adsh", "cik", "filed", "accepted")
+        "adsh", "uom", "value", "qtrs", "ddate", "tag")
+    in_order = Window.partitionBy("cik").orderBy("filed", "accepted", "adsh")
+    filings = current.select("adsh", "cik", *carried, F.row_number().over(in_order).alias("nth"))
+    # The tag, whose length varies, comes last: the rest of all rows then looks alike and is compressed better.
     # Numbers per filing bound its fact count and decide which filings are split.
     per_filing = whole.groupBy("adsh").agg(F.count(F.lit(1)).alias("_n"))
-    facts = salted_join(whole, filings, "adsh", hot_keys(per_filing, "adsh", "_n"))
-    return facts.repartition(*FACT_KEY).groupBy(*FACT_KEY, "adsh", "filed", "accepted").agg(F.max("value").alias("value"))
-
+    facts = salted_join(whole, filings, "adsh", hot_keys(per_filing, "adsh", "_n")).select(
+        "adsh", "uom", "value", "qtrs", "ddate", "cik", "nth", *carried, "tag")
+    return facts.repartition(*FACT_KEY).groupBy(*FACT_KEY, "adsh", "nth", *carried).agg(F.max("value").alias("value"))
 
-def _filing_order():
-    return F.struct("filed", "accepted", "adsh")
 
+def company_metric_timeseries(num: DataFrame, current: DataFrame, carried=()) -> DataFrame:
+    """One value per (cik, tag, ddate, qtrs, uom) from the latest reporting filing.
 
-def company_metric_timeseries(num: DataFrame, current: DataFrame) -> DataFrame:
-    """One value per (cik, tag, ddate, qtrs, uom) from the latest reporting filing."""
-    values = per_filing_values(num, current)
+    ``carried`` names further columns of the filings, the same in all filings of a company,
+    that its series keep.
+    """
+    values = per_filing_values(num, current, carried)
     series = values.groupBy(*FACT_KEY).agg(
-        F.max_by(F.struct("value", "adsh"), _filing_order()).alias("latest"),
-        F.count(F.lit(1)).alias("n_filings"))
+        F.max_by(F.struct("value", "adsh"), "nth").alias("latest"),
+        F.count(F.lit(1)).alias("n_filings"), *(F.max(c).alias(c) for c in carried))
     return series.select(*FACT_KEY, "latest.value", "latest.adsh",
-                         F.col("n_filings").cast("bigint").alias("n_filings"))
+                         F.col("n_filings").cast("bigint").alias("n_filings"), *carried)
 
 
 def restated_values(num: DataFrame, current: DataFrame) -> DataFrame:
     """Company facts whose filings report at least two distinct values."""
     values = per_filing_values(num, current)
     grouped = values.groupBy(*FACT_KEY).agg(
-        F.min_by(F.struct("adsh", "value"), _filing_order()).alias("first"),
-        F.max_by(F.struct("adsh", "value"), _filing_order()).alias("latest"),
+        F.min_by(F.struct("adsh", "value"), "nth").alias("first"),
+        F.max_by(F.struct("adsh", "value"), "nth").alias("latest"),
         F.count_distinct("value").alias("n_values"))
     return grouped.where(F.col("n_values") >= 2).select(
         *FACT_KEY, F.col("first.adsh").alias("first_adsh"), F.col("first.value").alias("first_value"),
@@ -78,8 +85,8 @@ def point_in_time_facts(num: DataFrame, current: DataFrame) -> DataFrame:
     ``known_until`` is the day the next value became known, NULL for the latest.
     A fact has one row per day on which a filing reports it, so the windows stay small.
     """
-    days = per_filing_values(num, current).groupBy(*FACT_KEY, "filed").agg(
-        F.max_by(F.struct("value", "adsh"), F.struct("accepted", "adsh")).alias("last"))
+    days = per_filing_values(num, current, ["filed"]).groupBy(*FACT_KEY, "filed").agg(
+        F.max_by(F.struct("value", "adsh"), "nth").alias("last"))
     by_day = Window.partitionBy(*FACT_KEY).orderBy("filed")
     changes = days.withColumn("before", F.lag("last.value").over(by_day)).where("before is null or before <> last.value")
     return changes.select(*FACT_KEY, F.col("filed").alias("known_from"), F.lead("filed").over(by_day).alias("known_until"),

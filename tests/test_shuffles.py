@@ -107,6 +107,20 @@ def test_company_series_are_made_in_one_shuffle_of_facts(num, current):
     assert [(r.value, r.adsh, r.n_filings) for r in found.collect()] == [(8, "b", 2)]
 
 
+def shuffled_columns(df):
+    """The columns of the rows that are dealt out by company fact."""
+    with_columns = io.StringIO()
+    with redirect_stdout(with_columns):
+        df.explain("formatted")
+    found = re.search(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: hashpartitioning\(cik#\d+L?, tag", with_columns.getvalue())
+    return set(re.sub(r"#\d+L?", "", found[1]).split(", "))
+
+
+def test_facts_travel_with_one_number_for_the_order_of_filings(num, current):
+    key = {"cik", "tag", "ddate", "qtrs", "uom"}
+    assert shuffled_columns(company_metric_timeseries(num, current)) == key | {"adsh", "value", "nth"}
+
+
 def test_segments_are_summed_in_one_shuffle(num):
     found = segment_reconciliation(num)
     assert len(dealt_by(found)) == 1
