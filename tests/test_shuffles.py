@@ -121,6 +121,11 @@ def test_facts_travel_with_one_number_for_the_order_of_filings(num, current):
     assert shuffled_columns(company_metric_timeseries(num, current)) == key | {"adsh", "value", "nth"}
 
 
+def test_history_travels_with_one_date(num, current):
+    key = {"cik", "tag", "ddate", "qtrs", "uom"}
+    assert shuffled_columns(point_in_time_facts(num, current)) == key | {"adsh", "value", "nth", "filed"}
+
+
 def test_segments_are_summed_in_one_shuffle(num):
     found = segment_reconciliation(num)
     assert len(dealt_by(found)) == 1
