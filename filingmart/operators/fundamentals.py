@@ -44,17 +44,30 @@ def fundamental_ratios(series: DataFrame) -> DataFrame:
             .select("cik", "ddate", "qtrs", "uom", "ratio", "numerator", "denominator", quotient.alias("ratio_value")))
 
 
+def with_industry(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """Rows of companies with the ``sic`` of the company's latest filing that names one; others drop out."""
+    latest = F.struct("filed", "accepted", "adsh")
+    industry = current.where("sic is not null").groupBy("cik").agg(F.max_by("sic", latest).alias("sic"))
+    return rows.drop("sic").join(industry, "cik")
+
+
+def company_peers(num: DataFrame, current: DataFrame) -> DataFrame:
+    """:func:`peer_benchmark` of all numbers, with the industries put on the filings.
+
+    There are far fewer filings than facts, so the facts need no shuffle for their industry.
+    """
+    return peer_benchmark(company_metric_timeseries(num, with_industry(current, current), ["sic"]), current)
+
+
 def peer_benchmark(series: DataFrame, current: DataFrame) -> DataFrame:
     """Rank and industry median of every company value among companies of its industry.
 
-    A company's industry is that of its latest filing that names one.  A group of
+    Series that have a ``sic`` keep it, others get it from :func:`with_industry`.  A group of
     peers holds at most one row per company, so the windows stay small however
     many numbers are reported.
     """
-    latest = F.struct("filed", "accepted", "adsh")
-    industry = current.where("sic is not null").groupBy("cik").agg(F.max_by("sic", latest).alias("sic"))
     peers = Window.partitionBy("sic", "tag", "ddate", "qtrs", "uom")
-    return series.join(industry, "cik").select(
+    return (series if "sic" in series.columns else with_industry(series, current)).select(
         "cik", "tag", "ddate", "qtrs", "uom", "sic", "value",
         F.count(F.lit(1)).over(peers).alias("n_companies"),
         F.rank().over(peers.orderBy(F.desc("value"))).cast("long").alias("rank_no"),
@@ -67,8 +80,7 @@ def fundamental_ratios_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def peer_benchmark_job(spark: SparkSession, root: str) -> DataFrame:
-    current = current_submissions(read_table(spark, root, "fs_sub"))
-    return peer_benchmark(company_metric_timeseries(read_table(spark, root, "fs_num"), current), current)
+    return company_peers(read_table(spark, root, "fs_num"), current_submissions(read_table(spark, root, "fs_sub")))
 
 
 FUNDAMENTAL_RATIOS_SQL = f"""

@@ -12,7 +12,7 @@ import pytest
 from filingmart import schemas
 from filingmart.operators import skew
 from filingmart.operators.explore import company_statement
-from filingmart.operators.fundamentals import peer_benchmark
+from filingmart.operators.fundamentals import company_peers, peer_benchmark
 from filingmart.operators.profiling import conflicting_numbers, duplicate_number_rows
 from filingmart.operators.quality import verify_load
 from filingmart.operators.segments import segment_reconciliation
@@ -126,6 +126,12 @@ def test_history_travels_with_one_date(num, current):
     assert shuffled_columns(point_in_time_facts(num, current)) == key | {"adsh", "value", "nth", "filed"}
 
 
+def test_company_facts_are_not_joined_with_industries(num, current):
+    found = company_peers(num, current)
+    assert "adsh" in last_join(found)
+    assert [tuple(r)[5:] for r in found.collect()] == [(10, 8, 1, 1, 8.0)]
+
+
 def test_segments_are_summed_in_one_shuffle(num):
     found = segment_reconciliation(num)
     assert len(dealt_by(found)) == 1
